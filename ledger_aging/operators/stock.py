@@ -74,16 +74,21 @@ def scoped_movements(
     return exact_distinct(movements.where(cond), MOVEMENT_COLUMNS)
 
 
-def balances_from_movements(scoped: DataFrame, item_master: DataFrame) -> DataFrame:
+def balances_from_movements(
+    scoped: DataFrame, item_master: DataFrame, extra: dict[str, Column] | None = None
+) -> DataFrame:
     """Per item and warehouse: on-hand quantity, ledger value and average cost.
 
     Rows with a non-zero net quantity or value are kept, for items known to
     ``item_master``; unknown warehouses stay.  The item check runs after the
-    aggregate, on one row per pair.
+    aggregate, on one row per pair.  ``extra`` adds more per-pair aggregates
+    (name -> aggregate expression) computed in the same pass.
     """
+    extra = extra or {}
     sums = scoped.groupBy(*PAIR).agg(
         F.sum(zero_if_null("in_qty") - zero_if_null("out_qty")).alias("_q"),
         F.sum(zero_if_null("trans_value")).alias("_v"),
+        *[agg.alias(name) for name, agg in extra.items()],
     )
     kept = sums.where((F.col("_q") != 0) | (F.col("_v") != 0)).join(
         item_master.select("item_code"), "item_code", "left_semi"
@@ -95,6 +100,7 @@ def balances_from_movements(scoped: DataFrame, item_master: DataFrame) -> DataFr
         on_hand.alias("on_hand"),
         value.alias("trans_value"),
         ceiling_price(value, on_hand, PRICE).alias("avg_price"),
+        *extra.keys(),
     )
 
 
