@@ -295,3 +295,13 @@ SELECT d.trans_id, d.line_id, d.card_code, d.doc_currency, d.due_date, d.trans_a
        CAST(d.trans_amt - least(d.trans_amt, greatest(c.credit - d.before, 0)) AS DECIMAL(21,6)) AS remaining
 FROM debits d JOIN credits c ON c.card_code = d.card_code AND c.doc_currency = d.doc_currency
 """
+
+
+def month_end_receivables_aging_sql(month_end_dates, local_currency: str = "USD") -> str:
+    """Receivables aging per currency at each given month end, one statement per date."""
+    parts = [
+        f"SELECT DATE '{end}' AS month_end, * FROM ("
+        f"{RECEIVABLES_AGING_BY_CURRENCY_SQL.format(to_date=end, local_currency=local_currency)})"
+        for end in month_end_dates
+    ]
+    return "\nUNION ALL\n".join(parts)

@@ -200,3 +200,14 @@ FROM (SELECT DISTINCT * FROM item_warehouses) w
 LEFT JOIN bal b ON b.item_code = w.item_code AND b.whs_code = w.whs_code
 WHERE w.min_stock IS NOT NULL OR w.max_stock IS NOT NULL
 """
+
+
+def month_end_stock_aging_sql(month_end_dates) -> str:
+    """Stock aging per warehouse at each given month end, one aging run per date."""
+    parts = [
+        f"SELECT DATE '{end}' AS month_end, whs_code, pairs, trans_value, age_value1, age_value2, "
+        f"age_value3, age_value4, age_value5, age_value6 "
+        f"FROM ({STOCK_AGING_BY_WAREHOUSE_SQL.format(aging_date=end)})"
+        for end in month_end_dates
+    ]
+    return "\nUNION ALL\n".join(parts)
