@@ -197,11 +197,9 @@ def load_master_data(spark: SparkSession, source_root: str, out_dir: str) -> Dat
             result.quarantine.select(zero.alias("r"), zero.alias("w"), F.col("copies").cast("bigint").alias("x")),
         ]
         tagged = parts[0].unionByName(parts[1]).unionByName(parts[2])
-        stats.append(
-            tagged.groupBy(F.lit(name).alias("table_name")).agg(
-                F.sum("r").alias("rows_read"), F.sum("w").alias("rows_written"), F.sum("x").alias("rows_rejected")
-            )
-        )
+        totals = tagged.agg(*[F.coalesce(F.sum(c), zero).alias(n) for c, n in
+                              (("r", "rows_read"), ("w", "rows_written"), ("x", "rows_rejected"))])
+        stats.append(totals.select(F.lit(name).alias("table_name"), "rows_read", "rows_written", "rows_rejected"))
     out = stats[0]
     for s in stats[1:]:
         out = out.unionByName(s)
