@@ -66,8 +66,13 @@ def scoped_movements(
     ``''`` leaves a bound open and None matches nothing.  The filters reach the Parquet
     scan; exact repeats are kept once.
     """
+    # Rows without an item or warehouse code can never be placed in a report; stating that
+    # here keeps every consumer of the de-duplicated ledger on one identical plan, so the
+    # de-duplicating shuffle runs once and is reused.
     cond = (
         (F.col("doc_date") <= date_lit(aging_date))
+        & F.col("item_code").isNotNull()
+        & F.col("whs_code").isNotNull()
         & in_code_range("item_code", item_from, item_to)
         & in_code_range("whs_code", whs_from, whs_to)
     )
@@ -127,18 +132,23 @@ def registered_pairs(item_warehouses: DataFrame) -> DataFrame:
     return item_warehouses.select(*PAIR).distinct()
 
 
-def with_newer_quantity(receipts: DataFrame, pair_attributes: DataFrame) -> DataFrame:
-    """Add ``newer_qty``: the pair's receipts with a strictly greater ``trans_num``.
+def with_newer_quantity(scoped: DataFrame, pair_attributes: DataFrame) -> DataFrame:
+    """Receipts of ``scoped`` with ``newer_qty``: the pair's receipts with a strictly greater ``trans_num``.
 
     NULL for the newest receipt; receipts sharing a ``trans_num`` never count each other.
     Pairs missing from ``pair_attributes`` drop; its other columns are carried along.
+
+    The running total runs over every distinct movement, issues adding NULL, and the
+    receipts are selected afterwards: the de-duplicated ledger then feeds this total and
+    the balances unchanged, so Spark shuffles it once and reuses that exchange.
     """
-    return running_total(
-        receipts,
+    is_receipt = zero_if_null("in_qty") != 0
+    totals = running_total(
+        scoped.select("trans_num", "item_code", "whs_code", "doc_date", "in_qty"),
         by=PAIR,
         order=[F.col("trans_num").desc()],
         chunk=[F.shiftright(F.col("trans_num"), SEQUENCE_CHUNK_BITS)],
-        value="in_qty",
+        value=F.when(is_receipt, F.col("in_qty")),
         out="newer_qty",
         include_current=False,
         range_frame=True,
@@ -146,6 +156,7 @@ def with_newer_quantity(receipts: DataFrame, pair_attributes: DataFrame) -> Data
         dtype=AMOUNT,
         chunk_attributes=pair_attributes,
     )
+    return totals.where(is_receipt)
 
 
 def receipt_layers(
@@ -153,7 +164,7 @@ def receipt_layers(
 ) -> DataFrame:
     """Receipts of registered item/warehouse pairs with the quantity received later in sequence."""
     scoped = scoped_movements(tables["stock_movements"], aging_date, item_from, item_to, whs_from, whs_to)
-    layers = with_newer_quantity(receipts_of(scoped), registered_pairs(tables["item_warehouses"]))
+    layers = with_newer_quantity(scoped, registered_pairs(tables["item_warehouses"]))
     return layers.select("trans_num", "item_code", "whs_code", "doc_date", "in_qty", "newer_qty")
 
 
@@ -178,7 +189,7 @@ def fifo_layers(scoped: DataFrame, item_master: DataFrame, item_warehouses: Data
     pair_attrs = balances.join(registered_pairs(item_warehouses), PAIR, "left_semi").select(
         *PAIR, "on_hand", "avg_price", F.col("trans_value").alias("ledger_value")
     )
-    layers = with_newer_quantity(receipts_of(scoped), pair_attrs)
+    layers = with_newer_quantity(scoped, pair_attrs)
     return layers.withColumn(
         "remaining", remaining_quantity(F.col("in_qty"), F.col("newer_qty"), F.col("on_hand"))
     )
