@@ -258,3 +258,17 @@ def fifo_cost_layers(tables, aging_date, item_from="", item_to="", whs_from="",
         F.round(consumed * unit_cost, 2).cast(VALUE_2DP).alias("cost_of_issues"),
         F.round((F.col("in_qty") - consumed) * unit_cost, 2).cast(VALUE_2DP).alias("remaining_value"),
     )
+
+
+def stock_aging_by_item(tables, aging_date) -> DataFrame:
+    """Stock aging per item across warehouses: warehouse lines, on-hand, reported value, bucket values.
+
+    For purchasing reviews, where an item's age matters more than where it sits.
+    """
+    aging = stock_aging_frame(tables, aging_date)
+    return aging.groupBy("item_code").agg(
+        F.max("item_name").alias("item_name"),
+        F.count(F.lit(1)).alias("warehouses"),
+        F.sum("on_hand").cast(T.DecimalType(21, 3)).alias("on_hand"),
+        *_value_sums(),
+    )

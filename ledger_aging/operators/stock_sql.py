@@ -211,3 +211,16 @@ def month_end_stock_aging_sql(month_end_dates) -> str:
         for end in month_end_dates
     ]
     return "\nUNION ALL\n".join(parts)
+
+STOCK_AGING_BY_ITEM_SQL = STOCK_CHAIN_CTES + """
+SELECT item_code, max(item_name) AS item_name, count(*) AS warehouses,
+       CAST(sum(on_hand) AS DECIMAL(21,3)) AS on_hand,
+       CAST(sum(trans_value) AS DECIMAL(19,2)) AS trans_value,
+       CAST(sum(age_value1) AS DECIMAL(19,2)) AS age_value1,
+       CAST(sum(age_value2) AS DECIMAL(19,2)) AS age_value2,
+       CAST(sum(age_value3) AS DECIMAL(19,2)) AS age_value3,
+       CAST(sum(age_value4) AS DECIMAL(19,2)) AS age_value4,
+       CAST(sum(age_value5) AS DECIMAL(19,2)) AS age_value5,
+       CAST(sum(age_value6) AS DECIMAL(19,2)) AS age_value6
+FROM aging GROUP BY item_code
+"""

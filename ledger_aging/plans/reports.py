@@ -51,6 +51,10 @@ def stock_aging_by_item_group(spark, root, aging_date=REPORT_DATE) -> DataFrame:
     return stock_reports.stock_aging_by_item_group(_t(spark, root), aging_date)
 
 
+def stock_aging_by_item(spark, root, aging_date=REPORT_DATE) -> DataFrame:
+    return stock_reports.stock_aging_by_item(_t(spark, root), aging_date)
+
+
 def month_end_stock_aging(spark, root, from_month=FROM_MONTH, to_month=TO_MONTH) -> DataFrame:
     return stock_reports.month_end_stock_aging(_t(spark, root), from_month, to_month)
 

@@ -35,6 +35,7 @@ CASES = {
                                  stock_sql.STOCK_AGING_BY_WAREHOUSE_SQL),
     "stock_aging_by_item_group": (lambda t: stock_reports.stock_aging_by_item_group(t, D),
                                   stock_sql.STOCK_AGING_BY_ITEM_GROUP_SQL),
+    "stock_aging_by_item": (lambda t: stock_reports.stock_aging_by_item(t, D), stock_sql.STOCK_AGING_BY_ITEM_SQL),
     "negative_stock_balances": (lambda t: stock_reports.negative_stock_balances(t, D),
                                 stock_sql.NEGATIVE_STOCK_BALANCES_SQL),
     "slow_moving_stock": (lambda t: stock_reports.slow_moving_stock(t, D), stock_sql.SLOW_MOVING_STOCK_SQL),
