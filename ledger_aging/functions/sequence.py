@@ -20,10 +20,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    return reduce(lambda acc, c: acc & left[c].eqNullSafe(right[c]), cols, F.lit(True))
-
-
 def running_total(
     df: DataFrame,
     by: Sequence[str],

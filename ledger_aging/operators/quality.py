@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from ledger_aging.functions import exact_distinct, zero_if_null
 from ledger_aging.operators.receivables import DOCUMENT_TYPES, SALES_TYPES, distinct_lines
 from ledger_aging.operators.stock import MOVEMENT_COLUMNS, PAIR
-from ledger_aging.schemas import AMOUNT, TABLE_KEYS
+from ledger_aging.schemas import AMOUNT
 
 
 def _flag_missing(df: DataFrame, lookup: DataFrame, keys: list[str], flag: str) -> DataFrame:
@@ -24,14 +24,20 @@ def _flag_missing(df: DataFrame, lookup: DataFrame, keys: list[str], flag: str)
 
 
 def orphan_stock_movements(tables) -> DataFrame:
-    """Movements the aging report loses: unknown item, unknown warehouse, or unregistered pair."""
+    """Movements the aging report loses: unknown item, unknown warehouse, or unregistered pair.
+
+    The three checks depend only on the (item, warehouse) pair, so they run on the
+    distinct pairs of the ledger; only the flagged pairs are joined back to the rows.
+    """
     moves = exact_distinct(tables["stock_movements"], MOVEMENT_COLUMNS)
-    flagged = _flag_missing(moves, tables["item_master"], ["item_code"], "unknown_item")
+    pairs = moves.select(*PAIR).distinct()
+    flagged = _flag_missing(pairs, tables["item_master"], ["item_code"], "unknown_item")
     flagged = _flag_missing(flagged, tables["warehouses"], ["whs_code"], "unknown_warehouse")
     flagged = _flag_missing(flagged, tables["item_warehouses"], PAIR, "unregistered_pair")
-    return flagged.where(
-        F.col("unknown_item") | F.col("unknown_warehouse") | F.col("unregistered_pair")
-    ).select("trans_num", *PAIR, "doc_date", "unknown_item", "unknown_warehouse", "unregistered_pair")
+    orphans = flagged.where(F.col("unknown_item") | F.col("unknown_warehouse") | F.col("unregistered_pair"))
+    return moves.join(orphans, PAIR, "inner").select(
+        "trans_num", *PAIR, "doc_date", "unknown_item", "unknown_warehouse", "unregistered_pair"
+    )
 
 
 def duplicate_keys(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -208,11 +214,3 @@ def reconciliation_activity_monthly(tables) -> DataFrame:
         F.coalesce(F.sum("credit_side"), F.lit(0)).cast(AMOUNT).alias("credit_sum"),
         F.coalesce(F.sum("debit_side"), F.lit(0)).cast(AMOUNT).alias("debit_sum"),
     )
-
-
-def key_conflicts(df: DataFrame, name: str) -> DataFrame:
-    """Distinct rows whose table key is NULL or occurs with different contents."""
-    keys = list(TABLE_KEYS[name])
-    rows = df.distinct()
-    versions = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_versions"))
-    return rows.join(versions, keys, "left")

@@ -104,12 +104,6 @@ def _defaulted_amounts(df: DataFrame) -> DataFrame:
     return df.withColumns({c: zero_if_null(c) for c in ("debit", "credit", "fc_debit", "fc_credit")})
 
 
-OPEN_ITEM_COLUMNS = [
-    "trans_id", "line_id", "trans_type", "doc_entry", "card_code", "doc_date", "due_date",
-    "debit", "credit", "fc_debit", "fc_credit", "fc_currency", "rev_source",
-]
-
-
 def open_ledger_items(tables, bp_from, bp_to, to_date) -> DataFrame:
     """Open receivable lines of active customers in ``[bp_from, bp_to]`` posted up to ``to_date``.
 
@@ -288,10 +282,15 @@ def with_aging(df: DataFrame, to_date, due_today_overdue: bool = False) -> DataF
     return df.withColumn("days", days).select("*", *cols)
 
 
-def _open_item_amounts(tables, to_date, bp_from, bp_to, local_currency) -> DataFrame:
-    """Open items of active customers with document attributes and outstanding amounts."""
+def _open_item_amounts(tables, to_date, bp_from, bp_to, local_currency, customers=None) -> DataFrame:
+    """Open items of active customers with document attributes and outstanding amounts.
+
+    ``customers`` may carry more per-customer columns (such as the address block); it is
+    joined once, at one row per customer.
+    """
     lines = select_open_items(distinct_lines(tables["journal_lines"]), to_date, bp_from, bp_to)
-    customers = active_customers(tables["partners"], tables["salespeople"])
+    if customers is None:
+        customers = active_customers(tables["partners"], tables["salespeople"])
     items = lines.join(customers.withColumnRenamed("card_code", "short_name"), "short_name", "inner")
     docs = eligible_documents(tables["source_documents"], tables["salespeople"])
     return with_outstanding(with_document_attributes(_defaulted_amounts(items), docs, local_currency))
@@ -399,16 +398,15 @@ def statement_frame(
     local_currency: str = LOCAL_CURRENCY,
 ) -> DataFrame:
     """Statement rows with every intermediate column, before choosing the output columns."""
-    items = _open_item_amounts(tables, to_date, bp_from, bp_to, local_currency)
+    addresses = bill_to_addresses(tables).select(
+        "card_code", F.col("bill_to_single" if single_address else "bill_to").alias("bill_to")
+    )
+    customers = active_customers(tables["partners"], tables["salespeople"]).join(addresses, "card_code", "left")
+    items = _open_item_amounts(tables, to_date, bp_from, bp_to, local_currency, customers)
     items = items.where(
         (F.col("trans_amt") != 0) & ~F.col("canceled").isin("Y", "C") & (F.col("trans_type") != 30)
     )
-    aged = with_aging(items, to_date, due_today_overdue)
-    addresses = bill_to_addresses(tables).select(
-        F.col("card_code").alias("short_name"),
-        F.col("bill_to_single" if single_address else "bill_to").alias("bill_to"),
-    )
-    out = aged.join(addresses, "short_name", "left")
+    out = with_aging(items, to_date, due_today_overdue)
     return out.withColumns(
         {
             "card_code": F.col("short_name"),

@@ -121,13 +121,6 @@ def on_hand_balance(
     return balances_from_movements(scoped, tables["item_master"])
 
 
-def receipts_of(scoped: DataFrame) -> DataFrame:
-    """Movements that receive stock: any non-zero ``in_qty``, negative receipts included."""
-    return scoped.where(zero_if_null("in_qty") != 0).select(
-        "trans_num", "item_code", "whs_code", "doc_date", "in_qty"
-    )
-
-
 def registered_pairs(item_warehouses: DataFrame) -> DataFrame:
     return item_warehouses.select(*PAIR).distinct()
 

@@ -11,7 +11,6 @@ import os
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledger_aging.functions import ABOVE_EVERY_CODE
 from ledger_aging.operators import receivables, stock
