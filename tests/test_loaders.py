@@ -81,3 +81,25 @@ def test_reconciliation_lines_carry_their_header(spark, data_root):
     lines = loads.load_reconciliations(spark, f"{data_root}/sf0.001")
     assert lines.where(F.col("recon_type").isNull() & F.col("canceled").isNull()).count() == 0
     assert lines.groupBy("recon_num", "line_seq").count().where("count > 1").count() == 0
+
+
+def test_loaders_match_reference_sql(spark, data_root, tmp_path):
+    import os
+
+    from ledger_aging.schemas import TABLE_KEYS
+    from ledger_aging.sources import loaders_sql
+
+    from .helpers import assert_same_rows
+
+    table_dir = os.path.join(data_root, "odd")
+    out = str(tmp_path / "out")
+    assert_same_rows(loads.load_stock_movements(spark, table_dir, out + "/a"), table_dir,
+                     loaders_sql.STOCK_MOVEMENTS_ACCEPTED_SQL)
+    assert_same_rows(loads.load_journal_lines(spark, table_dir, out + "/b"), table_dir,
+                     loaders_sql.JOURNAL_LINES_ACCEPTED_SQL)
+    assert_same_rows(loads.load_source_documents(spark, table_dir, out + "/c"), table_dir,
+                     loaders_sql.SOURCE_DOCUMENTS_ACCEPTED_SQL)
+    assert_same_rows(loads.load_reconciliations(spark, table_dir, out + "/d"), table_dir,
+                     loaders_sql.RECONCILIATIONS_ACCEPTED_SQL)
+    assert_same_rows(loads.load_master_data(spark, table_dir, out + "/e"), table_dir,
+                     loaders_sql.master_counts_sql([(n, TABLE_KEYS[n]) for n in loaders.MASTER_TABLES]))

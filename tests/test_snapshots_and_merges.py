@@ -52,3 +52,16 @@ def test_merge_of_ledger_batches_equals_latest_rows(spark, data_root):
     merged = merge_latest(lines.where(F.col("create_ts") < cut), lines.where(F.col("create_ts") >= cut),
                           ["trans_id", "line_id"], "create_ts")
     assert merged.count() == lines.select("trans_id", "line_id").distinct().count()
+
+
+def test_snapshots_match_reference_sql(spark, data_root, tmp_path):
+    from ledger_aging.plans import loads_sql
+
+    from .helpers import assert_same_rows
+
+    table_dir = f"{data_root}/odd"
+    dates = ["2024-03-31", "2024-06-30"]
+    assert_same_rows(loads.snapshot_stock_aging(spark, table_dir, dates, str(tmp_path / "a")), table_dir,
+                     loads_sql.stock_aging_snapshot_sql(dates))
+    assert_same_rows(loads.snapshot_statement_of_account(spark, table_dir, dates, str(tmp_path / "b")), table_dir,
+                     loads_sql.statement_snapshot_sql(dates))
