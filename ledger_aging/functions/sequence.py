@@ -33,6 +33,7 @@ def running_total(
     descending: bool = False,
     dtype: T.DataType | None = None,
     chunk_attributes: DataFrame | None = None,
+    group_totals: dict[str, Column] | None = None,
 ) -> DataFrame:
     """Add ``out`` = sum of ``value`` over the rows of the same ``by`` group up to this row.
 
@@ -45,6 +46,9 @@ def running_total(
     ``chunk_attributes``: optional table keyed by ``by``; it is inner-joined to the small
     per-chunk table, so its columns reach every row, and groups missing from it drop,
     without another shuffle of ``df``.
+
+    ``group_totals``: name -> expression summed over the whole group and added to every
+    row; computed from the same per-chunk table, so ``df`` is not read again.
     """
     by = list(by)
     value_col = F.col(value) if isinstance(value, str) else value
@@ -60,12 +64,16 @@ def running_total(
     local = keyed.withColumn("_local", F.sum("_value").over(inner))
 
     chunk_order = [F.col(n).desc() if descending else F.col(n).asc() for n in chunk_names]
+    group_totals = group_totals or {}
     totals = keyed.groupBy(*by, *chunk_names).agg(
-        F.sum("_value").alias("_chunk_sum"), F.count(F.lit(1)).alias("_chunk_rows")
+        F.sum("_value").alias("_chunk_sum"),
+        *[F.sum(expr).alias(f"_gt_{name}") for name, expr in group_totals.items()],
     )
     before = Window.partitionBy(*by).orderBy(*chunk_order).rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*by)
     offsets = totals.select(
-        *by, *chunk_names, F.sum("_chunk_sum").over(before).alias("_earlier")
+        *by, *chunk_names, F.sum("_chunk_sum").over(before).alias("_earlier"),
+        *[F.sum(f"_gt_{name}").over(whole).alias(name) for name in group_totals],
     )
     if chunk_attributes is not None:
         attrs = chunk_attributes.select(*[F.col(c).alias(f"_attr_{c}") if c in by else F.col(c)

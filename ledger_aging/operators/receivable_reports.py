@@ -12,8 +12,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledger_aging.functions import ABOVE_EVERY_CODE, running_total
-from ledger_aging.operators.receivables import LOCAL_CURRENCY, statement_frame
+from ledger_aging.functions import ABOVE_EVERY_CODE, bucket_amounts, days_between, running_total
+from ledger_aging.operators.receivables import (
+    LOCAL_BUCKET_NAMES,
+    LOCAL_CURRENCY,
+    RANGE_BUCKETS,
+    statement_frame,
+)
+from ledger_aging.operators.stock import month_ends
 from ledger_aging.schemas import AMOUNT
 
 SIX_BUCKETS = ("current_amt", "bracket1", "bracket2", "bracket3", "bracket4", "bracket5")
@@ -125,29 +131,26 @@ def fifo_payment_application(tables, to_date) -> DataFrame:
     Per customer and currency, ``credit`` is the total of negative items; debit items are
     taken in due-date order (undated last, then by transaction and line) and each absorbs
     ``min(amount, max(credit - earlier debits, 0))``.  The "earlier debits" total is a
-    chunked running total, so one customer with many items is spread over many tasks.
+    chunked running total (credit items add nothing to it), so one customer with many
+    items is spread over many tasks; the credit total comes from the same pass.
     """
     stmt = all_customer_statement(tables, to_date).select(
         "trans_id", "line_id", "card_code", "doc_currency", "due_date", "trans_amt"
     )
-    credits = stmt.groupBy("card_code", "doc_currency").agg(
-        (-F.coalesce(F.sum(F.when(F.col("trans_amt") < 0, F.col("trans_amt"))), F.lit(0)))
-        .cast(AMOUNT)
-        .alias("credit")
-    )
-    debits = stmt.where(F.col("trans_amt") > 0)
+    debit = F.col("trans_amt") > 0
     undated = F.col("due_date").isNull()
     ordered = running_total(
-        debits,
+        stmt,
         by=["card_code", "doc_currency"],
         order=[undated.asc(), F.col("due_date").asc(), F.col("trans_id").asc(), F.col("line_id").asc()],
         chunk=[undated, F.col("due_date"), F.shiftright(F.col("trans_id"), TRANSACTION_CHUNK_BITS)],
-        value="trans_amt",
+        value=F.when(debit, F.col("trans_amt")),
         out="before",
         include_current=False,
         dtype=AMOUNT,
-        chunk_attributes=credits,
-    )
+        group_totals={"_credits": F.when(F.col("trans_amt") < 0, F.col("trans_amt"))},
+    ).where(debit)
+    ordered = ordered.withColumn("credit", (-F.coalesce(F.col("_credits"), F.lit(0))).cast(AMOUNT))
     before = F.coalesce(F.col("before"), F.lit(0))
     applied = F.least(F.col("trans_amt"), F.greatest(F.col("credit") - before, F.lit(0))).cast(AMOUNT)
     return ordered.select(
@@ -159,14 +162,21 @@ def fifo_payment_application(tables, to_date) -> DataFrame:
 def month_end_receivables_aging(tables, from_month, to_month) -> DataFrame:
     """Company-wide aged receivables per currency at every month end of a range.
 
-    One statement per month end, unioned into one plan; balances are the current ones.
+    Balances and paid sums are the current ones, so a statement line's amount does not
+    depend on the cut-off: only whether it is posted by the month end, and its age, do.
+    The statement is therefore built once, at the last month end; each line is expanded
+    to the month ends on or after its posting date (at most the months of the range) and
+    aged against each of them before one aggregate.
     """
-    from functools import reduce
-
-    from ledger_aging.operators.stock import month_ends
-
-    frames = [
-        receivables_aging_by_currency(tables, end).select(F.lit(end).alias("month_end"), "*")
-        for end in month_ends(from_month, to_month)
-    ]
-    return reduce(DataFrame.unionByName, frames)
+    ends = month_ends(from_month, to_month)
+    stmt = all_customer_statement(tables, ends[-1]).select("card_code", "doc_currency", "trans_amt", "ref_date", "due_date")
+    months = F.array(*[F.lit(e) for e in ends])
+    per_month = stmt.select(
+        "*", F.explode(F.filter(months, lambda m: m >= F.col("ref_date"))).alias("month_end")
+    )
+    age = days_between(F.col("due_date"), F.col("month_end"))
+    buckets = bucket_amounts(age, F.col("trans_amt"), RANGE_BUCKETS, LOCAL_BUCKET_NAMES)
+    aged = per_month.select("month_end", "card_code", "doc_currency", "trans_amt", *buckets)
+    return aged.groupBy("month_end", "doc_currency").agg(
+        F.count_distinct("card_code").alias("customers"), F.count(F.lit(1)).alias("items"), *_aging_sums()
+    )
