@@ -80,17 +80,18 @@ def scoped_movements(
 
 
 def balances_from_movements(
-    scoped: DataFrame, item_master: DataFrame, extra: dict[str, Column] | None = None
+    scoped: DataFrame, item_master: DataFrame, extra: dict[str, Column] | None = None, keys=PAIR
 ) -> DataFrame:
     """Per item and warehouse: on-hand quantity, ledger value and average cost.
 
     Rows with a non-zero net quantity or value are kept, for items known to
     ``item_master``; unknown warehouses stay.  The item check runs after the
     aggregate, on one row per pair.  ``extra`` adds more per-pair aggregates
-    (name -> aggregate expression) computed in the same pass.
+    (name -> aggregate expression) computed in the same pass.  ``keys`` may extend the
+    pair with a cut-off column, for balances at several dates in one pass.
     """
     extra = extra or {}
-    sums = scoped.groupBy(*PAIR).agg(
+    sums = scoped.groupBy(*keys).agg(
         F.sum(zero_if_null("in_qty") - zero_if_null("out_qty")).alias("_q"),
         F.sum(zero_if_null("trans_value")).alias("_v"),
         *[agg.alias(name) for name, agg in extra.items()],
@@ -101,7 +102,7 @@ def balances_from_movements(
     on_hand = truncate_decimal(F.col("_q"), 3, ON_HAND)
     value = F.col("_v").cast(AMOUNT)
     return kept.select(
-        *PAIR,
+        *keys,
         on_hand.alias("on_hand"),
         value.alias("trans_value"),
         ceiling_price(value, on_hand, PRICE).alias("avg_price"),
@@ -125,7 +126,7 @@ def registered_pairs(item_warehouses: DataFrame) -> DataFrame:
     return item_warehouses.select(*PAIR).distinct()
 
 
-def with_newer_quantity(scoped: DataFrame, pair_attributes: DataFrame) -> DataFrame:
+def with_newer_quantity(scoped: DataFrame, pair_attributes: DataFrame, keys=PAIR) -> DataFrame:
     """Receipts of ``scoped`` with ``newer_qty``: the pair's receipts with a strictly greater ``trans_num``.
 
     NULL for the newest receipt; receipts sharing a ``trans_num`` never count each other.
@@ -136,9 +137,10 @@ def with_newer_quantity(scoped: DataFrame, pair_attributes: DataFrame) -> DataFr
     the balances unchanged, so Spark shuffles it once and reuses that exchange.
     """
     is_receipt = zero_if_null("in_qty") != 0
+    extra = [k for k in keys if k not in PAIR]
     totals = running_total(
-        scoped.select("trans_num", "item_code", "whs_code", "doc_date", "in_qty"),
-        by=PAIR,
+        scoped.select("trans_num", "item_code", "whs_code", "doc_date", "in_qty", *extra),
+        by=list(keys),
         order=[F.col("trans_num").desc()],
         chunk=[F.shiftright(F.col("trans_num"), SEQUENCE_CHUNK_BITS)],
         value=F.when(is_receipt, F.col("in_qty")),
@@ -176,13 +178,13 @@ def remaining_quantity(in_qty: Column, newer: Column, on_hand: Column) -> Column
     )
 
 
-def fifo_layers(scoped: DataFrame, item_master: DataFrame, item_warehouses: DataFrame) -> DataFrame:
+def fifo_layers(scoped: DataFrame, item_master: DataFrame, item_warehouses: DataFrame, keys=PAIR) -> DataFrame:
     """Receipts of registered pairs that have a balance, with on_hand, avg_price and remaining."""
-    balances = balances_from_movements(scoped, item_master)
+    balances = balances_from_movements(scoped, item_master, keys=keys)
     pair_attrs = balances.join(registered_pairs(item_warehouses), PAIR, "left_semi").select(
-        *PAIR, "on_hand", "avg_price", F.col("trans_value").alias("ledger_value")
+        *keys, "on_hand", "avg_price", F.col("trans_value").alias("ledger_value")
     )
-    layers = with_newer_quantity(scoped, pair_attrs)
+    layers = with_newer_quantity(scoped, pair_attrs, keys)
     return layers.withColumn(
         "remaining", remaining_quantity(F.col("in_qty"), F.col("newer_qty"), F.col("on_hand"))
     )
@@ -200,7 +202,8 @@ def fifo_remaining_quantity(
 
 
 def _age_buckets(layers: DataFrame, aging_date, prefix: str) -> list[Column]:
-    age = days_between(F.col("doc_date"), date_lit(aging_date))
+    cutoff = aging_date if isinstance(aging_date, Column) else date_lit(aging_date)
+    age = days_between(F.col("doc_date"), cutoff)
     names = [f"{prefix}{i}" for i in range(1, 7)]
     return [
         F.sum(c).cast(AMOUNT).alias(n)
@@ -239,14 +242,10 @@ def allocate_residual(values: list[Column], total: Column) -> list[Column]:
     return out
 
 
-def stock_aging_frame(
-    tables, aging_date, item_from="", item_to="", whs_from="", whs_to=""
-) -> DataFrame:
-    """The stock aging rows plus the pair's ledger value, for reports built on top of it."""
-    scoped = scoped_movements(tables["stock_movements"], aging_date, item_from, item_to, whs_from, whs_to)
-    layers = fifo_layers(scoped, tables["item_master"], tables["item_warehouses"])
-    per_pair = layers.groupBy(*PAIR, "on_hand", "avg_price", "ledger_value").agg(
-        *_age_buckets(layers, aging_date, "age_qty")
+def valued_pairs(layers: DataFrame, cutoff, keys=PAIR) -> DataFrame:
+    """Bucket quantities per pair valued at the average cost, with the residual allocated."""
+    per_pair = layers.groupBy(*keys, "on_hand", "avg_price", "ledger_value").agg(
+        *_age_buckets(layers, cutoff, "age_qty")
     )
     price = F.col("avg_price")
     reported = truncate_decimal(price * F.col("on_hand"), 2, VALUE_2DP)
@@ -255,7 +254,18 @@ def stock_aging_frame(
         {f"_v{i}": v for i, v in enumerate(raw_values, start=1)}
     )
     balanced = allocate_residual([F.col(f"_v{i}") for i in range(1, 7)], F.col("trans_value"))
-    valued = valued.withColumns({f"age_value{i}": v for i, v in enumerate(balanced, start=1)})
+    return valued.withColumns({f"age_value{i}": v for i, v in enumerate(balanced, start=1)}).drop(
+        *[f"_v{i}" for i in range(1, 7)]
+    )
+
+
+def stock_aging_frame(
+    tables, aging_date, item_from="", item_to="", whs_from="", whs_to=""
+) -> DataFrame:
+    """The stock aging rows plus the pair's ledger value, for reports built on top of it."""
+    scoped = scoped_movements(tables["stock_movements"], aging_date, item_from, item_to, whs_from, whs_to)
+    layers = fifo_layers(scoped, tables["item_master"], tables["item_warehouses"])
+    valued = valued_pairs(layers, aging_date)
 
     items = tables["item_master"].select("item_code", "item_name", "uom", "item_group_code")
     warehouses = tables["warehouses"].select("whs_code", "whs_name")
@@ -268,6 +278,23 @@ def stock_aging_frame(
     return named.withColumn("aging_date", date_lit(aging_date))
 
 
+def aging_at_cutoffs(tables, cutoffs) -> DataFrame:
+    """Valued stock aging pairs at several cut-off dates in one pass, keyed by ``cutoff``.
+
+    The ledger is read and de-duplicated once, up to the last cut-off; each movement is
+    then expanded to the cut-offs on or after its date (at most ``len(cutoffs)`` copies),
+    and the balance aggregate and the "received later" total run per (pair, cutoff).
+    The rows equal those of ``stock_aging`` at each cut-off (without the names).
+    """
+    dates = sorted(as_date(c) for c in cutoffs)
+    scoped = scoped_movements(tables["stock_movements"], dates[-1])
+    candidates = F.array(*[F.lit(d) for d in dates])
+    expanded = scoped.select("*", F.explode(F.filter(candidates, lambda c: c >= F.col("doc_date"))).alias("cutoff"))
+    keys = [*PAIR, "cutoff"]
+    layers = fifo_layers(expanded, tables["item_master"], tables["item_warehouses"], keys)
+    return valued_pairs(layers, F.col("cutoff"), keys)
+
+
 STOCK_AGING_COLUMNS = [
     "item_code", "whs_code", "item_name", "uom", "whs_name", "item_group_name",
     "on_hand", "avg_price", "trans_value",

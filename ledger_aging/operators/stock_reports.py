@@ -25,6 +25,7 @@ from ledger_aging.operators.stock import (
     MOVEMENT_COLUMNS,
     PAIR,
     SEQUENCE_CHUNK_BITS,
+    aging_at_cutoffs,
     balances_from_movements,
     month_ends,
     registered_pairs,
@@ -76,16 +77,13 @@ def stock_aging_by_item_group(tables, aging_date) -> DataFrame:
 def month_end_stock_aging(tables, from_month, to_month) -> DataFrame:
     """Stock aging value per warehouse at every month end of a range, for trend reports.
 
-    The aging attribution depends on the cut-off date, so each month end is its own
-    aging run; the runs are unioned into one plan.
+    One pass over the ledger for all month ends (``aging_at_cutoffs``), then one
+    aggregate per (month end, warehouse).
     """
-    frames = [
-        stock_aging_by_warehouse(tables, end).select(
-            F.lit(end).alias("month_end"), "whs_code", "pairs", "trans_value", *AGE_VALUES
-        )
-        for end in month_ends(from_month, to_month)
-    ]
-    return reduce(DataFrame.unionByName, frames)
+    aging = aging_at_cutoffs(tables, month_ends(from_month, to_month))
+    return aging.groupBy(F.col("cutoff").alias("month_end"), "whs_code").agg(
+        F.count(F.lit(1)).alias("pairs"), *_value_sums()
+    )
 
 
 def negative_stock_balances(tables, aging_date, item_from="", item_to="", whs_from="", whs_to="") -> DataFrame:
