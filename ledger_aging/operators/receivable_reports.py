@@ -12,13 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledger_aging.functions import ABOVE_EVERY_CODE, bucket_amounts, days_between, running_total
-from ledger_aging.operators.receivables import (
-    LOCAL_BUCKET_NAMES,
-    LOCAL_CURRENCY,
-    RANGE_BUCKETS,
-    statement_frame,
-)
+from ledger_aging.functions import ABOVE_EVERY_CODE, running_total
+from ledger_aging.operators.receivables import LOCAL_CURRENCY, statement_frame, statements_at_dates
 from ledger_aging.operators.stock import month_ends
 from ledger_aging.schemas import AMOUNT
 
@@ -162,21 +157,10 @@ def fifo_payment_application(tables, to_date) -> DataFrame:
 def month_end_receivables_aging(tables, from_month, to_month) -> DataFrame:
     """Company-wide aged receivables per currency at every month end of a range.
 
-    Balances and paid sums are the current ones, so a statement line's amount does not
-    depend on the cut-off: only whether it is posted by the month end, and its age, do.
-    The statement is therefore built once, at the last month end; each line is expanded
-    to the month ends on or after its posting date (at most the months of the range) and
-    aged against each of them before one aggregate.
+    All month ends come from one statement pass (``statements_at_dates``), then one
+    aggregate per (month end, currency); balances are the current ones.
     """
-    ends = month_ends(from_month, to_month)
-    stmt = all_customer_statement(tables, ends[-1]).select("card_code", "doc_currency", "trans_amt", "ref_date", "due_date")
-    months = F.array(*[F.lit(e) for e in ends])
-    per_month = stmt.select(
-        "*", F.explode(F.filter(months, lambda m: m >= F.col("ref_date"))).alias("month_end")
-    )
-    age = days_between(F.col("due_date"), F.col("month_end"))
-    buckets = bucket_amounts(age, F.col("trans_amt"), RANGE_BUCKETS, LOCAL_BUCKET_NAMES)
-    aged = per_month.select("month_end", "card_code", "doc_currency", "trans_amt", *buckets)
-    return aged.groupBy("month_end", "doc_currency").agg(
+    rows = statements_at_dates(tables, month_ends(from_month, to_month))
+    return rows.groupBy(F.col("statement_date").alias("month_end"), "doc_currency").agg(
         F.count_distinct("card_code").alias("customers"), F.count(F.lit(1)).alias("items"), *_aging_sums()
     )

@@ -271,7 +271,8 @@ def with_aging(df: DataFrame, to_date, due_today_overdue: bool = False) -> DataF
     ``due_today_overdue`` an item due on the report date is in bracket 1 locally and in
     no foreign bucket.
     """
-    d = days_between(F.col("due_date"), date_lit(to_date))
+    cutoff = to_date if isinstance(to_date, Column) else date_lit(to_date)
+    d = days_between(F.col("due_date"), cutoff)
     amount = F.col("trans_amt")
     local_bounds = DUE_TODAY_LOCAL_BUCKETS if due_today_overdue else RANGE_BUCKETS
     fc_bounds = DUE_TODAY_FC_BUCKETS if due_today_overdue else RANGE_BUCKETS
@@ -481,3 +482,21 @@ def with_statement_captions(report: DataFrame, captions=STATEMENT_CAPTIONS) -> D
     """Add the column captions ``header_current`` and ``header1..5`` of a printed statement."""
     names = ["header_current", "header1", "header2", "header3", "header4", "header5"]
     return report.withColumns({n: F.lit(c) for n, c in zip(names, captions, strict=True)})
+
+
+def statements_at_dates(tables, dates, local_currency: str = LOCAL_CURRENCY) -> DataFrame:
+    """Every customer's statement rows at several report dates, in one pass; keyed by ``statement_date``.
+
+    Balances and paid sums are the current ones, so a line's amount does not depend on
+    the report date; only whether it is posted by then, and its age, do.  The statement
+    is built once at the last date, each row is expanded to the dates on or after its
+    posting date, and aged against each.
+    """
+    from ledger_aging.functions import as_date
+
+    ordered = sorted(as_date(d) for d in dates)
+    rows = statement_frame(tables, ordered[-1], "", ABOVE_EVERY_CODE, local_currency=local_currency)
+    rows = rows.drop("days", *LOCAL_BUCKET_NAMES, *FC_BUCKET_NAMES, "statement_date")
+    candidates = F.array(*[F.lit(d) for d in ordered])
+    expanded = rows.select("*", F.explode(F.filter(candidates, lambda c: c >= F.col("ref_date"))).alias("statement_date"))
+    return with_aging(expanded, F.col("statement_date"))

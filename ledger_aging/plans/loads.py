@@ -8,11 +8,8 @@ committed tables read back, so their results are what a later reader sees.
 from __future__ import annotations
 
 import os
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 
-from ledger_aging.functions import ABOVE_EVERY_CODE
 from ledger_aging.operators import receivables, stock
 from ledger_aging.plans.defaults import SNAPSHOT_DATES
 from ledger_aging.sources import loaders
@@ -60,14 +57,13 @@ STOCK_SNAPSHOT_COLUMNS = [
 def snapshot_stock_aging(
     spark: SparkSession, root: str, dates=SNAPSHOT_DATES, table_path: str | None = None
 ) -> DataFrame:
-    """Store the stock aging report of each date in a table partitioned by aging date."""
+    """Store the stock aging report of each date in a table partitioned by aging date.
+
+    All dates are computed in one pass over the ledger and written as one run.
+    """
     path = table_path or os.path.join(new_run_dir(spark, "snapshots"), "stock_aging")
-    tables = Tables(spark, root)
-    rows = reduce(
-        DataFrame.unionByName,
-        [stock.stock_aging(tables, d).select(*STOCK_SNAPSHOT_COLUMNS) for d in dates],
-    )
-    append_snapshot(rows, path, "aging_date")
+    rows = stock.aging_at_cutoffs(Tables(spark, root), dates).withColumnRenamed("cutoff", "aging_date")
+    append_snapshot(rows.select(*STOCK_SNAPSHOT_COLUMNS), path, "aging_date")
     return read_snapshot(spark, path, "aging_date", STOCK_SNAPSHOT_COLUMNS)
 
 
@@ -82,13 +78,6 @@ def snapshot_statement_of_account(
 ) -> DataFrame:
     """Store every customer's statement at each date in a table partitioned by statement date."""
     path = table_path or os.path.join(new_run_dir(spark, "snapshots"), "statement_of_account")
-    tables = Tables(spark, root)
-    rows = reduce(
-        DataFrame.unionByName,
-        [
-            receivables.statement_of_account(tables, "", ABOVE_EVERY_CODE, d).select(*STATEMENT_SNAPSHOT_COLUMNS)
-            for d in dates
-        ],
-    )
-    append_snapshot(rows, path, "statement_date")
+    rows = receivables.statements_at_dates(Tables(spark, root), dates)
+    append_snapshot(rows.select(*STATEMENT_SNAPSHOT_COLUMNS), path, "statement_date")
     return read_snapshot(spark, path, "statement_date", STATEMENT_SNAPSHOT_COLUMNS)
