@@ -204,3 +204,17 @@ def load_master_data(spark: SparkSession, source_root: str, out_dir: str) -> Dat
     for s in stats[1:]:
         out = out.unionByName(s)
     return out
+
+
+def store_typed(df: DataFrame, schema, path: str) -> DataFrame:
+    """Store a result as a typed table, binding columns by position to ``schema``.
+
+    Target names win over the result's own names and every value is cast to the target
+    type (a cast that overflows fails under ANSI mode).  Returns the stored table.
+    """
+    if len(df.columns) != len(schema.fields):
+        raise ValueError(f"{len(df.columns)} columns for a {len(schema.fields)}-column table")
+    typed = df.toDF(*[f.name for f in schema.fields]).select(
+        *[F.col(f.name).cast(f.dataType) for f in schema.fields]
+    )
+    return write_table(typed, path)
