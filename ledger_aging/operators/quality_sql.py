@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the data-quality checks and ledger reports.
+"""Expected-result SQL (DuckDB dialect) for the data-quality checks and ledger reports.
 
 Placeholders: ``{to_date}``, ``{lag_days}``, ``{window_days}``.
 """

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the statement queries.
+"""Expected-result SQL (DuckDB dialect) for the statement queries.
 
 Written from the statement rules, independently of the DataFrame code.  Placeholders:
 ``{to_date}`` (``YYYY-MM-DD``), ``{bp_code}`` (one customer) and ``{local_currency}``.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the stock aging queries.
+"""Expected-result SQL (DuckDB dialect) for the stock aging queries.
 
 Each constant states what a query returns, written independently of the DataFrame code:
 the "received later" total is a correlated subquery instead of a chunked window, and

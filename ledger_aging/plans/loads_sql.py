@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the snapshot jobs: the current rows after storing the dates."""
+"""Expected-result SQL (DuckDB dialect) for the snapshot jobs: the current rows after storing the dates."""
 
 from ledger_aging.operators.receivables_sql import RANGE_AGING_COLUMNS, STATEMENT_CTES
 from ledger_aging.operators.stock_sql import STOCK_CHAIN_CTES

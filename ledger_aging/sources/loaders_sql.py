@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the cleaning loaders: the rows each accepts or counts."""
+"""Expected-result SQL (DuckDB dialect) for the cleaning loaders: the rows each accepts or counts."""
 
 STOCK_MOVEMENTS_ACCEPTED_SQL = """
 WITH d AS (SELECT DISTINCT * FROM stock_movements),

@@ -83,7 +83,7 @@ def test_reconciliation_lines_carry_their_header(spark, data_root):
     assert lines.groupBy("recon_num", "line_seq").count().where("count > 1").count() == 0
 
 
-def test_loaders_match_reference_sql(spark, data_root, tmp_path):
+def test_loaders_match_expected_sql(spark, data_root, tmp_path):
     import os
 
     from ledger_aging.schemas import TABLE_KEYS

@@ -1,4 +1,4 @@
-"""Every report equals its reference SQL, run by DuckDB over the same tables."""
+"""Every report equals its expected-result SQL, run by DuckDB over the same tables."""
 
 import pytest
 
@@ -119,7 +119,7 @@ FORMATTED = {"month_end_stock_aging", "month_end_receivables_aging", "back_dated
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_reference_sql(spark, data_root, folder, name):
+def test_query_matches_expected_sql(spark, data_root, folder, name):
     import os
 
     table_dir = os.path.join(data_root, folder)

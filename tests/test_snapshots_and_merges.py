@@ -54,7 +54,7 @@ def test_merge_of_ledger_batches_equals_latest_rows(spark, data_root):
     assert merged.count() == lines.select("trans_id", "line_id").distinct().count()
 
 
-def test_snapshots_match_reference_sql(spark, data_root, tmp_path):
+def test_snapshots_match_expected_sql(spark, data_root, tmp_path):
     from ledger_aging.plans import loads_sql
 
     from .helpers import assert_same_rows
