@@ -16,6 +16,7 @@ def _write_tables(spark, root, tables):
         spark.createDataFrame(rows, schemas.TABLE_SCHEMAS[name]).write.parquet(f"{root}/{name}.parquet")
 
 
+# Ledger and master rows in these tests are made up, with deliberate defects.
 def _movement(tn, item="I1", whs="W1", comment=None):
     return (tn, item, whs, dt.date(2024, 1, 1), Decimal(1), None, Decimal(5), 20, None,
             dt.datetime(2024, 1, 2), comment)

@@ -19,6 +19,7 @@ def dec(x):
 
 def build(spark, lines, documents, recon_lines=(), recons=(), partner_overrides=None, addresses=None):
     """lines: dicts with trans_id, type, d (days overdue or None), debit/credit/fc_*; documents: dicts."""
+    # The customer, its address, salesperson and documents are made up for the test.
     jl = []
     for ln in lines:
         due = None if ln.get("d", 0) is None else D - dt.timedelta(days=ln.get("d", 0))
