@@ -98,6 +98,8 @@ def in_mandatory_range(col: str, low, high) -> Column:
     """
     if low is None or high is None:
         return F.lit(False)
+    if isinstance(high, str) and low == high:
+        return F.col(col) == F.lit(low)
     cond = F.col(col) >= F.lit(low)
     if high is not ABOVE_EVERY_CODE:
         cond = cond & (F.col(col) <= F.lit(high))

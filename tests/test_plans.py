@@ -35,3 +35,22 @@ def test_windows_are_partitioned(spark, data_root):
     for job in (reports.stock_aging, reports.fifo_payment_application, reports.customer_ledger_running_balance):
         plan = plan_text(job(spark, f"{data_root}/sf0.001"))
         assert "SinglePartition" not in plan
+
+
+def test_single_customer_filter_reaches_the_ledger_scan(spark, data_root):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    plan = plan_text(reports.customer_statement(spark, f"{data_root}/sf0.001", bp_code="C00000000"))
+    scans = [line for line in plan.splitlines() if "journal_lines" in line and "PushedFilters" in line]
+    assert scans and all("short_name" in line and "C00000000" in line for line in scans)
+    assert all("line_memo" not in line for line in scans)
+
+
+def test_month_end_reports_read_each_ledger_once(spark, data_root):
+    import re
+
+    for job, table in ((reports.month_end_stock_aging, "stock_movements"),
+                       (reports.month_end_receivables_aging, "journal_lines")):
+        plan = plan_text(job(spark, f"{data_root}/sf0.001", from_month="2024-01-01", to_month="2024-06-01"))
+        scans = [line for line in plan.splitlines() if re.search(rf"FileScan parquet .*{table}", line)]
+        distinct_scans = {re.sub(r"#\d+", "", line.strip(" :+-")) for line in scans}
+        assert len(distinct_scans) <= 2
