@@ -1,11 +1,11 @@
 """Report snapshots and ledger merges stored as append-only Parquet tables.
 
 A snapshot table is partitioned by its report date and by ``run``, a time-ordered id of
-the writing run.  Writing a date appends a new run; ``read_snapshot`` keeps, for each
-date, only the newest run, so rerunning a date replaces its rows for every reader and
-other dates stay as they were.  Nothing is deleted, and an interrupted run leaves no
-committed files (Spark commits a write job as a whole), so the table reads the same
-after a rerun.
+the writing run.  Writing a date appends a new run; ``read_snapshot`` reads, for each
+date, only the newest run (found from the folder listing), so rerunning a date replaces
+its rows for every reader and other dates stay as they were.  Nothing is deleted, and
+an interrupted run leaves no committed files (Spark commits a write job as a whole),
+so the table reads the same after a rerun.
 
 A merged table is stored the same way with a single ``version`` partition column.
 """
@@ -32,13 +32,33 @@ def append_snapshot(rows: DataFrame, path: str, date_column: str) -> str:
     return run
 
 
+def _child_folders(spark: SparkSession, path: str, prefix: str) -> list[tuple[str, str]]:
+    """(value, full path) of the ``prefix=value`` sub-folders of ``path``, from file system metadata."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return []
+    out = []
+    for status in fs.listStatus(folder):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix + "="):
+            out.append((name[len(prefix) + 1:], status.getPath().toString()))
+    return out
+
+
 def read_snapshot(spark: SparkSession, path: str, date_column: str, columns: Sequence[str]) -> DataFrame:
-    """The current rows of a snapshot table: the newest run of each date."""
-    table = spark.read.option("basePath", path).parquet(path)
-    table = table.withColumn(date_column, F.col(date_column).cast("date"))
-    latest = table.groupBy(date_column).agg(F.max("run").alias("_latest"))
-    current = table.join(latest, date_column).where(F.col("run") == F.col("_latest"))
-    return current.select(*columns)
+    """The current rows of a snapshot table: the newest run of each date.
+
+    The newest runs are found by listing the partition folders, so only their files are read.
+    """
+    latest = []
+    for _, date_path in _child_folders(spark, path, date_column):
+        runs = _child_folders(spark, date_path, "run")
+        if runs:
+            latest.append(max(runs)[1])
+    table = spark.read.option("basePath", path).parquet(*latest)
+    return table.withColumn(date_column, F.col(date_column).cast("date")).select(*columns)
 
 
 def append_version(rows: DataFrame, path: str) -> str:
@@ -49,10 +69,11 @@ def append_version(rows: DataFrame, path: str) -> str:
 
 
 def read_latest_version(spark: SparkSession, path: str) -> DataFrame:
-    """Rows of the newest version of a table written with ``append_version``."""
-    table = spark.read.option("basePath", path).parquet(path)
-    newest = table.agg(F.max("version").alias("_v"))
-    return table.join(newest, F.col("version") == F.col("_v")).drop("version", "_v")
+    """Rows of the newest version of a table written with ``append_version`` (only its files are read)."""
+    versions = _child_folders(spark, path, "version")
+    if not versions:
+        raise FileNotFoundError(f"no version of a table at {path}")
+    return spark.read.parquet(max(versions)[1])
 
 
 def merge_latest(existing: DataFrame, batch: DataFrame, keys: Sequence[str], order_by: str) -> DataFrame:
