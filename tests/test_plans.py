@@ -54,3 +54,15 @@ def test_month_end_reports_read_each_ledger_once(spark, data_root):
         scans = [line for line in plan.splitlines() if re.search(rf"FileScan parquet .*{table}", line)]
         distinct_scans = {re.sub(r"#\d+", "", line.strip(" :+-")) for line in scans}
         assert len(distinct_scans) <= 2
+
+
+@pytest.mark.parametrize("job", [reports.stock_aging, reports.customer_ledger_running_balance,
+                                 reports.fifo_payment_application], ids=lambda j: j.__name__)
+def test_running_windows_are_split_by_chunk(spark, data_root, job):
+    import re
+
+    plan = plan_text(job(spark, f"{data_root}/sf0.001"))
+    specs = re.findall(r"windowspecdefinition\(([^)]*)\)", plan)
+    row_windows = [s for s in specs if "RangeFrame" in s or "RowFrame" in s]
+    # Every window over ledger rows is partitioned by its group and a chunk of the order.
+    assert any("_chunk0" in s for s in row_windows)
