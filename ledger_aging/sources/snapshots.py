@@ -25,18 +25,39 @@ def new_run_id() -> str:
     return "r" + dt.datetime.now(dt.UTC).strftime("%Y%m%d%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
 
+COMMIT_MARKER = "_COMMITTED"
+
+
+def _file_system(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    return folder, folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _mark_committed(spark: SparkSession, pattern: str) -> None:
+    """Write an empty marker into every folder matching ``pattern`` once its files are in place."""
+    jvm = spark.sparkContext._jvm
+    glob, fs = _file_system(spark, pattern)
+    for status in fs.globStatus(glob) or []:
+        fs.create(jvm.org.apache.hadoop.fs.Path(status.getPath(), COMMIT_MARKER), True).close()
+
+
 def append_snapshot(rows: DataFrame, path: str, date_column: str) -> str:
-    """Append ``rows`` as a new run of the dates they contain; returns the run id."""
+    """Append ``rows`` as a new run of the dates they contain; returns the run id.
+
+    Each new run folder gets a commit marker after the write job has finished, so a run
+    cut short while its files were being moved into place is never read.
+    """
     run = new_run_id()
     rows.withColumn("run", F.lit(run)).write.mode("append").partitionBy(date_column, "run").parquet(path)
+    _mark_committed(rows.sparkSession, f"{path}/{date_column}=*/run={run}")
     return run
 
 
 def _child_folders(spark: SparkSession, path: str, prefix: str) -> list[tuple[str, str]]:
     """(value, full path) of the ``prefix=value`` sub-folders of ``path``, from file system metadata."""
     jvm = spark.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(path)
-    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    folder, fs = _file_system(spark, path)
     if not fs.exists(folder):
         return []
     out = []
@@ -47,6 +68,16 @@ def _child_folders(spark: SparkSession, path: str, prefix: str) -> list[tuple[st
     return out
 
 
+def _committed(spark: SparkSession, folders: list[tuple[str, str]]) -> list[tuple[str, str]]:
+    jvm = spark.sparkContext._jvm
+    kept = []
+    for value, folder in folders:
+        marker, fs = _file_system(spark, folder)
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(marker, COMMIT_MARKER)):
+            kept.append((value, folder))
+    return kept
+
+
 def read_snapshot(spark: SparkSession, path: str, date_column: str, columns: Sequence[str]) -> DataFrame:
     """The current rows of a snapshot table: the newest run of each date.
 
@@ -54,7 +85,7 @@ def read_snapshot(spark: SparkSession, path: str, date_column: str, columns: Seq
     """
     latest = []
     for _, date_path in _child_folders(spark, path, date_column):
-        runs = _child_folders(spark, date_path, "run")
+        runs = _committed(spark, _child_folders(spark, date_path, "run"))
         if runs:
             latest.append(max(runs)[1])
     table = spark.read.option("basePath", path).parquet(*latest)
@@ -65,12 +96,13 @@ def append_version(rows: DataFrame, path: str) -> str:
     """Store ``rows`` as the newest version of a table; returns the version id."""
     version = new_run_id()
     rows.withColumn("version", F.lit(version)).write.mode("append").partitionBy("version").parquet(path)
+    _mark_committed(rows.sparkSession, f"{path}/version={version}")
     return version
 
 
 def read_latest_version(spark: SparkSession, path: str) -> DataFrame:
     """Rows of the newest version of a table written with ``append_version`` (only its files are read)."""
-    versions = _child_folders(spark, path, "version")
+    versions = _committed(spark, _child_folders(spark, path, "version"))
     if not versions:
         raise FileNotFoundError(f"no version of a table at {path}")
     return spark.read.parquet(max(versions)[1])

@@ -65,3 +65,16 @@ def test_snapshots_match_expected_sql(spark, data_root, tmp_path):
                      loads_sql.stock_aging_snapshot_sql(dates))
     assert_same_rows(loads.snapshot_statement_of_account(spark, table_dir, dates, str(tmp_path / "b")), table_dir,
                      loads_sql.statement_snapshot_sql(dates))
+
+
+def test_uncommitted_runs_are_not_read(spark, tmp_path):
+    from ledger_aging.sources.snapshots import COMMIT_MARKER, append_snapshot, read_snapshot
+
+    path = str(tmp_path / "snap")
+    rows = spark.createDataFrame([(dt.date(2024, 6, 30), 1)], "d date, v int")
+    append_snapshot(rows, path, "d")
+    # A later run whose write was cut short: files present, no commit marker.
+    spark.createDataFrame([(dt.date(2024, 6, 30), 2, "r99999999999999999999-partial")], "d date, v int, run string") \
+        .write.mode("append").partitionBy("d", "run").parquet(path)
+    assert [r.v for r in read_snapshot(spark, path, "d", ["d", "v"]).collect()] == [1]
+    assert COMMIT_MARKER.startswith("_")
