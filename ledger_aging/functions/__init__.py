@@ -15,6 +15,7 @@ from ledger_aging.functions.expressions import (
     truncate_decimal,
     zero_if_null,
 )
+from ledger_aging.functions.joins import join_dimension
 from ledger_aging.functions.sequence import running_total
 
 __all__ = [
@@ -27,6 +28,7 @@ __all__ = [
     "exact_distinct",
     "in_code_range",
     "in_mandatory_range",
+    "join_dimension",
     "month_start",
     "round_half_away",
     "running_total",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledger_aging.functions import date_lit, running_total, zero_if_null
+from ledger_aging.functions import date_lit, join_dimension, running_total, zero_if_null
 from ledger_aging.operators.receivables import distinct_lines
 from ledger_aging.schemas import AMOUNT
 
@@ -17,7 +17,9 @@ TRANSACTION_CHUNK_BITS = 16
 def customer_lines(tables) -> DataFrame:
     """Distinct ledger lines whose short name is exactly a customer (type ``C``) code."""
     customers = tables["partners"].where(F.col("card_type") == "C").select(F.col("card_code").alias("short_name"))
-    return distinct_lines(tables["journal_lines"]).join(customers, "short_name", "left_semi")
+    return join_dimension(
+        distinct_lines(tables["journal_lines"]), customers, ["short_name"], "left_semi", spread=["trans_id", "line_id"]
+    )
 
 
 def customer_ledger_running_balance(tables) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledger_aging.functions import exact_distinct, zero_if_null
+from ledger_aging.functions import exact_distinct, join_dimension, zero_if_null
 from ledger_aging.operators.receivables import DOCUMENT_TYPES, SALES_TYPES, distinct_lines
 from ledger_aging.operators.stock import MOVEMENT_COLUMNS, PAIR
 from ledger_aging.schemas import AMOUNT
@@ -35,7 +35,7 @@ def orphan_stock_movements(tables) -> DataFrame:
     flagged = _flag_missing(flagged, tables["warehouses"], ["whs_code"], "unknown_warehouse")
     flagged = _flag_missing(flagged, tables["item_warehouses"], PAIR, "unregistered_pair")
     orphans = flagged.where(F.col("unknown_item") | F.col("unknown_warehouse") | F.col("unregistered_pair"))
-    return moves.join(orphans, PAIR, "inner").select(
+    return join_dimension(moves, orphans, PAIR, "inner", spread=["trans_num"]).select(
         "trans_num", *PAIR, "doc_date", "unknown_item", "unknown_warehouse", "unregistered_pair"
     )
 

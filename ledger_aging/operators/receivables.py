@@ -30,6 +30,7 @@ from ledger_aging.functions import (
     days_between,
     exact_distinct,
     in_mandatory_range,
+    join_dimension,
     month_start,
     zero_if_null,
 )
@@ -112,7 +113,8 @@ def open_ledger_items(tables, bp_from, bp_to, to_date) -> DataFrame:
     """
     lines = select_open_items(distinct_lines(tables["journal_lines"]), to_date, bp_from, bp_to)
     customers = active_customers(tables["partners"], tables["salespeople"])
-    items = lines.join(customers.select(F.col("card_code").alias("short_name")), "short_name", "left_semi")
+    codes = customers.select(F.col("card_code").alias("short_name"))
+    items = join_dimension(lines, codes, ["short_name"], "left_semi", spread=["trans_id", "line_id"])
     return _defaulted_amounts(items).select(
         "trans_id", "line_id", "trans_type",
         F.col("created_by").alias("doc_entry"),
@@ -292,7 +294,10 @@ def _open_item_amounts(tables, to_date, bp_from, bp_to, local_currency, customer
     lines = select_open_items(distinct_lines(tables["journal_lines"]), to_date, bp_from, bp_to)
     if customers is None:
         customers = active_customers(tables["partners"], tables["salespeople"])
-    items = lines.join(customers.withColumnRenamed("card_code", "short_name"), "short_name", "inner")
+    items = join_dimension(
+        lines, customers.withColumnRenamed("card_code", "short_name"), ["short_name"], "inner",
+        spread=["trans_id", "line_id"],
+    )
     docs = eligible_documents(tables["source_documents"], tables["salespeople"])
     return with_outstanding(with_document_attributes(_defaulted_amounts(items), docs, local_currency))
 

@@ -23,6 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledger_aging.functions import join_dimension
 from ledger_aging.schemas import TABLE_KEYS
 from ledger_aging.sources.tables import scan_table
 
@@ -67,9 +68,12 @@ def classify(
     )
 
 
-def _flag_unknown(df: DataFrame, lookup: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+def _flag_unknown(
+    df: DataFrame, lookup: DataFrame, keys: Sequence[str], name: str, spread: Sequence[str]
+) -> DataFrame:
     marks = lookup.select(*keys).distinct().withColumn(name, F.lit(True))
-    return df.join(marks, list(keys), "left").withColumn(name, F.col(name).isNull())
+    joined = join_dimension(df, marks, keys, "left", spread=spread)
+    return joined.withColumn(name, F.col(name).isNull())
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
@@ -103,8 +107,9 @@ def _store(classified: DataFrame, output_columns: Sequence[str], out_dir: str, n
 def load_stock_movements(spark: SparkSession, source_root: str, out_dir: str) -> LoadResult:
     """Clean the stock ledger: repeats once; reject NULL keys, unknown items/warehouses, conflicts."""
     raw = scan_table(spark, source_root, "stock_movements")
-    flagged = _flag_unknown(raw, scan_table(spark, source_root, "item_master"), ["item_code"], "_unknown_item")
-    flagged = _flag_unknown(flagged, scan_table(spark, source_root, "warehouses"), ["whs_code"], "_unknown_whs")
+    items, warehouses = scan_table(spark, source_root, "item_master"), scan_table(spark, source_root, "warehouses")
+    flagged = _flag_unknown(raw, items, ["item_code"], "_unknown_item", spread=["trans_num"])
+    flagged = _flag_unknown(flagged, warehouses, ["whs_code"], "_unknown_whs", spread=["trans_num"])
     classified = classify(
         flagged,
         keys=["trans_num"],
@@ -165,7 +170,7 @@ def load_reconciliations(spark: SparkSession, source_root: str, out_dir: str) ->
         os.path.join(out_dir, "reconciliations"),
     )
     lines_raw = scan_table(spark, source_root, "reconciliation_lines")
-    flagged = _flag_unknown(lines_raw, headers_table, ["recon_num"], "_orphan")
+    flagged = _flag_unknown(lines_raw, headers_table, ["recon_num"], "_orphan", spread=["line_seq", "trans_id"])
     classified = classify(
         flagged,
         keys=["recon_num", "line_seq"],
