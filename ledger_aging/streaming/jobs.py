@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledger_aging.functions import zero_if_null
+from ledger_aging.functions import join_dimension, zero_if_null
 from ledger_aging.schemas import AMOUNT, JOURNAL_LINES, STOCK_MOVEMENTS
 
 
@@ -121,12 +121,13 @@ def stream_open_receivables(
     """Keep each customer's open ledger balance current as ledger lines arrive.
 
     Lines are kept once per (trans_id, line_id) and when not fully matched; the
-    customer check is a stream-static join with the partner master.
+    customer check is a stream-static join with the partner master, broadcast when the
+    master is small and salted otherwise, so a very active customer is not one task.
     """
     lines = read_ledger_stream(spark, source_dir, JOURNAL_LINES, max_files_per_trigger)
     lines = lines.dropDuplicates(["trans_id", "line_id"]).where(F.col("intrn_match") == 0)
-    customers = partners.where(F.col("card_type") == "C").select(F.col("card_code").alias("short_name"))
-    joined = lines.join(customers, "short_name", "inner")
+    customers = partners.where(F.col("card_type") == "C").select(F.col("card_code").alias("short_name")).distinct()
+    joined = join_dimension(lines, customers, ["short_name"], "inner", spread=["trans_id", "line_id"])
     due = zero_if_null("bal_due_deb") - zero_if_null("bal_due_cred")
     agg = joined.groupBy(F.col("short_name").alias("card_code")).agg(
         F.count(F.when(due != 0, F.lit(1))).alias("open_lines"),
