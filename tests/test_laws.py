@@ -49,3 +49,24 @@ def test_month_end_reports_equal_single_date_reports(spark, data_root):
     single = receivable_reports.receivables_aging_by_currency(t, D)
     june = month.where(F.col("month_end") == F.lit(D).cast("date")).drop("month_end")
     assert as_bag(june.collect()) == as_bag(single.collect())
+
+
+def test_results_do_not_depend_on_partition_count(spark, data_root):
+    from ledger_aging.operators import ledger_reports
+
+    t = Tables(spark, f"{data_root}/odd")
+    jobs = [
+        lambda: stock.stock_aging(t, D),
+        lambda: receivables.statement_of_account(t, "", ABOVE_EVERY_CODE, D),
+        lambda: receivable_reports.fifo_payment_application(t, D),
+        lambda: ledger_reports.customer_ledger_running_balance(t),
+    ]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        results = []
+        for partitions in ("1", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            results.append([as_bag(job().collect()) for job in jobs])
+        assert results[0] == results[1]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
