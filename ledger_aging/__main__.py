@@ -4,8 +4,9 @@
         --param aging_date=2024-06-30
 
 Reports are the jobs of ``ledger_aging.plans.reports``; ``--param name=value`` passes
-their parameters (dates as ``YYYY-MM-DD``, whole numbers as integers).  The output path
-must not exist yet.
+their parameters (dates as ``YYYY-MM-DD``; parameters whose default is a whole number,
+such as ``k`` or ``lag_days``, as integers; codes as text).  The output path must not
+exist yet.
 """
 
 from __future__ import annotations
@@ -25,8 +26,16 @@ def available_reports() -> list[str]:
     )
 
 
-def _value(text: str):
-    return int(text) if text.lstrip("-").isdigit() else text
+def _typed_params(job, params: dict[str, str]) -> dict[str, object]:
+    """Convert ``--param`` text to the type of the job's default (codes and dates stay text)."""
+    signature = inspect.signature(job)
+    out = {}
+    for name, text in params.items():
+        if name not in signature.parameters:
+            raise SystemExit(f"{job.__name__} has no parameter {name!r}")
+        default = signature.parameters[name].default
+        out[name] = int(text) if isinstance(default, int) and not isinstance(default, bool) else text
+    return out
 
 
 def main(argv=None) -> None:
@@ -39,7 +48,7 @@ def main(argv=None) -> None:
     params = dict(p.split("=", 1) for p in args.param)
     spark = SparkSession.builder.appName(f"ledger-aging-{args.report}").getOrCreate()
     job = getattr(reports, args.report)
-    job(spark, args.tables, **{k: _value(v) for k, v in params.items()}).write.mode("errorifexists").parquet(args.out)
+    job(spark, args.tables, **_typed_params(job, params)).write.mode("errorifexists").parquet(args.out)
 
 
 if __name__ == "__main__":

@@ -2,7 +2,8 @@
 
 import pytest
 
-from ledger_aging.__main__ import available_reports, main
+from ledger_aging.__main__ import _typed_params, available_reports, main
+from ledger_aging.plans import reports
 
 
 def test_runner_writes_a_report(spark, data_root, tmp_path):
@@ -14,3 +15,10 @@ def test_runner_writes_a_report(spark, data_root, tmp_path):
     assert "statement_of_account" in available_reports()
     with pytest.raises(Exception):
         main(["stock_aging_by_warehouse", "--tables", f"{data_root}/sf0.001", "--out", out])
+
+
+def test_parameters_keep_codes_as_text():
+    assert _typed_params(reports.customer_statement, {"bp_code": "10001"}) == {"bp_code": "10001"}
+    assert _typed_params(reports.top_overdue_customers, {"k": "5"}) == {"k": 5}
+    with pytest.raises(SystemExit):
+        _typed_params(reports.stock_aging, {"no_such": "1"})
