@@ -34,6 +34,7 @@ from ledger_aging.functions import (
     month_start,
     zero_if_null,
 )
+from ledger_aging.functions.joins import BROADCAST_ROWS
 from ledger_aging.schemas import AMOUNT
 
 LOCAL_CURRENCY = "USD"
@@ -285,11 +286,27 @@ def with_aging(df: DataFrame, to_date, due_today_overdue: bool = False) -> DataF
     return df.withColumn("days", days).select("*", *cols)
 
 
-def _open_item_amounts(tables, to_date, bp_from, bp_to, local_currency, customers=None) -> DataFrame:
+def documents_for(items: DataFrame, documents: DataFrame, key_limit: int = BROADCAST_ROWS) -> DataFrame:
+    """Document headers restricted to the (type, entry) keys of ``items`` when those are few.
+
+    A narrow statement (one customer) touches a handful of documents; filtering the
+    document table with a broadcast key set keeps it from being shuffled whole.  The key
+    count is checked first; with many keys the table is returned as it is.
+    """
+    keys = items.select(F.col("trans_type").alias("_doc_type"), F.col("created_by").alias("_doc_entry")).distinct()
+    if keys.count() > key_limit:
+        return documents
+    return documents.join(F.broadcast(keys), ["_doc_type", "_doc_entry"], "left_semi")
+
+
+def _open_item_amounts(
+    tables, to_date, bp_from, bp_to, local_currency, customers=None
+) -> DataFrame:
     """Open items of active customers with document attributes and outstanding amounts.
 
     ``customers`` may carry more per-customer columns (such as the address block); it is
-    joined once, at one row per customer.
+    joined once, at one row per customer.  For a single customer code the document table
+    is first narrowed to that customer's documents.
     """
     lines = select_open_items(distinct_lines(tables["journal_lines"]), to_date, bp_from, bp_to)
     if customers is None:
@@ -299,6 +316,8 @@ def _open_item_amounts(tables, to_date, bp_from, bp_to, local_currency, customer
         spread=["trans_id", "line_id"],
     )
     docs = eligible_documents(tables["source_documents"], tables["salespeople"])
+    if isinstance(bp_to, str) and bp_from == bp_to:
+        docs = documents_for(items, docs)
     return with_outstanding(with_document_attributes(_defaulted_amounts(items), docs, local_currency))
 
 
