@@ -390,6 +390,12 @@ def valid_reconciliation_lines(tables, to_date, bp_code=None) -> DataFrame:
         lines,
         ["recon_num", "line_seq", "trans_id", "trans_row_id", "short_name", "is_credit", "recon_sum", "recon_sum_fc"],
     )
+    if bp_code not in (None, ""):
+        # One partner's reconciliations are few: filter the headers by a broadcast key set
+        # (after a count) instead of shuffling every header.
+        numbers = lines.select("recon_num").distinct()
+        if numbers.count() <= BROADCAST_ROWS:
+            headers = headers.join(F.broadcast(numbers), "recon_num", "left_semi")
     return lines.join(headers, "recon_num", "inner")
 
 
