@@ -286,17 +286,30 @@ def with_aging(df: DataFrame, to_date, due_today_overdue: bool = False) -> DataF
     return df.withColumn("days", days).select("*", *cols)
 
 
-def documents_for(items: DataFrame, documents: DataFrame, key_limit: int = BROADCAST_ROWS) -> DataFrame:
-    """Document headers restricted to the (type, entry) keys of ``items`` when those are few.
+# A table with more rows than this is worth narrowing to one partner's keys before a join.
+NARROW_ABOVE_ROWS = 2_000_000
 
-    A narrow statement (one customer) touches a handful of documents; filtering the
-    document table with a broadcast key set keeps it from being shuffled whole.  The key
-    count is checked first; with many keys the table is returned as it is.
+
+def restrict_to_keys(table: DataFrame, raw: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
+    """``table`` restricted to the rows whose ``on`` columns appear in ``keys``, when that pays.
+
+    A narrow report (one partner) touches a handful of rows of a large table; filtering the
+    table with a broadcast key set keeps it from being shuffled whole.  Nothing is done when
+    the raw table is small (a plain row count), and the key set is broadcast only after a
+    count shows it is small.
     """
-    keys = items.select(F.col("trans_type").alias("_doc_type"), F.col("created_by").alias("_doc_entry")).distinct()
-    if keys.count() > key_limit:
-        return documents
-    return documents.join(F.broadcast(keys), ["_doc_type", "_doc_entry"], "left_semi")
+    if raw.count() <= NARROW_ABOVE_ROWS:
+        return table
+    keys = keys.select(*on).distinct()
+    if keys.count() > BROADCAST_ROWS:
+        return table
+    return table.join(F.broadcast(keys), on, "left_semi")
+
+
+def documents_for(items: DataFrame, documents: DataFrame, raw_documents: DataFrame) -> DataFrame:
+    """Eligible documents narrowed to the (type, entry) keys of ``items`` when that pays."""
+    keys = items.select(F.col("trans_type").alias("_doc_type"), F.col("created_by").alias("_doc_entry"))
+    return restrict_to_keys(documents, raw_documents, keys, ["_doc_type", "_doc_entry"])
 
 
 def _open_item_amounts(
@@ -317,7 +330,7 @@ def _open_item_amounts(
     )
     docs = eligible_documents(tables["source_documents"], tables["salespeople"])
     if isinstance(bp_to, str) and bp_from == bp_to:
-        docs = documents_for(items, docs)
+        docs = documents_for(items, docs, tables["source_documents"])
     return with_outstanding(with_document_attributes(_defaulted_amounts(items), docs, local_currency))
 
 
@@ -391,11 +404,8 @@ def valid_reconciliation_lines(tables, to_date, bp_code=None) -> DataFrame:
         ["recon_num", "line_seq", "trans_id", "trans_row_id", "short_name", "is_credit", "recon_sum", "recon_sum_fc"],
     )
     if bp_code not in (None, ""):
-        # One partner's reconciliations are few: filter the headers by a broadcast key set
-        # (after a count) instead of shuffling every header.
-        numbers = lines.select("recon_num").distinct()
-        if numbers.count() <= BROADCAST_ROWS:
-            headers = headers.join(F.broadcast(numbers), "recon_num", "left_semi")
+        # One partner's reconciliations are few: filter the headers by their numbers.
+        headers = restrict_to_keys(headers, tables["reconciliations"], lines, ["recon_num"])
     return lines.join(headers, "recon_num", "inner")
 
 
