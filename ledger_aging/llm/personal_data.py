@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledger_aging.llm.barrier import computed_once
+
 #: How many characters before a span are searched for context words.
 CONTEXT = 40
 #: Score that a span needs, for kinds that depend on their context.
@@ -98,7 +100,7 @@ def mask_personal_data(documents: DataFrame, *, text: str = "text", kinds: tuple
         parts = _with_parts(rows, "text", (kind,))
         found, between = F.col(f"{kind.name}_found"), F.col(f"{kind.name}_between")
         masked = F.transform(between, lambda b, i: F.concat(b, F.coalesce(F.when(_accepted(kind, F.get(found, i), b), F.lit(f"<{kind.name}>")).otherwise(F.get(found, i)), F.lit(""))))
-        rows = parts.select("row", F.when(F.size(found) > 0, F.array_join(masked, "")).otherwise(F.col("text")).alias("text"))
+        rows = parts.select("row", computed_once(F.when(F.size(found) > 0, F.array_join(masked, "")).otherwise(F.col("text"))).alias("text"))
     return rows.select(*[F.col("text").alias(c) if c == text else F.col("row").getField(c).alias(c) for c in documents.columns])
 
 
@@ -126,7 +128,7 @@ def _starts(kind: Kind) -> Column:
     """Lengths of match and text before it, and their sum before every _STEP-th match."""
     lengths = _lengths(kind)
     every = F.transform(F.sequence(F.lit(0), F.floor(F.size(f"{kind.name}_found") / _STEP).cast("int")), lambda c: _sum(F.slice(lengths, F.lit(1), c * _STEP)))
-    return F.when(F.size(f"{kind.name}_found") > 0, F.struct(lengths.alias("each"), every.alias("every")))
+    return computed_once(F.when(F.size(f"{kind.name}_found") > 0, F.struct(lengths.alias("each"), every.alias("every"))))
 
 
 def _score(kind: Kind, before: Column) -> Column:

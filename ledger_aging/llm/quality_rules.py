@@ -11,6 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledger_aging.llm.barrier import computed_once
+
 BLANK = r"[\x20\x09-\x0D]"
 SYMBOLS = r"[#*$%&|<>]"
 
@@ -103,7 +105,7 @@ def text_counts(rows: DataFrame) -> DataFrame:
     hashed = F.transform(F.sequence(F.lit(0), F.size(word) - 3), lambda i: F.xxhash64(F.get(word, i), F.get(word, i + 1), F.get(word, i + 2)))
     return split.select(
         "row",
-        F.size(word).cast("long").alias("n_words"),
+        computed_once(F.size(word).cast("long")).alias("n_words"),
         F.length(F.array_join(word, "")).cast("long").alias("word_chars"),
         _without(text, SYMBOLS).cast("long").alias("n_symbols"),
         _without(text, "!").cast("long").alias("n_exclamations"),
@@ -130,4 +132,4 @@ def _repeat_words(rows: DataFrame) -> DataFrame:
     places = ordered.select(*others, F.sort_array(F.transform(twice, lambda x: x.i)).alias("place"))
     added = F.transform("place", lambda i, j: F.least(F.lit(3), F.coalesce(F.get("place", j + 1) - i, F.lit(3))))
     total = F.aggregate(added, F.lit(0).cast("long"), lambda a, b: a + b)
-    return places.select(*others, F.coalesce(total, F.lit(0)).cast("long").alias("n_repeat_words"))
+    return places.select(*others, computed_once(F.coalesce(total, F.lit(0)).cast("long")).alias("n_repeat_words"))
