@@ -122,18 +122,13 @@ def _chunks(table: pa.Table) -> tuple[pa.Table, np.ndarray]:
     return table, np.append(begins, table.num_rows)
 
 
-def _first_scores(model: SpeakerModel, kind: int, chunk: int) -> np.ndarray:
-    """Scores of the first line's roles from each role before it; one row if none is before."""
-    return (model.start[None] if chunk == 0 else model.moves) + model.lines[kind]
-
-
 def _summarised(model: SpeakerModel) -> Callable[[pa.Table], pa.Table]:
     def run(table: pa.Table) -> pa.Table:
         table, begins = _chunks(table)
-        kinds, chunks = table["kind"].to_numpy(), table["chunk"].to_numpy()
-        best = []
+        kinds, best = table["kind"].to_numpy(), []
+        before = np.vstack([model.start, model.moves])  # nothing comes before, or one of the roles
         for a, b in zip(begins[:-1], begins[1:]):
-            score = _first_scores(model, kinds[a], chunks[a])
+            score = before + model.lines[kinds[a]]
             for kind in kinds[a + 1 : b]:
                 score = (score[:, :, None] + model.moves).max(axis=1) + model.lines[kind]
             best.append(score.ravel().tolist())
@@ -149,11 +144,9 @@ def _bordered(model: SpeakerModel) -> Callable[[pa.Table], pa.Table]:
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by("chunk")
         steps = [np.array(x).reshape(-1, len(ROLES)) for x in table["best"].to_pylist()]
-        if len(steps[0]) > 1:  # no line 0 to CHUNK_LINES: the transcript starts in a later chunk
-            steps[0] = (model.start[:, None] - np.log(len(ROLES)) + steps[0]).max(axis=0, keepdims=True)
         score, came = steps[0][0], []
         for step in steps[1:]:
-            total = score[:, None] + step
+            total = score[:, None] + step[1:]
             came.append(total.argmax(axis=0))
             score = total.max(axis=0)
         leave = [int(score.argmax())]

@@ -99,7 +99,7 @@ def mask_personal_data(documents: DataFrame, *, text: str = "text", kinds: tuple
     for kind in kinds:
         parts = _with_parts(rows, "text", (kind,))
         found, between = F.col(f"{kind.name}_found"), F.col(f"{kind.name}_between")
-        masked = F.transform(between, lambda b, i: F.concat(b, F.coalesce(F.when(_accepted(kind, F.get(found, i), b), F.lit(f"<{kind.name}>")).otherwise(F.get(found, i)), F.lit(""))))
+        masked = F.transform(between, lambda b, i: F.concat(b, F.coalesce(F.when(F.get(found, i).isNotNull() & _accepted(kind, F.get(found, i), b), F.lit(f"<{kind.name}>")).otherwise(F.get(found, i)), F.lit(""))))
         rows = parts.select("row", computed_once(F.when(F.size(found) > 0, F.array_join(masked, "")).otherwise(F.col("text"))).alias("text"))
     return rows.select(*[F.col("text").alias(c) if c == text else F.col("row").getField(c).alias(c) for c in documents.columns])
 
