@@ -6,8 +6,10 @@ hot item, warehouse or customer would make one task as large as a third of the t
 coarsening of the sort order chosen by the caller so that one chunk holds a bounded
 number of rows (for example ``trans_num div 2**20``: rows with distinct sequence
 numbers in one chunk are at most 2**20).  Totals of the earlier chunks of each group
-come from a small per-chunk aggregate and a second window over it, and are joined
-back on ``group + chunk``; the rows are shuffled once, by ``group + chunk``.
+come from a per-chunk aggregate and a second window over it, and are joined back on
+``group + chunk``.  With many small groups that aggregate is nearly as long as the rows,
+though narrower.  Rows already partitioned by ``group + chunk`` are not shuffled again
+if their groups are never NULL (``null_groups=False``).
 """
 
 from __future__ import annotations
@@ -34,6 +36,7 @@ def running_total(
     dtype: T.DataType | None = None,
     chunk_attributes: DataFrame | None = None,
     group_totals: dict[str, Column] | None = None,
+    null_groups: bool = True,
 ) -> DataFrame:
     """Add ``out`` = sum of ``value`` over the rows of the same ``by`` group up to this row.
 
@@ -49,8 +52,15 @@ def running_total(
 
     ``group_totals``: name -> expression summed over the whole group and added to every
     row; computed from the same per-chunk table, so ``df`` is not read again.
+
+    ``null_groups=False`` states that no ``by`` or ``chunk`` value is NULL: the totals are
+    then joined by plain equality, which keeps the partitioning of ``df``.
     """
     by = list(by)
+
+    def same(a: Column, b: Column) -> Column:
+        return a.eqNullSafe(b) if null_groups else a == b
+
     value_col = F.col(value) if isinstance(value, str) else value
     chunk_names = [f"_chunk{i}" for i in range(len(chunk))]
     keyed = df.withColumns({name: expr for name, expr in zip(chunk_names, chunk, strict=True)})
@@ -78,7 +88,7 @@ def running_total(
     if chunk_attributes is not None:
         attrs = chunk_attributes.select(*[F.col(c).alias(f"_attr_{c}") if c in by else F.col(c)
                                           for c in chunk_attributes.columns])
-        cond = reduce(lambda acc, c: acc & offsets[c].eqNullSafe(attrs[f"_attr_{c}"]), by, F.lit(True))
+        cond = reduce(lambda acc, c: acc & same(offsets[c], attrs[f"_attr_{c}"]), by, F.lit(True))
         offsets = offsets.join(attrs, cond, "inner").drop(*[f"_attr_{c}" for c in by])
 
     renamed = offsets.select(
@@ -86,7 +96,7 @@ def running_total(
         *[c for c in offsets.columns if c not in by + chunk_names],
     )
     cond = reduce(
-        lambda acc, c: acc & local[c].eqNullSafe(renamed[f"_o_{c}"]), by + chunk_names, F.lit(True)
+        lambda acc, c: acc & same(local[c], renamed[f"_o_{c}"]), by + chunk_names, F.lit(True)
     )
     joined = local.join(renamed, cond, "inner")
     total = F.when(

@@ -2,8 +2,7 @@
 
 Quantiles use Spark's mergeable percentile sketch (``percentile_approx``), which is
 built per partition and merged, so no group is gathered in one place; an accuracy of
-10 000 keeps the rank error under n / 10 000.  Distinct item counts use a HyperLogLog++
-sketch, with exact counts for the groups small enough to need them.  Movement
+10 000 keeps the rank error under n / 10 000.  Distinct item counts are exact.  Movement
 frequencies are exact per (warehouse, item) counts, and the top k per warehouse is cut
 by a map-side group limit before the shuffle.
 """
@@ -14,10 +13,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledger_aging.functions import date_lit, days_between, exact_distinct, join_dimension
+from ledger_aging.functions import date_lit, days_between, exact_distinct
 from ledger_aging.operators.receivable_reports import all_customer_statement
 from ledger_aging.operators.stock import MOVEMENT_COLUMNS
-from ledger_aging.sources.storage import checkpoint_root
 
 QUANTILE_ACCURACY = 10_000
 
@@ -48,41 +46,19 @@ def approx_days_overdue_quantiles(tables, to_date) -> DataFrame:
     )
 
 
-# Relative standard deviation of the distinct-count sketch, and the count below which
-# answers must be exact.
-DISTINCT_RSD = 0.01
-EXACT_BELOW = 1000
-
-
-def approx_distinct_items_per_warehouse(tables, exact_below: int = EXACT_BELOW, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_items_per_warehouse(tables) -> DataFrame:
     """Per warehouse and year: movement rows and the number of distinct item codes moved.
 
-    Every group is first estimated with a HyperLogLog++ sketch (merged across tasks, a few
-    kilobytes per group).  Groups whose estimate is within six standard deviations of
-    ``exact_below`` are counted exactly, from the ledger rows of those groups only, so
-    small counts are exact while large groups never shuffle their distinct items.
+    Counted exactly in two grouping steps: one row per item first, combined before the
+    shuffle, so neither a busy warehouse nor a busy item gathers its movements in one task.
     """
-    moves = tables["stock_movements"].select("whs_code", F.year("doc_date").alias("year"), "item_code")
-    estimates = moves.groupBy("whs_code", "year").agg(
-        F.count(F.lit(1)).alias("movements"),
-        F.approx_count_distinct("item_code", rsd).alias("_estimate"),
+    items = tables["stock_movements"].groupBy("whs_code", F.year("doc_date").alias("year"), "item_code").agg(
+        F.count(F.lit(1)).alias("movements")
     )
-    # One row per group, used three times below: stored once in the checkpoint folder
-    # instead of recomputing the ledger pass.
-    checkpoint_root(moves.sparkSession)
-    estimates = estimates.checkpoint(eager=True)
-    margin = exact_below * (1 + 6 * rsd)
-    small = estimates.where(F.col("_estimate") < margin).select("whs_code", "year")
-    in_small = join_dimension(moves, small, ["whs_code", "year"], "left_semi", spread=["item_code"])
-    exact = (
-        in_small.groupBy("whs_code", "year", "item_code").agg(F.count(F.lit(1)).alias("_n"))
-        .groupBy("whs_code", "year").agg(F.count(F.lit(1)).alias("_exact"))
+    return items.groupBy("whs_code", "year").agg(
+        F.sum("movements").alias("movements"),
+        F.count("item_code").cast(T.DoubleType()).alias("distinct_items"),
     )
-    keys = [estimates["whs_code"].eqNullSafe(exact["whs_code"]), estimates["year"].eqNullSafe(exact["year"])]
-    joined = estimates.join(exact, keys, "left").select(estimates["whs_code"], estimates["year"], "movements",
-                                                        "_estimate", "_exact")
-    distinct_items = F.coalesce(F.col("_exact"), F.col("_estimate")).cast(T.DoubleType())
-    return joined.select("whs_code", "year", "movements", distinct_items.alias("distinct_items"))
 
 
 def approx_top_moving_items(tables, k: int = 10) -> DataFrame:

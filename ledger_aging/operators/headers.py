@@ -7,7 +7,7 @@ it to a report is a projection with literal values, not a join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,10 +32,11 @@ PROFILE_COLUMNS = [
 ]
 
 
-def company_profile(company: DataFrame) -> DataFrame:
+def company_profile(company: DataFrame, *more: Column) -> DataFrame:
     """One row of company settings; the printed name is the print header, else the company name.
 
     No settings row gives one row of NULLs; more than one row raises an error when evaluated.
+    ``more`` adds aggregates of the settings.
     """
     too_many = F.count(F.lit(1)) > 1
     name = F.first(F.coalesce(F.col("print_header"), F.col("company_name")))
@@ -51,6 +52,7 @@ def company_profile(company: DataFrame) -> DataFrame:
         F.first("phone1").alias("comp_tel"),
         F.first("fax").alias("comp_fax"),
         F.first("e_mail").alias("e_mail"),
+        *more,
     )
 
 
@@ -86,3 +88,22 @@ def printable_stock_aging(report: DataFrame, company: DataFrame, print_settings:
     profile = company_profile(company).select("comp_name", "comp_reg_no", "gst_reg_no")
     out = with_stock_captions(report, STOCK_CAPTIONS)
     return attach_company_header(out, profile, first_logo(print_settings))
+
+
+def statement_header(tables) -> DataFrame:
+    """The one row of company settings and logo that every printed page repeats."""
+    company = tables["company"].withColumnsRenamed({"tax_id_num": "tax_id", "tax_id_num2": "tax_id2"})
+    names = ["comp_add", "comp_tel", "comp_fax", "comp_reg_no", "gst_reg_no", "e_mail"]
+    header = company_profile(company, F.first("logo_image").alias("logo_image"))
+    return header.select(F.col("comp_name").alias("company_name"), *names, "logo_image")
+
+
+def customer_contacts(tables) -> DataFrame:
+    """Telephone (first, else second), fax, contact person, currency and payment terms of every customer."""
+    terms = tables["payment_terms"].groupBy("group_num").agg(F.max("payment_terms").alias("payment_terms"))
+    blank = F.lit("")
+    return tables["partners"].where(F.col("card_type") == "C").join(terms, "group_num", "left").select(
+        "card_code", "card_name", F.coalesce("phone1", "phone2", blank).alias("telephone"),
+        F.coalesce("fax", blank).alias("fax"), F.coalesce("contact_person", blank).alias("contact_person"),
+        "currency", "payment_terms",
+    )

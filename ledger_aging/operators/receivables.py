@@ -286,30 +286,23 @@ def with_aging(df: DataFrame, to_date, due_today_overdue: bool = False) -> DataF
     return df.withColumn("days", days).select("*", *cols)
 
 
-# A table with more rows than this is worth narrowing to one partner's keys before a join.
-NARROW_ABOVE_ROWS = 2_000_000
-
-
-def restrict_to_keys(table: DataFrame, raw: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
-    """``table`` restricted to the rows whose ``on`` columns appear in ``keys``, when that pays.
+def restrict_to_keys(table: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
+    """``table`` restricted to the rows whose ``on`` columns appear in ``keys``.
 
     A narrow report (one partner) touches a handful of rows of a large table; filtering the
-    table with a broadcast key set keeps it from being shuffled whole.  Nothing is done when
-    the raw table is small (a plain row count), and the key set is broadcast only after a
-    count shows it is small.
+    table with a broadcast key set keeps it from being shuffled whole.  The key set is
+    broadcast only after a count shows it is small; the join that follows needs no filter.
     """
-    if raw.count() <= NARROW_ABOVE_ROWS:
-        return table
     keys = keys.select(*on).distinct()
     if keys.count() > BROADCAST_ROWS:
         return table
     return table.join(F.broadcast(keys), on, "left_semi")
 
 
-def documents_for(items: DataFrame, documents: DataFrame, raw_documents: DataFrame) -> DataFrame:
-    """Eligible documents narrowed to the (type, entry) keys of ``items`` when that pays."""
+def documents_for(items: DataFrame, documents: DataFrame) -> DataFrame:
+    """Eligible documents narrowed to the (type, entry) keys of ``items``."""
     keys = items.select(F.col("trans_type").alias("_doc_type"), F.col("created_by").alias("_doc_entry"))
-    return restrict_to_keys(documents, raw_documents, keys, ["_doc_type", "_doc_entry"])
+    return restrict_to_keys(documents, keys, ["_doc_type", "_doc_entry"])
 
 
 def _open_item_amounts(
@@ -330,7 +323,7 @@ def _open_item_amounts(
     )
     docs = eligible_documents(tables["source_documents"], tables["salespeople"])
     if isinstance(bp_to, str) and bp_from == bp_to:
-        docs = documents_for(items, docs, tables["source_documents"])
+        docs = documents_for(items, docs)
     return with_outstanding(with_document_attributes(_defaulted_amounts(items), docs, local_currency))
 
 
@@ -405,7 +398,7 @@ def valid_reconciliation_lines(tables, to_date, bp_code=None) -> DataFrame:
     )
     if bp_code not in (None, ""):
         # One partner's reconciliations are few: filter the headers by their numbers.
-        headers = restrict_to_keys(headers, tables["reconciliations"], lines, ["recon_num"])
+        headers = restrict_to_keys(headers, lines, ["recon_num"])
     return lines.join(headers, "recon_num", "inner")
 
 

@@ -64,19 +64,23 @@ def scoped_movements(
     """Distinct ledger rows dated on or before ``aging_date`` within the code bounds.
 
     ``''`` leaves a bound open and None matches nothing.  The filters reach the Parquet
-    scan; exact repeats are kept once.
+    scan; exact repeats are kept once.  Rows are partitioned by item, warehouse and
+    ``chunk`` of the posting sequence, which running totals over the pair reuse.
     """
     # Rows without an item or warehouse code can never be placed in a report; stating that
     # here keeps every consumer of the de-duplicated ledger on one identical plan, so the
     # de-duplicating shuffle runs once and is reused.
     cond = (
         (F.col("doc_date") <= date_lit(aging_date))
+        & F.col("trans_num").isNotNull()
         & F.col("item_code").isNotNull()
         & F.col("whs_code").isNotNull()
         & in_code_range("item_code", item_from, item_to)
         & in_code_range("whs_code", whs_from, whs_to)
     )
-    return exact_distinct(movements.where(cond), MOVEMENT_COLUMNS)
+    chunk = F.shiftright(F.col("trans_num"), SEQUENCE_CHUNK_BITS).alias("chunk")
+    placed = movements.where(cond).select(*MOVEMENT_COLUMNS, chunk)
+    return placed.repartition(*PAIR, "chunk").distinct()
 
 
 def balances_from_movements(
@@ -139,10 +143,10 @@ def with_newer_quantity(scoped: DataFrame, pair_attributes: DataFrame, keys=PAIR
     is_receipt = zero_if_null("in_qty") != 0
     extra = [k for k in keys if k not in PAIR]
     totals = running_total(
-        scoped.select("trans_num", "item_code", "whs_code", "doc_date", "in_qty", *extra),
+        scoped.select("trans_num", "item_code", "whs_code", "doc_date", "in_qty", "chunk", *extra),
         by=list(keys),
         order=[F.col("trans_num").desc()],
-        chunk=[F.shiftright(F.col("trans_num"), SEQUENCE_CHUNK_BITS)],
+        chunk=[F.col("chunk")],
         value=F.when(is_receipt, F.col("in_qty")),
         out="newer_qty",
         include_current=False,
@@ -150,8 +154,9 @@ def with_newer_quantity(scoped: DataFrame, pair_attributes: DataFrame, keys=PAIR
         descending=True,
         dtype=AMOUNT,
         chunk_attributes=pair_attributes,
+        null_groups=False,
     )
-    return totals.where(is_receipt)
+    return totals.where(is_receipt).drop("chunk")
 
 
 def receipt_layers(

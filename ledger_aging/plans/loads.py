@@ -39,7 +39,7 @@ def load_source_documents(spark: SparkSession, root: str, out_dir: str | None =
 
 def load_reconciliations(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Accepted reconciliation lines with their header's date, type and cancel flag."""
-    result, _headers = loaders.load_reconciliations(spark, root, _out(spark, out_dir, "load-reconciliations"))
+    result, _ = loaders.load_reconciliations(spark, root, _out(spark, out_dir, "load-reconciliations"))
     return result.accepted
 
 
@@ -63,8 +63,9 @@ def snapshot_stock_aging(
     """
     path = table_path or os.path.join(new_run_dir(spark, "snapshots"), "stock_aging")
     rows = stock.aging_at_cutoffs(Tables(spark, root), dates).withColumnRenamed("cutoff", "aging_date")
-    append_snapshot(rows.select(*STOCK_SNAPSHOT_COLUMNS), path, "aging_date")
-    return read_snapshot(spark, path, "aging_date", STOCK_SNAPSHOT_COLUMNS)
+    rows = rows.select(*STOCK_SNAPSHOT_COLUMNS)
+    append_snapshot(rows, path, "aging_date", dates)
+    return read_snapshot(spark, path, "aging_date", rows.schema)
 
 
 STATEMENT_SNAPSHOT_COLUMNS = [
@@ -79,5 +80,6 @@ def snapshot_statement_of_account(
     """Store every customer's statement at each date in a table partitioned by statement date."""
     path = table_path or os.path.join(new_run_dir(spark, "snapshots"), "statement_of_account")
     rows = receivables.statements_at_dates(Tables(spark, root), dates)
-    append_snapshot(rows.select(*STATEMENT_SNAPSHOT_COLUMNS), path, "statement_date")
-    return read_snapshot(spark, path, "statement_date", STATEMENT_SNAPSHOT_COLUMNS)
+    rows = rows.select(*STATEMENT_SNAPSHOT_COLUMNS)
+    append_snapshot(rows, path, "statement_date", dates)
+    return read_snapshot(spark, path, "statement_date", rows.schema)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledger_aging.functions import ABOVE_EVERY_CODE
-from ledger_aging.operators import approx, ledger_reports, quality, receivable_reports, receivables, stock, stock_reports
+from ledger_aging.operators import approx, headers, ledger_reports, quality, receivable_reports, receivables, stock, stock_reports
 from ledger_aging.plans.defaults import FROM_MONTH, REPORT_DATE, SINGLE_CUSTOMER, TO_MONTH, YEAR_END
 from ledger_aging.sources import Tables
 
@@ -240,3 +240,12 @@ def approx_distinct_items_per_warehouse(spark, root) -> DataFrame:
 
 def approx_top_moving_items(spark, root, k=10) -> DataFrame:
     return approx.approx_top_moving_items(_t(spark, root), k)
+
+
+# What printed pages repeat.
+def statement_header(spark, root) -> DataFrame:
+    return headers.statement_header(_t(spark, root))
+
+
+def customer_contacts(spark, root) -> DataFrame:
+    return headers.customer_contacts(_t(spark, root))

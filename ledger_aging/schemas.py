@@ -68,6 +68,11 @@ RECONCILIATION_LINES = _struct(
     ("recon_num", L), ("line_seq", I), ("trans_id", L), ("trans_row_id", I), ("short_name", S),
     ("is_credit", S), ("recon_sum", AMOUNT), ("recon_sum_fc", AMOUNT), ("src_obj_typ", I),
 )
+PAYMENT_TERMS = _struct(("group_num", I), ("payment_terms", S))
+COMPANY = _struct(
+    ("company_name", S), ("print_header", S), ("company_address", S), ("local_currency", S), ("tax_id_num", S),
+    ("tax_id_num2", S), ("phone1", S), ("fax", S), ("e_mail", S), ("logo_image", T.BinaryType()),
+)
 
 TABLE_SCHEMAS: dict[str, T.StructType] = {
     "stock_movements": STOCK_MOVEMENTS,
@@ -82,6 +87,8 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "salespeople": SALESPEOPLE,
     "reconciliations": RECONCILIATIONS,
     "reconciliation_lines": RECONCILIATION_LINES,
+    "payment_terms": PAYMENT_TERMS,
+    "company": COMPANY,
 }
 
 # Natural keys of the tables; a key that occurs with different contents is a conflict.
@@ -98,4 +105,6 @@ TABLE_KEYS: dict[str, tuple[str, ...]] = {
     "salespeople": ("slp_code",),
     "reconciliations": ("recon_num",),
     "reconciliation_lines": ("recon_num", "line_seq"),
+    "payment_terms": ("group_num",),
+    "company": ("company_name",),
 }

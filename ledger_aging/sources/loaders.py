@@ -7,11 +7,11 @@ Every loader follows one pattern, all in DataFrame operations:
 3. classify each distinct row: NULL key columns, unknown references (anti-joins
    against masters) and conflicting versions of a key (a per-key count of distinct
    rows, joined back) give reject reasons;
-4. write accepted rows and rejected rows with their reasons to new folders.
+4. write accepted rows, and rejected rows with their reasons, as a new version of the table.
 
-Writes never replace existing data: each run writes into a folder of its own, and a
-table becomes visible only when Spark's commit marks it complete, so a rerun after
-an interruption produces the same tables again and never a row twice.
+Writes never replace existing data: each run writes a version of its own, which counts only
+once its commit marker is there, so a rerun into the same folder, after a stopped or a
+finished run, produces the same tables again and never a row twice.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from ledger_aging.functions import join_dimension
 from ledger_aging.schemas import TABLE_KEYS
+from ledger_aging.sources.snapshots import append_version
 from ledger_aging.sources.tables import scan_table
 
 # Document types a ledger line can point to.
@@ -86,22 +87,17 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 class LoadResult:
     accepted: DataFrame
     quarantine: DataFrame
-    accepted_path: str
-    quarantine_path: str
 
 
 def _store(classified: DataFrame, output_columns: Sequence[str], out_dir: str, name: str) -> LoadResult:
-    classified = classified.persist()
-    try:
-        accepted_path = os.path.join(out_dir, name)
-        quarantine_path = os.path.join(out_dir, f"{name}_quarantine")
-        accepted = write_table(
-            classified.where(F.col("reject_reason").isNull()).select(*output_columns), accepted_path
-        )
-        quarantine = write_table(classified.where(F.col("reject_reason").isNotNull()), quarantine_path)
-    finally:
-        classified.unpersist()
-    return LoadResult(accepted, quarantine, accepted_path, quarantine_path)
+    """Write all rows once, split by whether they were rejected, as the table's newest version.
+
+    A run that was stopped leaves a version without a commit marker, which no reader takes.
+    """
+    rows = classified.withColumn("rejected", F.col("reject_reason").isNotNull())
+    folder = append_version(rows, os.path.join(out_dir, name), ["rejected"])
+    stored = classified.sparkSession.read.schema(rows.schema).parquet(folder)
+    return LoadResult(stored.where(~F.col("rejected")).select(*output_columns), stored.where("rejected").drop("rejected"))
 
 
 def load_stock_movements(spark: SparkSession, source_root: str, out_dir: str) -> LoadResult:
@@ -158,29 +154,27 @@ RECONCILIATION_OUTPUT = [
 ]
 
 
-def load_reconciliations(spark: SparkSession, source_root: str, out_dir: str) -> tuple[LoadResult, DataFrame]:
-    """Clean reconciliation headers and lines; lines carry their header, orphan lines are quarantined.
+def load_reconciliations(spark: SparkSession, source_root: str, out_dir: str) -> tuple[LoadResult, LoadResult]:
+    """Clean reconciliation lines and headers; accepted lines carry their header's columns.
 
-    Returns the line load result and the accepted headers table.
+    Lines without any header are quarantined as ``no_header``, those of a quarantined header
+    as ``rejected_header``.
     """
     headers_raw = scan_table(spark, source_root, "reconciliations")
-    headers = classify(headers_raw, keys=["recon_num"], required=["recon_num"])
-    headers_table = write_table(
-        headers.where(F.col("reject_reason").isNull()).select(*headers_raw.columns),
-        os.path.join(out_dir, "reconciliations"),
-    )
-    lines_raw = scan_table(spark, source_root, "reconciliation_lines")
-    flagged = _flag_unknown(lines_raw, headers_table, ["recon_num"], "_orphan", spread=["line_seq", "trans_id"])
+    headers = _store(classify(headers_raw, keys=["recon_num"], required=["recon_num"]), headers_raw.columns, out_dir, "reconciliations")
+    flagged = scan_table(spark, source_root, "reconciliation_lines")
+    for flag, known in (("_orphan", headers_raw), ("_not_accepted", headers.accepted)):
+        flagged = _flag_unknown(flagged, known, ["recon_num"], flag, spread=["line_seq", "trans_id"])
     classified = classify(
         flagged,
         keys=["recon_num", "line_seq"],
         required=["recon_num", "line_seq", "trans_id"],
-        checks=[Check("no_header", F.col("_orphan"))],
-    ).drop("_orphan")
+        checks=[Check("no_header", F.col("_orphan")), Check("rejected_header", F.col("_not_accepted") & ~F.col("_orphan"))],
+    ).drop("_orphan", "_not_accepted")
     attached = classified.join(
-        headers_table.select("recon_num", "recon_date", "recon_type", "canceled"), "recon_num", "left"
+        headers.accepted.select("recon_num", "recon_date", "recon_type", "canceled"), "recon_num", "left"
     )
-    return _store(attached, RECONCILIATION_OUTPUT, out_dir, "reconciliation_lines"), headers_table
+    return _store(attached, RECONCILIATION_OUTPUT, out_dir, "reconciliation_lines"), headers
 
 
 MASTER_TABLES = (

@@ -18,6 +18,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from ledger_aging.sources.storage import file_system
 
 
 def new_run_id() -> str:
@@ -28,36 +31,30 @@ def new_run_id() -> str:
 COMMIT_MARKER = "_COMMITTED"
 
 
-def _file_system(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(path)
-    return folder, folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def _mark_committed(spark: SparkSession, pattern: str) -> None:
-    """Write an empty marker into every folder matching ``pattern`` once its files are in place."""
-    jvm = spark.sparkContext._jvm
-    glob, fs = _file_system(spark, pattern)
-    for status in fs.globStatus(glob) or []:
-        fs.create(jvm.org.apache.hadoop.fs.Path(status.getPath(), COMMIT_MARKER), True).close()
+def _mark_committed(spark: SparkSession, folder: str) -> None:
+    """Write an empty marker into ``folder`` once its files are in place; the folder may be new."""
+    marker, fs = file_system(spark, f"{folder}/{COMMIT_MARKER}")
+    fs.create(marker, True).close()
 
 
-def append_snapshot(rows: DataFrame, path: str, date_column: str) -> str:
-    """Append ``rows`` as a new run of the dates they contain; returns the run id.
+def append_snapshot(rows: DataFrame, path: str, date_column: str, dates: Sequence[dt.date | str]) -> str:
+    """Append ``rows`` as a new run of ``dates``; returns the run id.
 
-    Each new run folder gets a commit marker after the write job has finished, so a run
-    cut short while its files were being moved into place is never read.
+    Every date gets the run's commit marker after the write job has finished, also one
+    without rows: its older rows are then replaced by none.  A run cut short while its
+    files were being moved into place is never read.
     """
     run = new_run_id()
     rows.withColumn("run", F.lit(run)).write.mode("append").partitionBy(date_column, "run").parquet(path)
-    _mark_committed(rows.sparkSession, f"{path}/{date_column}=*/run={run}")
+    for date in dates:
+        _mark_committed(rows.sparkSession, f"{path}/{date_column}={date}/run={run}")
     return run
 
 
 def _child_folders(spark: SparkSession, path: str, prefix: str) -> list[tuple[str, str]]:
     """(value, full path) of the ``prefix=value`` sub-folders of ``path``, from file system metadata."""
     jvm = spark.sparkContext._jvm
-    folder, fs = _file_system(spark, path)
+    folder, fs = file_system(spark, path)
     if not fs.exists(folder):
         return []
     out = []
@@ -72,14 +69,14 @@ def _committed(spark: SparkSession, folders: list[tuple[str, str]]) -> list[tupl
     jvm = spark.sparkContext._jvm
     kept = []
     for value, folder in folders:
-        marker, fs = _file_system(spark, folder)
+        marker, fs = file_system(spark, folder)
         if fs.exists(jvm.org.apache.hadoop.fs.Path(marker, COMMIT_MARKER)):
             kept.append((value, folder))
     return kept
 
 
-def read_snapshot(spark: SparkSession, path: str, date_column: str, columns: Sequence[str]) -> DataFrame:
-    """The current rows of a snapshot table: the newest run of each date.
+def read_snapshot(spark: SparkSession, path: str, date_column: str, schema: T.StructType) -> DataFrame:
+    """The current rows of a snapshot table: the newest run of each date, with ``schema``'s columns.
 
     The newest runs are found by listing the partition folders, so only their files are read.
     """
@@ -88,16 +85,17 @@ def read_snapshot(spark: SparkSession, path: str, date_column: str, columns: Seq
         runs = _committed(spark, _child_folders(spark, date_path, "run"))
         if runs:
             latest.append(max(runs)[1])
-    table = spark.read.option("basePath", path).parquet(*latest)
-    return table.withColumn(date_column, F.col(date_column).cast("date")).select(*columns)
+    if not latest:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*latest).select(*schema.names)
 
 
-def append_version(rows: DataFrame, path: str) -> str:
-    """Store ``rows`` as the newest version of a table; returns the version id."""
-    version = new_run_id()
-    rows.withColumn("version", F.lit(version)).write.mode("append").partitionBy("version").parquet(path)
-    _mark_committed(rows.sparkSession, f"{path}/version={version}")
-    return version
+def append_version(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
+    """Store ``rows``, possibly none, as the newest version of a table; returns its folder."""
+    folder = f"{path}/version={new_run_id()}"
+    rows.write.partitionBy(*partition_by).parquet(folder)
+    _mark_committed(rows.sparkSession, folder)
+    return folder
 
 
 def read_latest_version(spark: SparkSession, path: str) -> DataFrame:

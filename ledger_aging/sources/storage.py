@@ -30,6 +30,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
+def file_system(spark: SparkSession, path: str):
+    """``path`` as a Hadoop path, and the file system it lies in."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder, folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for one run of a writing job, never shared with an earlier run."""
     return os.path.join(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")

@@ -8,14 +8,17 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from ledger_aging.schemas import TABLE_SCHEMAS
+from ledger_aging.sources.storage import file_system
 
 
-def table_path(root: str, name: str) -> str:
-    """Location of table ``name`` under ``root``: ``<root>/<name>.parquet``, or ``<root>/<name>``."""
-    candidate = os.path.join(root, f"{name}.parquet")
-    if "://" in root or os.path.exists(candidate):
-        return candidate
-    return os.path.join(root, name)
+def table_path(spark: SparkSession, root: str, name: str) -> str:
+    """Location of table ``name`` under ``root``: ``<root>/<name>``, else ``<root>/<name>.parquet``.
+
+    The folder is looked up in the file system that ``root`` belongs to, as Spark reads it.
+    """
+    plain = os.path.join(root, name)
+    folder, files = file_system(spark, plain)
+    return plain if files.exists(folder) else f"{plain}.parquet"
 
 
 def scan_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -25,7 +28,7 @@ def scan_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     so callers select only what they need.
     """
     schema = TABLE_SCHEMAS[name]
-    return spark.read.schema(schema).parquet(table_path(root, name))
+    return spark.read.schema(schema).parquet(table_path(spark, root, name))
 
 
 class Tables(Mapping):

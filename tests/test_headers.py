@@ -53,3 +53,17 @@ def test_store_typed_binds_by_position(spark, tmp_path):
     assert row.item_code == "I1" and row.qty == Decimal("1.500000")
     with pytest.raises(ValueError):
         store_typed(df.select("a"), schema, str(tmp_path / "u"))
+
+
+def test_contacts_fall_back_field_by_field(spark):
+    # Invented customers.
+    partner = "card_code string, card_name string, card_type string, group_num int, phone1 string, phone2 string, fax string, contact_person string, currency string"
+    partners = spark.createDataFrame([
+        ("C1", "A", "C", 1, "1", "2", "3", "Ann", "##"), ("C2", "B", "C", 2, None, "2", None, None, "USD"),
+        ("C3", "C", "C", -1, "", "2", " ", None, "EUR"), ("C4", "D", "C", 1, None, None, None, None, "EUR"), ("S1", "E", "S", 1, "1", "2", "3", "X", "USD"),
+    ], partner)
+    terms = spark.createDataFrame([(1, "30 days"), (2, None)], "group_num int, payment_terms string")
+    got = headers.customer_contacts({"partners": partners, "payment_terms": terms}).sort("card_code").collect()
+    assert [tuple(r)[2:] for r in got] == [
+        ("1", "3", "Ann", "##", "30 days"), ("2", "", "", "USD", None), ("", " ", "", "EUR", None), ("", "", "", "EUR", "30 days")
+    ]

@@ -104,3 +104,28 @@ def test_loaders_match_expected_sql(spark, data_root, tmp_path):
                      loaders_sql.RECONCILIATIONS_ACCEPTED_SQL)
     assert_same_rows(loads.load_master_data(spark, table_dir, out + "/e"), table_dir,
                      loaders_sql.master_counts_sql([(n, TABLE_KEYS[n]) for n in loaders.MASTER_TABLES]))
+
+
+def test_loads_run_again_into_the_same_folder(spark, data_root, tmp_path):
+    from ledger_aging.sources.snapshots import COMMIT_MARKER
+
+    root, out = f"{data_root}/sf0.001", str(tmp_path / "again")
+    first = sorted(map(tuple, loads.load_source_documents(spark, root, out).collect()), key=repr)
+    # A run that was stopped: files in place, no commit marker.
+    stopped = tmp_path / "again" / "source_documents" / "version=r9-stopped"
+    stopped.mkdir()
+    assert not (stopped / COMMIT_MARKER).exists()
+    assert sorted(map(tuple, loads.load_source_documents(spark, root, out).collect()), key=repr) == first
+
+
+def test_lines_of_rejected_headers_have_their_own_reason(spark, tmp_path):
+    root = str(tmp_path / "raw")
+    header = "recon_num long, recon_date date, recon_type int, canceled string, create_ts timestamp_ntz"
+    line = ("recon_num long, line_seq int, trans_id long, trans_row_id int, short_name string, is_credit string, "
+            "recon_sum decimal(21,6), recon_sum_fc decimal(21,6), src_obj_typ int")
+    spark.createDataFrame([(1, None, 0, "N", None), (2, None, 0, "N", None), (2, None, 0, "Y", None)], header).write.parquet(f"{root}/reconciliations")
+    spark.createDataFrame([(n, 0, 1, 0, "C1", "C", None, None, 13) for n in (1, 2, 3)], line).write.parquet(f"{root}/reconciliation_lines.parquet")
+    lines, headers = loaders.load_reconciliations(spark, f"file://{root}", str(tmp_path / "out"))
+    assert [r.recon_num for r in lines.accepted.collect()] == [1]
+    assert {r.recon_num: r.reject_reason for r in lines.quarantine.collect()} == {2: "rejected_header", 3: "no_header"}
+    assert headers.quarantine.count() == 2

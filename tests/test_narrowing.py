@@ -11,8 +11,7 @@ D = "2024-06-30"
 CUSTOMER = "C00000000"
 
 
-def test_single_customer_statement_with_narrowed_tables(spark, data_root, monkeypatch):
-    monkeypatch.setattr(receivables, "NARROW_ABOVE_ROWS", 0)
+def test_single_customer_statement_with_narrowed_tables(spark, data_root):
     table_dir = os.path.join(data_root, "odd")
     df = receivables.customer_statement(Tables(spark, table_dir), CUSTOMER, D)
     plan = df._jdf.queryExecution().executedPlan().toString()

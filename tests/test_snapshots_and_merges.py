@@ -72,9 +72,29 @@ def test_uncommitted_runs_are_not_read(spark, tmp_path):
 
     path = str(tmp_path / "snap")
     rows = spark.createDataFrame([(dt.date(2024, 6, 30), 1)], "d date, v int")
-    append_snapshot(rows, path, "d")
+    append_snapshot(rows, path, "d", ["2024-06-30"])
     # A later run whose write was cut short: files present, no commit marker.
     spark.createDataFrame([(dt.date(2024, 6, 30), 2, "r99999999999999999999-partial")], "d date, v int, run string") \
         .write.mode("append").partitionBy("d", "run").parquet(path)
-    assert [r.v for r in read_snapshot(spark, path, "d", ["d", "v"]).collect()] == [1]
+    assert [r.v for r in read_snapshot(spark, path, "d", rows.schema).collect()] == [1]
     assert COMMIT_MARKER.startswith("_")
+
+
+def test_a_date_that_loses_its_rows_becomes_empty(spark, tmp_path):
+    from ledger_aging.sources.snapshots import append_snapshot, read_snapshot
+
+    path = str(tmp_path / "snap")
+    june, july = dt.date(2024, 6, 30), dt.date(2024, 7, 31)
+    rows = spark.createDataFrame([(june, 1), (july, 2)], "d date, v int")
+    append_snapshot(rows, path, "d", [june, july])
+    append_snapshot(rows.where("v = 0"), path, "d", [june])
+    assert [tuple(r) for r in read_snapshot(spark, path, "d", rows.schema).collect()] == [(july, 2)]
+    append_snapshot(rows.where("v = 0"), path, "d", [june, july])
+    assert read_snapshot(spark, path, "d", rows.schema).count() == 0
+    assert read_snapshot(spark, str(tmp_path / "none"), "d", rows.schema).count() == 0
+
+
+def test_merge_into_an_empty_table(spark, tmp_path):
+    batch = spark.createDataFrame([(1, dt.datetime(2024, 2, 1))], "k long, ts timestamp")
+    append_version(batch.limit(0), str(tmp_path / "t"))
+    assert upsert_table(spark, str(tmp_path / "t"), batch, ["k"], "ts").count() == 1
