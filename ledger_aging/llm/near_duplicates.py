@@ -9,8 +9,8 @@ is one look at each shingle plus a fixed number of darts.
 
 Texts that agree on a whole band of coordinates are compared exactly.  Equal texts are
 collapsed first, and inside a band only pairs with a few pivots are compared at a time:
-most bands then form one group and are done, and only those that don't go on with eight
-times as many pivots, until every pair that could join two groups has been compared.
+most bands then form one group and are done, and only those that don't go on with many
+more pivots, until every pair that could join two groups has been compared.
 """
 
 from __future__ import annotations
@@ -29,11 +29,11 @@ from ledger_aging.llm.tables import stored
 from ledger_aging.llm.words import LETTERS_AND_DIGITS, Words, mix, slices
 
 SHINGLE = 5
-BANDS = 16
-BAND_ROWS = 4
+BANDS = 28
+BAND_ROWS = 6
 #: Pivots per band in the first comparison, and how many times more in each further one.
 PIVOTS = 2
-MORE_PIVOTS = 8
+MORE_PIVOTS = 64
 
 
 def near_duplicates(documents: DataFrame, *, doc_id: str = "doc_id", text: str = "text", similarity: float = 0.8) -> DataFrame:
