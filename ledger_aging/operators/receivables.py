@@ -225,11 +225,15 @@ def with_document_attributes(lines: DataFrame, documents: DataFrame, local_curre
 
 
 def document_attributes(tables, local_currency: str = LOCAL_CURRENCY) -> DataFrame:
-    """Every distinct ledger line with its source document's derived attributes."""
+    """Every distinct ledger line with its source document's derived attributes.
+
+    A journal entry is numbered by its journal.
+    """
     docs = eligible_documents(tables["source_documents"], tables["salespeople"])
     out = with_document_attributes(distinct_lines(tables["journal_lines"]), docs, local_currency)
-    return out.select(
-        "trans_id", "line_id", "doc_num", "customer_ref", "series", "doc_currency",
+    journals = tables["journals"].select("trans_id", F.col("number").alias("journal_number"))
+    return out.join(journals, "trans_id", "left").select(
+        "trans_id", "line_id", F.when(_type(30), F.col("journal_number")).otherwise(F.col("doc_num")).alias("doc_num"), "customer_ref", "series", "doc_currency",
         "gross_amt", "paid_amt", "canceled",
     )
 
@@ -346,7 +350,7 @@ def _address_block(first_line: Column) -> Column:
     def field(name: str) -> Column:
         return F.coalesce(F.col(name), F.lit(""))
 
-    last = F.concat(F.upper(field("country")), F.lit(" "), field("zip_code"))
+    last = F.concat(F.upper(field("country_name")), F.lit(" "), field("zip_code"))
     return F.concat_ws("\n", F.coalesce(first_line, F.lit("")), field("block"), field("building"), field("city"), last)
 
 
@@ -354,13 +358,15 @@ def bill_to_addresses(tables) -> DataFrame:
     """Each customer's default bill-to address as the statement's five-line block.
 
     ``bill_to`` uses the street, ``bill_to_single`` the street number; missing fields are
-    '' and empty lines stay, so a customer without an address gets four line feeds and a space.
+    '' and empty lines stay; the country is printed by name.  A customer without an address gets four line feeds and a space.
     """
     partners = tables["partners"].where(F.col("card_type") == "C").select("card_code", "bill_to_def")
     addresses = tables["partner_addresses"].where(F.col("address_type") == "B").select(
         F.col("card_code").alias("_addr_card"), F.col("address").alias("_addr_name"),
         "street", "street_no", "block", "building", "city", "country", "zip_code",
     )
+    names = tables["countries"].select(F.col("code").alias("country"), F.col("name").alias("country_name"))
+    addresses = join_dimension(addresses, names, ["country"], "left", spread=["_addr_card"])
     cond = (partners["card_code"] == addresses["_addr_card"]) & (partners["bill_to_def"] == addresses["_addr_name"])
     joined = partners.join(addresses, cond, "left")
 
@@ -372,7 +378,7 @@ def bill_to_addresses(tables) -> DataFrame:
         blank("_addr_name").alias("bill_to_address"),
         blank("street").alias("bill_to_street"),
         blank("city").alias("bill_to_city"),
-        blank("country").alias("bill_to_country"),
+        blank("country_name").alias("bill_to_country"),
         blank("zip_code").alias("bill_to_zip_code"),
         _address_block(F.col("street")).alias("bill_to"),
         _address_block(F.col("street_no")).alias("bill_to_single"),

@@ -67,17 +67,18 @@ addresses AS (
         coalesce(a.address, '') AS bill_to_address,
         coalesce(a.street, '') AS bill_to_street,
         coalesce(a.city, '') AS bill_to_city,
-        coalesce(a.country, '') AS bill_to_country,
+        coalesce(n.name, '') AS bill_to_country,
         coalesce(a.zip_code, '') AS bill_to_zip_code,
         coalesce(a.street, '') || chr(10) || coalesce(a.block, '') || chr(10) || coalesce(a.building, '')
-            || chr(10) || coalesce(a.city, '') || chr(10) || upper(coalesce(a.country, '')) || ' '
+            || chr(10) || coalesce(a.city, '') || chr(10) || upper(coalesce(n.name, '')) || ' '
             || coalesce(a.zip_code, '') AS bill_to,
         coalesce(a.street_no, '') || chr(10) || coalesce(a.block, '') || chr(10) || coalesce(a.building, '')
-            || chr(10) || coalesce(a.city, '') || chr(10) || upper(coalesce(a.country, '')) || ' '
+            || chr(10) || coalesce(a.city, '') || chr(10) || upper(coalesce(n.name, '')) || ' '
             || coalesce(a.zip_code, '') AS bill_to_single
     FROM partners p
     LEFT JOIN partner_addresses a
         ON a.card_code = p.card_code AND a.address = p.bill_to_def AND a.address_type = 'B'
+    LEFT JOIN countries n ON n.code = a.country
     WHERE p.card_type = 'C'
 ),
 statement_rows AS (
@@ -125,8 +126,9 @@ FROM open_items
 """
 
 DOCUMENT_ATTRIBUTES_SQL = STATEMENT_CTES + """
-SELECT trans_id, line_id, doc_num, customer_ref, series, doc_currency, gross_amt, paid_amt, canceled
-FROM attrs
+SELECT trans_id, line_id, CASE WHEN attrs.trans_type = 30 THEN j.number ELSE doc_num END AS doc_num,
+       customer_ref, series, doc_currency, gross_amt, paid_amt, canceled
+FROM attrs LEFT JOIN journals j USING (trans_id)
 """
 
 OUTSTANDING_AMOUNTS_SQL = STATEMENT_CTES + """

@@ -68,6 +68,8 @@ RECONCILIATION_LINES = _struct(
     ("recon_num", L), ("line_seq", I), ("trans_id", L), ("trans_row_id", I), ("short_name", S),
     ("is_credit", S), ("recon_sum", AMOUNT), ("recon_sum_fc", AMOUNT), ("src_obj_typ", I),
 )
+JOURNALS = _struct(("trans_id", L), ("number", L), ("trans_type", I), ("ref_date", D), ("memo", S))
+COUNTRIES = _struct(("code", S), ("name", S))
 PAYMENT_TERMS = _struct(("group_num", I), ("payment_terms", S))
 COMPANY = _struct(
     ("company_name", S), ("print_header", S), ("company_address", S), ("local_currency", S), ("tax_id_num", S),
@@ -87,6 +89,8 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "salespeople": SALESPEOPLE,
     "reconciliations": RECONCILIATIONS,
     "reconciliation_lines": RECONCILIATION_LINES,
+    "journals": JOURNALS,
+    "countries": COUNTRIES,
     "payment_terms": PAYMENT_TERMS,
     "company": COMPANY,
 }
@@ -105,6 +109,8 @@ TABLE_KEYS: dict[str, tuple[str, ...]] = {
     "salespeople": ("slp_code",),
     "reconciliations": ("recon_num",),
     "reconciliation_lines": ("recon_num", "line_seq"),
+    "journals": ("trans_id",),
+    "countries": ("code",),
     "payment_terms": ("group_num",),
     "company": ("company_name",),
 }

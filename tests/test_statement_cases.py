@@ -42,12 +42,13 @@ def build(spark, lines, documents, recon_lines=(), recons=(), partner_overrides=
                    create_date=dt.date(2018, 1, 1))
     partner.update(partner_overrides or {})
     addr = addresses if addresses is not None else [
-        (CARD, "MAIN", "B", "Main St", "12", None, None, "Oslo", "Norway", "0150")
+        (CARD, "MAIN", "B", "Main St", "12", None, None, "Oslo", "NO", "0150")
     ]
     return {
         "journal_lines": spark.createDataFrame(jl, schemas.JOURNAL_LINES),
         "source_documents": spark.createDataFrame(docs, schemas.SOURCE_DOCUMENTS),
         "partners": spark.createDataFrame([tuple(partner[f.name] for f in schemas.PARTNERS)], schemas.PARTNERS),
+        "countries": spark.createDataFrame([("NO", "Norway")], schemas.COUNTRIES),
         "partner_addresses": spark.createDataFrame(addr, schemas.PARTNER_ADDRESSES),
         "salespeople": spark.createDataFrame([(1, "Ann", "Y")], schemas.SALESPEOPLE),
         "reconciliations": spark.createDataFrame(list(recons), schemas.RECONCILIATIONS),
