@@ -7,10 +7,15 @@ dart of lowest rank.  Two texts agree on a coordinate with a probability equal t
 weighted Jaccard similarity.  Only darts below a rank limit are thrown, so the work per text
 is one look at each shingle plus a fixed number of darts.
 
-Texts that agree on a whole band of coordinates are compared exactly.  Equal texts are
-collapsed first, and inside a band only pairs with a few pivots are compared at a time:
-most bands then form one group and are done, and only those that don't go on with many
-more pivots, until every pair that could join two groups has been compared.
+Texts that agree on a whole band of coordinates may be near duplicates.  Equal texts are
+collapsed first.  Then two steps find the links between the others, with an exact comparison
+of the shingles behind each:
+
+1. Every text of a band is compared with the band's most central text, the one that shares
+   its bands with the most others.  This forms nearly all groups, one comparison per text.
+2. In bands that still hold several groups, texts of different groups are matched by their
+   rarest shingles.  Similar texts must share one of these, early enough in both texts for
+   the rest to reach the threshold, so no link is lost and few pairs are left to compare.
 """
 
 from __future__ import annotations
@@ -21,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledger_aging.llm.components import connected_components
@@ -31,9 +36,8 @@ from ledger_aging.llm.words import LETTERS_AND_DIGITS, Words, mix, slices
 SHINGLE = 5
 BANDS = 28
 BAND_ROWS = 6
-#: Pivots per band in the first comparison, and how many times more in each further one.
-PIVOTS = 2
-MORE_PIVOTS = 64
+#: Allowance for rounding where a similarity meets the threshold exactly.
+ROUNDING = 1e-9
 
 
 def near_duplicates(documents: DataFrame, *, doc_id: str = "doc_id", text: str = "text", similarity: float = 0.8) -> DataFrame:
@@ -75,45 +79,59 @@ def near_duplicates(documents: DataFrame, *, doc_id: str = "doc_id", text: str =
 
 def _linked(rows: DataFrame, copies: DataFrame, similarity: float) -> DataFrame:
     """Components of the distinct texts (``node``) that are linked to others."""
-    banded = rows.select(F.col("row").alias("node"), "bands").join(copies.select("node"), "node", "left_semi").select("node", F.explode("bands").alias("band"))
+    texts = rows.withColumnRenamed("row", "node").join(copies.select("node"), "node", "left_semi")
+    banded = texts.select("node", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-    members = stored(banded.join(shared, "band").withColumn("draw", F.expr("pmod(xxhash64(node), 1000003) / 1000003")), "near-duplicate-bands")
-    shingles = rows.select("row", "shingles")
-    links = tested = None
-    open_bands, pivots = members.withColumn("component", F.col("node")), PIVOTS
-    while True:
-        most = open_bands.agg(F.max("n")).first()[0]
-        if most is None:
-            break
-        chosen = open_bands.where(F.col("draw") < F.lit(pivots) / F.col("n")).select("band", F.col("node").alias("p"), F.col("component").alias("p_component"))
-        pairs = (
-            open_bands.join(chosen, "band")
-            .where("node != p and component != p_component")
-            .select(F.least("node", "p").alias("a"), F.greatest("node", "p").alias("b"))
-            .distinct()
-        )
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        common = F.size(F.array_intersect("x", "y"))
-        compared = stored(
-            pairs.join(shingles.select(F.col("row").alias("a"), F.col("shingles").alias("x")), "a")
-            .join(shingles.select(F.col("row").alias("b"), F.col("shingles").alias("y")), "b")
-            .select("a", "b", (common >= similarity * (F.size("x") + F.size("y") - common) - 1e-9).alias("similar")),
-            "near-duplicate-pairs",
-        )
-        found = compared.where("similar").select("a", "b")
-        links = found if links is None else links.union(found)
-        tested = compared.select("a", "b") if tested is None else tested.union(compared.select("a", "b"))
-        groups = connected_components(links)
-        if pivots >= most:
-            return groups
-        pivots *= MORE_PIVOTS
-        placed = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        split = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-        open_bands = stored(placed.join(split.select("band"), "band", "left_semi").where(F.col("n") > pivots // MORE_PIVOTS), "near-duplicate-open")
-    if links is None:
-        return copies.select("node", F.col("node").alias("component")).limit(0)
-    return groups
+    members = stored(banded.join(shared, "band"), "near-duplicate-bands")
+    central = _similar(_pairs_with_central(members), texts, similarity)
+    groups = connected_components(central)
+    placed = members.join(groups, "node", "left").select("node", "band", F.coalesce("component", "node").alias("component"))
+    split = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    unsettled = placed.join(split, "band", "left_semi").select("node", "component").distinct()
+    further = _similar(_pairs_by_rare_shingles(texts.select("node", "shingles").join(unsettled, "node"), similarity), texts, similarity)
+    return connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(further))
+
+
+def _pairs_with_central(members: DataFrame) -> DataFrame:
+    """Each text with the most central text of each of its bands."""
+    reach = members.groupBy("node").agg(F.sum("n").alias("reach"))
+    central = members.join(reach, "node").groupBy("band").agg(F.max(F.struct("reach", "node")).getField("node").alias("b"))
+    return members.select("band", F.col("node").alias("a")).join(central, "band").where("a != b").select("a", "b").distinct()
+
+
+def _pairs_by_rare_shingles(texts: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of ``texts`` of different components that can still reach ``similarity``.
+
+    Shingles are ordered by rarity.  If the first one that two texts share stands at places
+    i and j, they share at most what follows: the smaller of their sizes less i and j.
+    Of two components, one is not the largest that holds the shingle; only its texts search.
+    """
+    sizes = texts.groupBy("component").agg(F.count("*").alias("members"))
+    words = texts.join(sizes, "component").select("node", "component", "members", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    held = words.groupBy("shingle").agg(
+        F.count("*").alias("n"), F.max(F.struct("members", "component")).getField("component").alias("largest"), (F.min("component") != F.max("component")).alias("mixed")
+    )
+    by_rarity = Window.partitionBy("node").orderBy("n", "shingle")
+    left = F.col("size") - F.row_number().over(by_rarity) + 1
+    early = stored(
+        words.join(held, "shingle").select("node", "component", "size", "shingle", "largest", "mixed", left.alias("left")).where(F.col("mixed") & (F.col("left") >= similarity * F.col("size") - ROUNDING)),
+        "near-duplicate-rare-shingles",
+    )
+    x, y = early.where("component != largest").alias("x"), early.alias("y")
+    needed = similarity / (1 + similarity) * (F.col("x.size") + F.col("y.size")) - ROUNDING
+    reachable = (F.col("x.component") != F.col("y.component")) & (F.least("x.left", "y.left") >= needed)
+    return x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & reachable).select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+
+
+def _similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """The ``pairs`` whose shingles are similar enough."""
+    common = F.size(F.array_intersect("x", "y"))
+    return (
+        pairs.join(texts.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
+        .join(texts.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")
+        .where(common >= similarity * (F.size("x") + F.size("y") - common) - ROUNDING)
+        .select("a", "b")
+    )
 
 
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

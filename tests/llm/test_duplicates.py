@@ -50,6 +50,17 @@ def test_large_groups_of_near_copies_stay_whole(spark):
     assert {(r.class_id, r.class_size) for r in near.near_duplicates(documents(spark, rows)).collect()} == {(0, 300)}
 
 
+def test_links_beside_the_central_text_are_found(spark):
+    """Texts around one base: pairs that are alike, though neither is like the most central text."""
+    base = words(6, 300, 10_000)
+    rows = [(i, " ".join(base[:i] + [f"y{i}"] + base[i + 1 :])) for i in range(100, 140)]
+    for i in range(20):
+        far = [*base[: 200], *words(900 + i, 100, 10_000)]
+        rows += [(500 + 2 * i, " ".join(far)), (501 + 2 * i, " ".join([*far[:290], "z", *far[291:]]))]
+    got = {r.doc_id: r.class_id for r in near.near_duplicates(documents(spark, rows)).collect()}
+    assert got == {i: 100 for i in range(100, 140)} | {500 + i: 500 + i // 2 * 2 for i in range(40)}
+
+
 def test_darts_agree_as_often_as_texts_are_similar():
     draw = np.random.default_rng(3)
     agreed, similar = [], []
