@@ -79,16 +79,16 @@ def near_duplicates(documents: DataFrame, *, doc_id: str = "doc_id", text: str =
 
 def _linked(rows: DataFrame, copies: DataFrame, similarity: float) -> DataFrame:
     """Components of the distinct texts (``node``) that are linked to others."""
-    texts = rows.withColumnRenamed("row", "node").join(copies.select("node"), "node", "left_semi")
-    banded = texts.select("node", F.explode("bands").alias("band"))
+    texts = rows.select(F.col("row").alias("node"), "shingles")
+    banded = rows.select(F.col("row").alias("node"), "bands").join(copies.select("node"), "node", "left_semi").select("node", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     members = stored(banded.join(shared, "band"), "near-duplicate-bands")
     central = _similar(_pairs_with_central(members), texts, similarity)
     groups = connected_components(central)
     placed = members.join(groups, "node", "left").select("node", "band", F.coalesce("component", "node").alias("component"))
     split = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    unsettled = placed.join(split, "band", "left_semi").select("node", "component").distinct()
-    further = _similar(_pairs_by_rare_shingles(texts.select("node", "shingles").join(unsettled, "node"), similarity), texts, similarity)
+    unsettled = stored(placed.join(split, "band", "left_semi").select("node", "component").distinct(), "near-duplicate-unsettled")
+    further = _similar(_pairs_by_rare_shingles(texts.join(unsettled, "node"), similarity), texts, similarity)
     return connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(further))
 
 
@@ -124,7 +124,12 @@ def _pairs_by_rare_shingles(texts: DataFrame, similarity: float) -> DataFrame:
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """The ``pairs`` whose shingles are similar enough."""
+    """The ``pairs`` whose shingles are similar enough.
+
+    The pairs are written first: Spark then knows their size, and spares the shingles a
+    shuffle where the pairs are small enough to broadcast.
+    """
+    pairs = stored(pairs, "near-duplicate-pairs")
     common = F.size(F.array_intersect("x", "y"))
     return (
         pairs.join(texts.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
