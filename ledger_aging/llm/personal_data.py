@@ -48,7 +48,9 @@ def _iban(found: Column) -> Column:
 
 @dataclass(frozen=True)
 class Kind:
-    """A kind of span.  ``always`` keeps confirmed spans whatever their score."""
+    """A kind of span.  ``always`` keeps confirmed spans whatever their score.
+
+    ``hints`` and ``doubts`` are lower-case words that stand whole in the text before a span."""
 
     name: str
     pattern: str
@@ -60,15 +62,18 @@ class Kind:
     trigger: str = "[0-9]"
 
 
+#: Words often written in one with the name of a secret, as in ``apikey``.
+_JOINED = "(access|api|app|auth|client|db|private|refresh|secret|session|user)*"
+
 # Possessive repeats and the look-behinds stop the search from trying every place inside a
 # long run of letters or digits; the spans found are the same.
 KINDS = (
-    Kind("email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", lambda m: F.lit(True), 0.9, "mail|contact|write", trigger="@"),
-    Kind("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", _address, 0.6, r"\bip\b|address|host|server", r"version|release|\bv$"),
-    Kind("card", r"[0-9]++(?:[\x20-][0-9]++)*+", _card, 0.7, "card|visa|credit|pay", "order|invoice|tracking|isbn"),
-    Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", _phone, 0.7, "phone|call|tel|mobile|fax", trigger=r"\+[0-9]"),
-    Kind("iban", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}\b", _iban, 0.8, "iban|account|bank|konto", always=False, trigger="[A-Z]{2}[0-9]{2}"),
-    Kind("secret", r"(?<![0-9A-Fa-f])[0-9A-Fa-f]{32,128}+(?![0-9A-Fa-f])", lambda m: F.lit(True), 0.3, "token|secret|password|passwd|key", "sha|md5|digest|commit|checksum", always=False, trigger="[0-9A-Fa-f]{32}"),
+    Kind("email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", lambda m: F.lit(True), 0.9, "(e?|g)mails?|contacts?|write", trigger="@"),
+    Kind("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", _address, 0.6, "ips?|ipv4|address(es)?|(local)?hosts?|servers?", "versions?|releases?|v$"),
+    Kind("card", r"[0-9]++(?:[\x20-][0-9]++)*+", _card, 0.7, "(credit|debit)?cards?|visa|credit|pay(ments?|ing)?", "orders?|invoices?|tracking|isbn"),
+    Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", _phone, 0.7, "(tele)?phones?|call|tel|mobile|fax", trigger=r"\+[0-9]"),
+    Kind("iban", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}\b", _iban, 0.8, "ibans?|(bank)?accounts?|bank|(bank)?konto", always=False, trigger="[A-Z]{2}[0-9]{2}"),
+    Kind("secret", r"(?<![0-9A-Fa-f])[0-9A-Fa-f]{32,}+", lambda m: F.lit(True), 0.3, _JOINED + "(tokens?|secrets?|passwords?|passwd|keys?)", "sha|md5(sums?)?|digests?|commit(s|ted)?|checksums?", always=False, trigger="[0-9A-Fa-f]{32}"),
 )
 
 _SPANS = "array<struct<start:long,end:long,score:double>>"
@@ -131,9 +136,17 @@ def _starts(kind: Kind) -> Column:
     return computed_once(F.when(F.size(f"{kind.name}_found") > 0, F.struct(lengths.alias("each"), every.alias("every"))))
 
 
+def _whole(words: str) -> str:
+    return rf"(?<!\p{{L}})({words})(?!\p{{L}})"
+
+
 def _score(kind: Kind, before: Column) -> Column:
-    near = F.lower(F.right(before, F.lit(CONTEXT)))
-    hint = F.when(near.rlike(kind.hints), 0.3).otherwise(0.0) - F.when(near.rlike(kind.doubts), 0.3).otherwise(0.0)
+    """A hint raises the score; a doubt lowers it, unless a hint stands closer to the span."""
+    near = F.right(before, F.lit(CONTEXT + 1))
+    near = F.when(F.length(near) > CONTEXT, F.regexp_replace(near, r"^\p{L}+", "")).otherwise(near)  # no word cut in two
+    near = F.lower(F.regexp_replace(near, r"(\p{Ll})(\p{Lu})", "$1 $2"))  # accessToken is two words
+    hints, doubts = _whole(kind.hints), _whole(kind.doubts)
+    hint = F.when(near.rlike(hints), 0.3).otherwise(0.0) - F.when(near.rlike(f"(?s){doubts}(?!.*{hints})"), 0.3).otherwise(0.0)
     return F.least(F.greatest(F.lit(kind.score) + hint, F.lit(0.0)), F.lit(1.0))
 
 

@@ -56,6 +56,16 @@ def test_personal_data_spans(spark):
     assert masked[0] == "write to é <email><email>, ok" and masked[2] == "<card>, 4111111111111112" and masked[99] is None
 
 
+def test_secrets_are_told_from_digests_by_whole_words_nearby(spark):
+    # Invented values, not real credentials.
+    value = "ab12" * 10
+    secret = ["we share this token = ", "thesha is here, token = ", "as of this commit the password is ", "apikey=", "accessToken: ", "DB_PASSWORD="]
+    other = ["sha256 = ", "token checksum: ", "the monkey ate ", "gitSha ", "", "turkey" + " x" * 18 + " ", "a key that is much too far away to say anything of "]
+    rows = [(i, before + value) for i, before in enumerate(secret + other)] + [(99, "token = " + "ab12" * 50)]
+    found = {r.doc_id: [r.text[s.start : s.end] for s in r.personal.secret] for r in find_personal_data(documents(spark, rows)).collect()}
+    assert found == {i: [value] if i < len(secret) else [] for i in range(len(rows) - 1)} | {99: ["ab12" * 50]}
+
+
 def test_url_rules_and_model(spark):
     good, bad = [f"https://site{i}.example.org/en/{i}" for i in range(60)], [f"http://casino-win.example.com/x{i}" for i in range(20)]
     rows = [None, "no scheme", "HTTP://A.Example.NET/en/1?q#f", "x://example.net", "https://badnet/", "https://a.org/fr/é", *good, *bad, bad[0]]
