@@ -62,6 +62,29 @@ class Kind:
     trigger: str = "[0-9]"
 
 
+#: Countries by the length of their IBANs.  Knowing it keeps what follows an IBAN out of it.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST",
+    26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+_IBAN = r"\b(?=[A-Z]{2}[0-9]{2})(?:" + "|".join(f"(?:{c.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{n - 4}}}" for n, c in IBAN_COUNTRIES.items()) + r")\b"
+
 #: Words often written in one with the name of a secret, as in ``apikey``.
 _JOINED = "(access|api|app|auth|client|db|private|refresh|secret|session|user)*"
 
@@ -72,7 +95,7 @@ KINDS = (
     Kind("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", _address, 0.6, "ips?|ipv4|address(es)?|(local)?hosts?|servers?", "versions?|releases?|v$"),
     Kind("card", r"[0-9]++(?:[\x20-][0-9]++)*+", _card, 0.7, "(credit|debit)?cards?|visa|credit|pay(ments?|ing)?", "orders?|invoices?|tracking|isbn"),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", _phone, 0.7, "(tele)?phones?|call|tel|mobile|fax", trigger=r"\+[0-9]"),
-    Kind("iban", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}\b", _iban, 0.8, "ibans?|(bank)?accounts?|bank|(bank)?konto", always=False, trigger="[A-Z]{2}[0-9]{2}"),
+    Kind("iban", _IBAN, _iban, 0.8, "ibans?|(bank)?accounts?|bank|(bank)?konto", always=False, trigger="[A-Z]{2}[0-9]{2}"),
     Kind("secret", r"(?<![0-9A-Fa-f])[0-9A-Fa-f]{32,}+", lambda m: F.lit(True), 0.3, _JOINED + "(tokens?|secrets?|passwords?|passwd|keys?)", "sha|md5(sums?)?|digests?|commit(s|ted)?|checksums?", always=False, trigger="[0-9A-Fa-f]{32}"),
 )
 

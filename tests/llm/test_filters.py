@@ -56,6 +56,22 @@ def test_personal_data_spans(spark):
     assert masked[0] == "write to é <email><email>, ok" and masked[2] == "<card>, 4111111111111112" and masked[99] is None
 
 
+def test_ibans_end_where_their_country_says(spark):
+    # Published example IBANs.
+    german, british, norwegian, maltese = "DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "NO93 8601 1117 947", "MT84MALT011000012345MTLCAST001S"
+    cases = {
+        f"{german} BIC COBADEFFXXX": [german],
+        f"{british} 12 May": [british],
+        f"{german} {british} {norwegian} 7 {maltese} EUR": [german, british, norwegian, maltese],
+        f"REF AB12 {german}": [german],
+        f"{british}1 {norwegian}X": [],
+    }
+    for r in find_personal_data(documents(spark, enumerate(cases))).collect():
+        assert [r.text[s.start : s.end] for s in r.personal.iban] == cases[r.text]
+    masked = {r.doc_id: r.text for r in mask_personal_data(documents(spark, enumerate(cases))).collect()}
+    assert masked[0] == "<iban> BIC COBADEFFXXX" and masked[1] == "<iban> 12 May"
+
+
 def test_secrets_are_told_from_digests_by_whole_words_nearby(spark):
     # Invented values, not real credentials.
     value = "ab12" * 10
