@@ -44,8 +44,13 @@ def mask_personal(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Add how many copies of each document the training mix takes."""
-    return mix_domains(docs, domain_labels(table(spark, folder, "labels")), DOMAIN_TARGETS)
+    """Add how many copies of each document the training mix takes.
+
+    The quality rules have dropped the poor texts, so the other domains take over their share;
+    the few that are left count as what they resemble, and are not multiplied to make up for the rest.
+    """
+    targets = {domain: share / (1 - DOMAIN_TARGETS["poor"]) for domain, share in DOMAIN_TARGETS.items() if domain != "poor"}
+    return mix_domains(docs, domain_labels(table(spark, folder, "labels")), targets)
 
 
 STAGES = [

@@ -123,29 +123,34 @@ def fit_rates(weighted: DataFrame, targets: Mapping[str, float], *, steps: int =
     ``weighted`` has ``n_words`` and ``domains``; target shares refer to all its words.  Each
     step sums, over all documents, the words that the current rates would give each domain,
     moves the multipliers along the remaining gap, scaled by the documents' second moments,
-    and cuts negative rates to 0.  Only these sums reach the driver.  A target that
-    no document can serve leaves its gap, and the others are met as far as they can be.
+    and cuts negative rates to 0.  Only these sums reach the driver.  A share larger than
+    that of any document is out of reach: it is left aside, and the others are met as far as
+    they can be.
     """
     size = len(targets)
-    total = weighted.agg(F.sum("n_words")).first()[0] or 0
+    p = [F.get("domains", F.lit(i)) for i in range(size)]
+    total, *ends = weighted.where("n_words > 0").agg(F.sum("n_words"), *[F.max(x) for x in p], *[F.min(x) for x in p]).first()
     at = np.zeros(size)
     if not total:
         return at.tolist()
     wanted = np.array([*targets.values()], float)
+    most, fewest = np.array(ends, float).reshape(2, size)
+    alike = np.allclose(most, fewest)  # then no share can be moved, and none is left aside
+    served = (most * wanted.sum() >= wanted) | alike
     best, least = at, np.inf
     for _ in range(steps):
-        words, p = F.col("n_words") / F.lit(float(total)), [F.get("domains", F.lit(i)) for i in range(size)]
+        words = F.col("n_words") / F.lit(float(total))
         current = rate(at.tolist())
         active = F.when(current > 0, words).otherwise(0.0)
         sums = weighted.agg(*[F.sum(words * current * x) for x in p], *[F.sum(active * x * y) for i, x in enumerate(p) for y in p[: i + 1]]).first()
-        gap = wanted - np.array(sums[:size], float)
-        if (error := float(np.abs(gap).max())) < least:
+        gap = np.where(served, wanted - np.array(sums[:size], float), 0.0)
+        if (error := float(np.abs(gap).sum())) < least:
             best, least = at, error
-        if error < tolerance:
+        if np.abs(gap).max() < tolerance:
             break
         moments = np.zeros((size, size))
         moments[np.tril_indices(size)] = sums[size:]
-        moments += np.tril(moments, -1).T
+        moments = (moments + np.tril(moments, -1).T) * np.outer(served, served)
         at = at + np.linalg.solve(moments + 1e-6 * np.eye(size), gap)
     return best.tolist()
 

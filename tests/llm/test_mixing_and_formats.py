@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from ledger_aging.llm import chat_format as chats
-from ledger_aging.llm.mixing import mix_domains
+from ledger_aging.llm.mixing import fit_rates, mix_domains, rate
 from ledger_aging.llm.token_counts import count_tokens
 from tests.llm.texts import documents, words
 
@@ -20,6 +20,19 @@ def test_mixing_meets_its_targets(spark):
     assert mix_domains(docs, labels.limit(0), {"news": 0.4, "forum": 0.6}).count() == 402
 
 
+@pytest.mark.parametrize("top", [0.0, 0.001, 0.018])
+def test_a_share_out_of_reach_does_not_spoil_the_others(spark, top):
+    """No document is poor by more than ``top``, less than the share wanted."""
+    draw = np.random.default_rng(1)
+    toxic, poor = np.where(draw.random(2000) < 0.05, draw.uniform(0.6, 1, 2000), draw.uniform(0, 0.2, 2000) ** 2), draw.uniform(0, top, 2000)
+    rows = [(100, [float((1 - t) * (1 - q)), float(t * (1 - q)), float(q)]) for t, q in zip(toxic, poor)]
+    weighted = spark.createDataFrame(rows, "n_words long, domains array<double>").coalesce(1).cache()
+    got = weighted.select("domains", rate(fit_rates(weighted, {"good": 0.97, "toxic": 0.01, "poor": 0.02})).alias("rate")).collect()
+    assert np.mean([r.rate * r.domains[0] for r in got]) == pytest.approx(0.97, abs=1e-4)
+    assert np.mean([r.rate * r.domains[1] for r in got]) == pytest.approx(0.01, abs=1e-4)
+    assert max(r.rate for r in got) < 2
+
+
 @pytest.mark.parametrize("size", [1, 3, 7, 1000])
 def test_token_counts_stitch_documents_across_blocks(spark, size):
     draw = np.random.default_rng(size)

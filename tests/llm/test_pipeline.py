@@ -1,3 +1,5 @@
+import pytest
+
 import corpus_pipeline
 from tests.llm.texts import words
 
@@ -17,3 +19,15 @@ def test_pipeline_keeps_clean_documents_and_acts_on_the_others(spark, tmp_path):
     assert len(got) == 6
     assert {r.doc_id for r in got} - {0, 5} == {1, 2, 3, 4, None}
     assert next(r.text for r in got if r.doc_id == 4).endswith(" <email>")
+
+
+def test_poor_texts_that_are_left_are_not_multiplied(spark, tmp_path):
+    """Invented words: 2 of 300 documents are poor, 30 are toxic."""
+    kind = lambda i: "junk" if i < 2 else "rude" if i < 32 else "fine"
+    docs = spark.createDataFrame([(i, " ".join([*words(i, 40), *[kind(i)] * 5, *[kind(i) + "er"] * 5])) for i in range(300)], "doc_id long, text string")
+    labels = [(i, int(i >= 2), int(2 <= i < 32)) for i in range(300)]
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    got = corpus_pipeline.mix_to_targets(spark, docs, str(tmp_path)).collect()
+    total = sum(r.n_words for r in got)
+    assert len(got) == 300 and max(r.copies for r in got) <= 2
+    assert sum(r.n_words * r.rate for r in got) / total == pytest.approx(1, abs=1e-3)
