@@ -67,7 +67,7 @@ def learn_rules(documents: DataFrame, labels: DataFrame, *, doc_id: str = "doc_i
         .limit(SAMPLE_ROWS)
     )
     sample = documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(F.broadcast(chosen), "id")
-    sample = stored(text_statistics(sample).select("row.label", *_statistics()).coalesce(4), "quality-sample").cache()
+    sample = stored(text_statistics(sample).select("row.label", *_statistics()), "quality-sample").coalesce(4).cache()
     n, good = sample.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
     prior = (good + 1) / (n + 2)
     if good in (0, n):

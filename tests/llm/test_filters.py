@@ -1,6 +1,7 @@
 import re
 from collections import Counter
 
+from ledger_aging.llm import quality_classifier
 from ledger_aging.llm.personal_data import find_personal_data, mask_personal_data
 from ledger_aging.llm.quality_classifier import learn_rules, score_quality
 from ledger_aging.llm.quality_rules import judge_quality
@@ -105,3 +106,11 @@ def test_learnt_rules_on_held_out_texts(spark):
     assert len(scored) == 302 and all(0 <= r.score <= 1 for r in scored)
     assert all((r.score >= 0.5) == (r.doc_id % 3 > 0) for r in scored if 200 <= r.doc_id < 300)
     assert {round(r.score, 2) for r in score_quality(docs, learn_rules(docs, labels.limit(0))).collect()} == {0.5}
+
+
+def test_learning_reads_the_documents_in_all_their_partitions(spark, monkeypatch):
+    written, stored = [], quality_classifier.stored
+    monkeypatch.setattr(quality_classifier, "stored", lambda df, purpose: written.append(df.rdd.getNumPartitions()) or stored(df, purpose))
+    labels = spark.createDataFrame([(1, 1)], "doc_id long, quality int")
+    learn_rules(documents(spark).repartition(9), labels)
+    assert written == [9]
