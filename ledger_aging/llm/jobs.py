@@ -6,12 +6,15 @@ The folder holds ``documents`` (doc_id, text, ...), ``benchmark`` (item_id, text
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledger_aging.llm.decontamination import find_benchmark_items
 from ledger_aging.llm.mixing import mix_domains
 from ledger_aging.llm.near_duplicates import near_duplicates
+from ledger_aging.llm.packing import encode_documents, pack_sequences
 from ledger_aging.llm.personal_data import KINDS, find_personal_data
 from ledger_aging.llm.quality_classifier import learn_rules, score_quality
 from ledger_aging.llm.quality_rules import judge_quality
@@ -96,3 +99,15 @@ def phrase_removal(spark: SparkSession, folder: str) -> DataFrame:
     """Words that every document loses because an earlier one has the passage, and a digest of the rest."""
     left = remove_repeated_phrases(table(spark, folder, "documents"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def packed_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where every piece of every document lies in training sequences of 2048 tokens, with a checksum of its ids.
+
+    ``tokenizer_dir`` holds ``word_bpe_49k.json``; environment variable TOKENIZER_DIR names it otherwise.
+    """
+    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        pieces = encode_documents(table(spark, folder, "documents"), file.read(), end_token=1)
+    return pack_sequences(pieces).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )

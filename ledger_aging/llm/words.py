@@ -77,6 +77,7 @@ class Words:
         data = raw[offsets[0] : offsets[-1]]
         self.offsets = offsets - offsets[0]
         self.data = _LOWER[data] if lower else data
+        self.word_bytes = word_bytes
         inside = word_bytes[self.data]
         edge = np.zeros(len(data) + 1, bool)
         edge[self.offsets] = True
@@ -112,6 +113,15 @@ class Words:
         whole = np.flatnonzero(self.doc[:n] == self.doc[length - 1 :])
         return whole, mix(value[whole])
 
+    def distinct(self) -> tuple[np.ndarray, pa.Array]:
+        """The different words, as strings, and the number of each word among them."""
+        ends = np.zeros(len(self) + 1, np.int32)
+        np.cumsum(self.stop - self.start, out=ends[1:])
+        letters = self.data[self.word_bytes[self.data]]
+        column = pa.StringArray.from_buffers(len(self), pa.py_buffer(ends), pa.py_buffer(letters))
+        coded = column.dictionary_encode()
+        return coded.indices.to_numpy(zero_copy_only=False), coded.dictionary
+
     def text(self, begin: int, end: int, joiner: bytes = b" ") -> str:
         """Words ``begin`` to ``end`` (exclusive), joined."""
         data = self.data
