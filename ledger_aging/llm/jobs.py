@@ -11,6 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledger_aging.llm.collocations import find_collocations
 from ledger_aging.llm.decontamination import find_benchmark_items
 from ledger_aging.llm.mixing import mix_domains
 from ledger_aging.llm.near_duplicates import near_duplicates
@@ -111,3 +112,8 @@ def packed_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None
     return pack_sequences(pieces).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest collocations of every language of the documents."""
+    return find_collocations(table(spark, folder, "documents"))

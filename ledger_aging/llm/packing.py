@@ -54,11 +54,10 @@ def encode_documents(documents: DataFrame, tokenizer: str, *, end_token: int, pi
             distinct = distinct.to_pylist()
             if len(known) > KNOWN_WORDS:
                 known.clear()
-            new = [w for w in distinct if w not in known]
-            known.update(zip(new, (e.ids for e in coder.encode_batch(new, add_special_tokens=False))))
-            lists = [*map(known.__getitem__, distinct), [end_token]]
-            sizes = np.fromiter(map(len, lists), np.int64, len(lists))
-            flat = np.fromiter((i for ids in lists for i in ids), np.uint32, int(sizes.sum()))
+            _encode_words(coder, [w for w in distinct if w not in known], known)
+            coded = [*map(known.__getitem__, distinct), np.uint32(end_token).tobytes()]
+            sizes = np.fromiter(map(len, coded), np.int64, len(coded)) // 4
+            flat = np.frombuffer(b"".join(coded), np.uint32)
             codes = np.insert(codes.astype(np.int64), words.first[1:], len(distinct))
             ids = flat[_ranges((np.cumsum(sizes) - sizes)[codes], sizes[codes])]
 
@@ -77,6 +76,18 @@ def encode_documents(documents: DataFrame, tokenizer: str, *, end_token: int, pi
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(encode, _PIECE)
 
 
+def _encode_words(coder, words: list[str], known: dict[str, bytes], at_once: int = 1000) -> None:
+    """Add the ids of ``words`` to ``known``; many words are encoded as one text, which is faster."""
+    for i in range(0, len(words), at_once):
+        some = words[i : i + at_once]
+        encoded = coder.encode(" ".join(some), add_special_tokens=False)
+        starts = np.cumsum([0, *(len(w) + 1 for w in some)])
+        places = np.fromiter((a for a, _ in encoded.offsets), np.int64, len(encoded))
+        cuts = (np.searchsorted(places, starts) * 4).tolist()
+        ids = np.array(encoded.ids, np.uint32).tobytes()
+        known.update((w, ids[a:b]) for w, a, b in zip(some, cuts, cuts[1:]))
+
+
 def _ranges(start: np.ndarray, size: np.ndarray) -> np.ndarray:
     """``start[i], start[i] + 1, ...``, ``size[i]`` numbers for each i, one after another."""
     return np.repeat(start - np.cumsum(size) + size, size) + np.arange(int(size.sum()))
