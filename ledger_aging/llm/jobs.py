@@ -19,6 +19,7 @@ from ledger_aging.llm.packing import encode_documents, pack_sequences
 from ledger_aging.llm.personal_data import KINDS, find_personal_data
 from ledger_aging.llm.quality_classifier import learn_rules, score_quality
 from ledger_aging.llm.quality_rules import judge_quality
+from ledger_aging.llm.ranked_search import search
 from ledger_aging.llm.repeated_phrases import remove_repeated_phrases
 from ledger_aging.llm.url_filter import judge_urls
 
@@ -117,3 +118,8 @@ def packed_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None
 def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """The 2,000 strongest collocations of every language of the documents."""
     return find_collocations(table(spark, folder, "documents"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return search(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
