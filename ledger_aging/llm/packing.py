@@ -10,6 +10,7 @@ are cut, so each group has one sequence with padding at most.
 from __future__ import annotations
 
 import math
+from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 
@@ -26,6 +27,8 @@ from ledger_aging.llm.words import Words, slices
 OPEN_SEQUENCES = 64
 #: Tokens of unfinished sequences that one task packs together.
 GROUP_TOKENS = 1 << 20
+#: Text that is encoded at once.
+SLICE_BYTES = 8 << 20
 #: Words whose tokens a task remembers.
 KNOWN_WORDS = 1 << 19
 
@@ -36,8 +39,8 @@ _PLACED = f"{_PIECE}, sequence_id long, offset long"
 def encode_documents(documents: DataFrame, tokenizer: str, *, end_token: int, piece_tokens: int = 2048) -> DataFrame:
     """Token ids of every document, each followed by ``end_token``, in pieces of at most ``piece_tokens``.
 
-    ``tokenizer`` is the JSON of a tokenizer that drops white space; words between blanks are
-    encoded once each.  Rows: ``doc_id``, ``start`` (tokens of the document before the piece),
+    ``tokenizer`` is the JSON of a byte-level tokenizer that drops white space, lower-cases, and keeps
+    letters and punctuation marks apart; each different word is encoded once.  Rows: ``doc_id``, ``start`` (tokens of the document before the piece),
     ``doc_tokens`` (of the whole document) and ``ids`` (little-endian unsigned 32-bit).  A null
     or empty text is its end token alone; repeated rows count separately; other columns are
     ignored.
@@ -48,8 +51,9 @@ def encode_documents(documents: DataFrame, tokenizer: str, *, end_token: int, pi
         from tokenizers import Tokenizer
 
         coder, known = Tokenizer.from_str(shared.value), {}
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE_BYTES):
             words = Words(batch["text"])
+            words.split_marks()
             codes, distinct = words.distinct()
             distinct = distinct.to_pylist()
             if len(known) > KNOWN_WORDS:
@@ -76,10 +80,28 @@ def encode_documents(documents: DataFrame, tokenizer: str, *, end_token: int, pi
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(encode, _PIECE)
 
 
+def _byte_characters() -> dict[int, str]:
+    """The character that stands for each byte in byte-level vocabularies: itself if printable, else one from 256 on."""
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    other = [b for b in range(256) if b not in printable]
+    return {b: chr(256 + i) for i, b in enumerate(other)}
+
+
 def _encode_words(coder, words: list[str], known: dict[str, bytes], at_once: int = 1000) -> None:
-    """Add the ids of ``words`` to ``known``; many words are encoded as one text, which is faster."""
-    for i in range(0, len(words), at_once):
-        some = words[i : i + at_once]
+    """Add the ids of ``words`` to ``known``.
+
+    Words of small Latin letters are one unit that needs no normalising, so they go straight to
+    the vocabulary.  The others are encoded many at a time, as one text.
+    """
+    characters, find, others = _byte_characters(), coder.model.tokenize, []
+    for word in words:
+        if word.isalpha() and word.islower() and max(word) < "\u0300":
+            units = word if word.isascii() else word.encode().decode("latin-1").translate(characters)
+            known[word] = array("I", [t.id for t in find(units)]).tobytes()
+        else:
+            others.append(word)
+    for i in range(0, len(others), at_once):
+        some = others[i : i + at_once]
         encoded = coder.encode(" ".join(some), add_special_tokens=False)
         starts = np.cumsum([0, *(len(w) + 1 for w in some)])
         places = np.fromiter((a for a, _ in encoded.offsets), np.int64, len(encoded))

@@ -30,6 +30,10 @@ LETTERS_AND_DIGITS[0x30:0x3A] = LETTERS_AND_DIGITS[0x61:0x7B] = LETTERS_AND_DIGI
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 0x20
+_LETTER = np.zeros(256, bool)
+_LETTER[0x41:0x5B] = _LETTER[0x61:0x7B] = True
+_MARK = np.zeros(256, bool)
+_MARK[[*b"!\"#$%&()*+,-./:;=?@[\\]^_`{}~"]] = True
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -122,6 +126,20 @@ class Words:
         coded = column.dictionary_encode()
         return coded.indices.to_numpy(zero_copy_only=False), coded.dictionary
 
+    def split_marks(self) -> None:
+        """Part words where a punctuation mark follows a letter a-z, and make their first letter small.
+
+        Far fewer different words are left.  Marks that contractions and special tokens are
+        written with (``'``, ``<``, ``|``, ``>``) stay in their words.
+        """
+        parted = np.flatnonzero(_LETTER[self.data[:-1]] & _MARK[self.data[1:]]) + 1
+        self.start = np.sort(np.concatenate([self.start, parted]))
+        self.stop = np.sort(np.concatenate([self.stop, parted]))
+        self.data = self.data.copy()
+        self.data[self.start] = _LOWER[self.data[self.start]]
+        self.first = np.searchsorted(self.start, self.offsets)
+        self.doc = np.repeat(np.arange(self.n_docs), np.diff(self.first))
+
     def text(self, begin: int, end: int, joiner: bytes = b" ") -> str:
         """Words ``begin`` to ``end`` (exclusive), joined."""
         data = self.data
