@@ -408,7 +408,8 @@ def valid_reconciliation_lines(tables, to_date, bp_code=None) -> DataFrame:
     return lines.join(headers, "recon_num", "inner")
 
 
-def _signed(col: str) -> Column:
+def signed_amount(col: str) -> Column:
+    """A reconciled amount as it changes its line's balance: credit sides (``C``) add, all others subtract."""
     amount = zero_if_null(col)
     return F.when(F.col("is_credit") == "C", amount).otherwise(-amount)
 
@@ -416,8 +417,8 @@ def _signed(col: str) -> Column:
 def totals_by_line(valid_lines: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
     return valid_lines.groupBy(*extra_keys, "trans_id", "trans_row_id", "is_credit").agg(
         F.max("recon_date").alias("recon_date"),
-        F.sum(_signed("recon_sum")).cast(AMOUNT).alias("recon_sum"),
-        F.sum(_signed("recon_sum_fc")).cast(AMOUNT).alias("recon_sum_fc"),
+        F.sum(signed_amount("recon_sum")).cast(AMOUNT).alias("recon_sum"),
+        F.sum(signed_amount("recon_sum_fc")).cast(AMOUNT).alias("recon_sum_fc"),
     )
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledger_aging.functions import ABOVE_EVERY_CODE
-from ledger_aging.operators import approx, headers, ledger_reports, quality, receivable_reports, receivables, stock, stock_reports
+from ledger_aging.operators import approx, headers, ledger_reports, quality, receivable_reports, receivables, settlement, stock, stock_reports
 from ledger_aging.plans.defaults import FROM_MONTH, REPORT_DATE, SINGLE_CUSTOMER, TO_MONTH, YEAR_END
 from ledger_aging.sources import Tables
 
@@ -176,6 +176,27 @@ def days_sales_outstanding(spark, root, to_date=REPORT_DATE, window_days=90) ->
     return ledger_reports.days_sales_outstanding(_t(spark, root), to_date, window_days)
 
 
+# What customers owed at past dates, and how they pay.
+def receivables_as_of(spark, root, to_date=REPORT_DATE) -> DataFrame:
+    return settlement.receivables_as_of(_t(spark, root), to_date)
+
+
+def customer_payment_history(spark, root, to_date=REPORT_DATE) -> DataFrame:
+    return settlement.customer_payment_history(_t(spark, root), to_date)
+
+
+def cash_receipts_forecast(spark, root, to_date=REPORT_DATE) -> DataFrame:
+    return settlement.cash_receipts_forecast(_t(spark, root), to_date)
+
+
+def receivables_roll_rates(spark, root, from_month=FROM_MONTH, to_month=TO_MONTH) -> DataFrame:
+    return settlement.receivables_roll_rates(_t(spark, root), from_month, to_month)
+
+
+def bad_debt_provision(spark, root, month_end=REPORT_DATE) -> DataFrame:
+    return settlement.bad_debt_provision(_t(spark, root), month_end)
+
+
 # Data-quality checks.
 def orphan_stock_movements(spark, root) -> DataFrame:
     return quality.orphan_stock_movements(_t(spark, root))
