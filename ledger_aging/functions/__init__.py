@@ -16,7 +16,7 @@ from ledger_aging.functions.expressions import (
     zero_if_null,
 )
 from ledger_aging.functions.joins import join_dimension
-from ledger_aging.functions.sequence import running_total
+from ledger_aging.functions.sequence import overall_position, running_total
 
 __all__ = [
     "ABOVE_EVERY_CODE",
@@ -30,6 +30,7 @@ __all__ = [
     "in_mandatory_range",
     "join_dimension",
     "month_start",
+    "overall_position",
     "round_half_away",
     "running_total",
     "truncate_decimal",

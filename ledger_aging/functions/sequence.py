@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledger_aging.sources.storage import stored
+
 
 def running_total(
     df: DataFrame,
@@ -106,3 +108,25 @@ def running_total(
         total = total.cast(dtype)
     drop = ["_value", "_local", "_earlier", *chunk_names, *[f"_o_{c}" for c in by + chunk_names]]
     return joined.withColumn(out, total).drop(*drop)
+
+
+def overall_position(df: DataFrame, order: Sequence[Column], value: str) -> DataFrame:
+    """Number all rows of ``df`` by ``order`` from 1 (``rank``), with the sum of ``value`` over the rows before (``before``).
+
+    ``order`` must be without ties.  Rows are dealt out in ranges of the order and each range is numbered by itself;
+    only one count and one sum per range reach the driver, so no task ever holds the whole table.
+    """
+    ranges = stored(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "ranges")
+    offsets, rows, total = [], 0, 0
+    for r in ranges.groupBy("_range").agg(F.count("*").alias("n"), F.sum(value).alias("sum")).sort("_range").collect():
+        offsets.append((r["_range"], rows, total or None))
+        rows, total = rows + r["n"], total + (r["sum"] or 0)
+    dtype = ranges.agg(F.sum(value)).schema[0].dataType
+    schema = T.StructType([T.StructField("_range", T.IntegerType()), T.StructField("_rows", T.LongType()), T.StructField("_total", dtype)])
+    in_range = Window.partitionBy("_range").orderBy(*order)
+    earlier = F.coalesce(F.sum(value).over(in_range.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    placed = ranges.join(F.broadcast(df.sparkSession.createDataFrame(offsets, schema)), "_range")
+    return placed.withColumns({
+        "rank": F.row_number().over(in_range) + F.col("_rows"),
+        "before": earlier + F.coalesce("_total", F.lit(0)),
+    }).drop("_range", "_rows", "_total")

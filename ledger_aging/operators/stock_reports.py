@@ -17,6 +17,7 @@ from ledger_aging.functions import (
     as_date,
     date_lit,
     exact_distinct,
+    overall_position,
     running_total,
     truncate_decimal,
     zero_if_null,
@@ -34,6 +35,10 @@ from ledger_aging.operators.stock import (
 )
 from ledger_aging.schemas import AMOUNT, ON_HAND, VALUE_2DP
 
+#: Ledger type of a transfer between warehouses.
+TRANSFER = 67
+#: Classes and the percentage of the total issued value at which each one ends.
+ABC_LIMITS = (("A", 80), ("B", 95))
 AGE_VALUES = [f"age_value{i}" for i in range(1, 7)]
 
 
@@ -217,6 +222,31 @@ def inventory_turnover_by_warehouse(tables, year_end) -> DataFrame:
     return per.select("whs_code", "issued_value", "avg_value", turnover.alias("turnover"))
 
 
+def item_abc_classes(tables, year_end) -> DataFrame:
+    """Every item's rank and class by the value issued in the year up to ``year_end``, transfers left out.
+
+    Items in order of issued value are in class ``A`` until 80 % of the total is reached, in ``B`` until 95 %, then in
+    ``C``, as are items without issues.  The item that crosses a limit still has the better class.
+    """
+    end = date_lit(year_end)
+    issues = tables["stock_movements"].where(
+        (F.col("out_qty") > 0) & (F.col("doc_date") > F.add_months(end, -12)) & (F.col("doc_date") <= end)
+        & ~F.col("trans_type").eqNullSafe(TRANSFER)
+    )
+    issued = exact_distinct(issues, ["trans_num", "item_code", "trans_value"]).groupBy("item_code").agg(
+        (-F.sum("trans_value")).cast(AMOUNT).alias("issued_value")
+    )
+    items = tables["item_master"].select("item_code").join(issued, "item_code", "left")
+    items = items.withColumn("issued_value", zero_if_null("issued_value"))
+    ranked = overall_position(items, [F.col("issued_value").desc(), F.col("item_code")], "issued_value")
+    total = ranked.where(F.col("issued_value") > 0).agg(F.sum("issued_value")).first()[0]
+    share = F.col("before") * 100
+    abc_class = F.when(F.col("issued_value") <= 0, "C")
+    for name, percent in ABC_LIMITS:
+        abc_class = abc_class.when(share < F.lit((total or 0) * percent), name)
+    return ranked.select("item_code", "issued_value", F.col("rank").cast("long").alias("rank"), abc_class.otherwise("C").alias("abc_class"))
+
+
 def fifo_cost_layers(tables, aging_date, item_from="", item_to="", whs_from="", whs_to="") -> DataFrame:
     """True first-in-first-out costing of registered pairs at ``aging_date``.
 

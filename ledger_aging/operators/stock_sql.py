@@ -224,3 +224,20 @@ SELECT item_code, max(item_name) AS item_name, count(*) AS warehouses,
        CAST(sum(age_value6) AS DECIMAL(19,2)) AS age_value6
 FROM aging GROUP BY item_code
 """
+
+ITEM_ABC_CLASSES_SQL = """
+WITH issues AS (
+  SELECT DISTINCT trans_num, item_code, trans_value FROM stock_movements
+  WHERE out_qty > 0 AND trans_type <> 67 AND doc_date > DATE '{year_end}' - INTERVAL 1 YEAR AND doc_date <= DATE '{year_end}'
+), valued AS (
+  SELECT m.item_code, CAST(COALESCE(-sum(trans_value), 0) AS DECIMAL(21,6)) AS issued_value
+  FROM item_master m LEFT JOIN issues i ON m.item_code = i.item_code GROUP BY m.item_code
+), ranked AS (
+  SELECT *, row_number() OVER w AS rank, sum(issued_value) OVER w - issued_value AS before,
+    sum(CASE WHEN issued_value > 0 THEN issued_value END) OVER () AS total
+  FROM valued WINDOW w AS (ORDER BY issued_value DESC, item_code ROWS UNBOUNDED PRECEDING)
+)
+SELECT item_code, issued_value, rank, CASE WHEN issued_value <= 0 THEN 'C' WHEN before * 100 < total * 80 THEN 'A'
+  WHEN before * 100 < total * 95 THEN 'B' ELSE 'C' END AS abc_class
+FROM ranked
+"""

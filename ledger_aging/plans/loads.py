@@ -10,8 +10,8 @@ from __future__ import annotations
 import os
 from pyspark.sql import DataFrame, SparkSession
 
-from ledger_aging.operators import receivables, stock
-from ledger_aging.plans.defaults import SNAPSHOT_DATES
+from ledger_aging.operators import documents, receivables, stock
+from ledger_aging.plans.defaults import REPORT_DATE, SNAPSHOT_DATES
 from ledger_aging.sources import loaders
 from ledger_aging.sources.snapshots import append_snapshot, read_snapshot
 from ledger_aging.sources.storage import new_run_dir
@@ -83,3 +83,11 @@ def snapshot_statement_of_account(
     rows = rows.select(*STATEMENT_SNAPSHOT_COLUMNS)
     append_snapshot(rows, path, "statement_date", dates)
     return read_snapshot(spark, path, "statement_date", rows.schema)
+
+
+def statement_documents(spark: SparkSession, root: str, to_date=REPORT_DATE, out_dir: str | None = None) -> DataFrame:
+    """Write one statement document per customer for printing, and read them back."""
+    path = os.path.join(_out(spark, out_dir, "statements"), f"statement_date={to_date}")
+    printed = documents.statement_documents(Tables(spark, root), to_date)
+    printed.write.parquet(path)
+    return spark.read.schema(printed.schema).parquet(path)

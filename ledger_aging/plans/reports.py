@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledger_aging.functions import ABOVE_EVERY_CODE
-from ledger_aging.operators import approx, headers, ledger_reports, quality, receivable_reports, receivables, settlement, stock, stock_reports
+from ledger_aging.operators import approx, completeness, headers, ledger_reports, quality, receivable_reports, receivables, settlement, stock, stock_reports
 from ledger_aging.plans.defaults import FROM_MONTH, REPORT_DATE, SINGLE_CUSTOMER, TO_MONTH, YEAR_END
 from ledger_aging.sources import Tables
 
@@ -83,6 +83,10 @@ def inventory_turnover_by_warehouse(spark, root, year_end=YEAR_END) -> DataFrame
     return stock_reports.inventory_turnover_by_warehouse(_t(spark, root), year_end)
 
 
+def item_abc_classes(spark, root, year_end=YEAR_END) -> DataFrame:
+    return stock_reports.item_abc_classes(_t(spark, root), year_end)
+
+
 def fifo_cost_layers(spark, root, aging_date=REPORT_DATE) -> DataFrame:
     return stock_reports.fifo_cost_layers(_t(spark, root), aging_date)
 
@@ -198,6 +202,10 @@ def bad_debt_provision(spark, root, month_end=REPORT_DATE) -> DataFrame:
 
 
 # Data-quality checks.
+def statement_completeness(spark, root, to_date=REPORT_DATE) -> DataFrame:
+    return completeness.statement_completeness(_t(spark, root), to_date)
+
+
 def orphan_stock_movements(spark, root) -> DataFrame:
     return quality.orphan_stock_movements(_t(spark, root))
 

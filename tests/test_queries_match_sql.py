@@ -4,6 +4,8 @@ import pytest
 
 from ledger_aging.functions import ABOVE_EVERY_CODE
 from ledger_aging.operators import (
+    completeness,
+    completeness_sql,
     ledger_reports,
     quality,
     quality_sql,
@@ -47,6 +49,9 @@ CASES = {
     "item_movement_span": (lambda t: stock_reports.item_movement_span(t), quality_sql.ITEM_MOVEMENT_SPAN_SQL),
     "inventory_turnover_by_warehouse": (lambda t: stock_reports.inventory_turnover_by_warehouse(t, "2023-12-31"),
                                         quality_sql.INVENTORY_TURNOVER_BY_WAREHOUSE_SQL),
+    "item_abc_classes": (lambda t: stock_reports.item_abc_classes(t, "2023-12-31"), stock_sql.ITEM_ABC_CLASSES_SQL),
+    "statement_completeness": (lambda t: completeness.statement_completeness(t, D),
+                               completeness_sql.STATEMENT_COMPLETENESS_SQL),
     "open_ledger_items": (lambda t: receivables.open_ledger_items(t, "", ABOVE_EVERY_CODE, D),
                           receivables_sql.OPEN_LEDGER_ITEMS_SQL),
     "document_attributes": (lambda t: receivables.document_attributes(t), receivables_sql.DOCUMENT_ATTRIBUTES_SQL),
