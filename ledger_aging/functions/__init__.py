@@ -16,7 +16,7 @@ from ledger_aging.functions.expressions import (
     zero_if_null,
 )
 from ledger_aging.functions.joins import join_dimension
-from ledger_aging.functions.sequence import overall_position, running_total
+from ledger_aging.functions.sequence import overall_position, running_total, running_totals
 
 __all__ = [
     "ABOVE_EVERY_CODE",
@@ -33,6 +33,7 @@ __all__ = [
     "overall_position",
     "round_half_away",
     "running_total",
+    "running_totals",
     "truncate_decimal",
     "zero_if_null",
 ]

@@ -24,13 +24,17 @@ from pyspark.sql import types as T
 from ledger_aging.sources.storage import stored
 
 
-def running_total(
+def running_total(df: DataFrame, by: Sequence[str], order: Sequence[Column], chunk: Sequence[Column], value: str | Column, out: str, **options) -> DataFrame:
+    """Add ``out`` = sum of ``value`` over the rows of the same ``by`` group up to this row; see ``running_totals``."""
+    return running_totals(df, by, order, chunk, {out: value}, **options)
+
+
+def running_totals(
     df: DataFrame,
     by: Sequence[str],
     order: Sequence[Column],
     chunk: Sequence[Column],
-    value: str | Column,
-    out: str,
+    values: dict[str, str | Column],
     *,
     include_current: bool = True,
     range_frame: bool = False,
@@ -40,12 +44,12 @@ def running_total(
     group_totals: dict[str, Column] | None = None,
     null_groups: bool = True,
 ) -> DataFrame:
-    """Add ``out`` = sum of ``value`` over the rows of the same ``by`` group up to this row.
+    """Add for each name in ``values`` the sum of its expression over the rows of the same ``by`` group up to this row.
 
-    ``order`` lists sort expressions and ``chunk`` a coarsening of that order which ties
+    All sums share one pass.  ``order`` lists sort expressions and ``chunk`` a coarsening of that order which ties
     never straddle; for a total over the larger keys, sort with ``.desc()`` and pass
     ``descending=True`` so the chunks are walked in the same direction.  ``include_current=False`` excludes the current row, or with
-    ``range_frame=True`` (single integral order key) every row tied with it.  The total
+    ``range_frame=True`` (single integral order key) every row tied with it.  A total
     is NULL when no row precedes.
 
     ``chunk_attributes``: optional table keyed by ``by``; it is inner-joined to the small
@@ -63,28 +67,27 @@ def running_total(
     def same(a: Column, b: Column) -> Column:
         return a.eqNullSafe(b) if null_groups else a == b
 
-    value_col = F.col(value) if isinstance(value, str) else value
     chunk_names = [f"_chunk{i}" for i in range(len(chunk))]
     keyed = df.withColumns({name: expr for name, expr in zip(chunk_names, chunk, strict=True)})
-    keyed = keyed.withColumn("_value", value_col)
+    keyed = keyed.withColumns({f"_value_{out}": F.col(v) if isinstance(v, str) else v for out, v in values.items()})
 
     upper = Window.currentRow if include_current else -1
     inner = Window.partitionBy(*by, *chunk_names).orderBy(*order)
     inner = inner.rangeBetween(Window.unboundedPreceding, upper) if range_frame else inner.rowsBetween(
         Window.unboundedPreceding, upper
     )
-    local = keyed.withColumn("_local", F.sum("_value").over(inner))
+    local = keyed.withColumns({f"_local_{out}": F.sum(f"_value_{out}").over(inner) for out in values})
 
     chunk_order = [F.col(n).desc() if descending else F.col(n).asc() for n in chunk_names]
     group_totals = group_totals or {}
     totals = keyed.groupBy(*by, *chunk_names).agg(
-        F.sum("_value").alias("_chunk_sum"),
+        *[F.sum(f"_value_{out}").alias(f"_sum_{out}") for out in values],
         *[F.sum(expr).alias(f"_gt_{name}") for name, expr in group_totals.items()],
     )
     before = Window.partitionBy(*by).orderBy(*chunk_order).rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*by)
     offsets = totals.select(
-        *by, *chunk_names, F.sum("_chunk_sum").over(before).alias("_earlier"),
+        *by, *chunk_names, *[F.sum(f"_sum_{out}").over(before).alias(f"_earlier_{out}") for out in values],
         *[F.sum(f"_gt_{name}").over(whole).alias(name) for name in group_totals],
     )
     if chunk_attributes is not None:
@@ -101,13 +104,15 @@ def running_total(
         lambda acc, c: acc & same(local[c], renamed[f"_o_{c}"]), by + chunk_names, F.lit(True)
     )
     joined = local.join(renamed, cond, "inner")
-    total = F.when(
-        F.col("_local").isNull() & F.col("_earlier").isNull(), F.lit(None)
-    ).otherwise(F.coalesce(F.col("_local"), F.lit(0)) + F.coalesce(F.col("_earlier"), F.lit(0)))
-    if dtype is not None:
-        total = total.cast(dtype)
-    drop = ["_value", "_local", "_earlier", *chunk_names, *[f"_o_{c}" for c in by + chunk_names]]
-    return joined.withColumn(out, total).drop(*drop)
+
+    def total(out: str) -> Column:
+        here, earlier = F.col(f"_local_{out}"), F.col(f"_earlier_{out}")
+        added = F.coalesce(here, F.lit(0)) + F.coalesce(earlier, F.lit(0))
+        added = F.when(here.isNull() & earlier.isNull(), F.lit(None)).otherwise(added)
+        return added if dtype is None else added.cast(dtype)
+
+    drop = [f"_{kind}_{out}" for kind in ("value", "local", "earlier") for out in values]
+    return joined.withColumns({out: total(out) for out in values}).drop(*drop, *chunk_names, *[f"_o_{c}" for c in by + chunk_names])
 
 
 def overall_position(df: DataFrame, order: Sequence[Column], value: str) -> DataFrame:

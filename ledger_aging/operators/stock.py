@@ -35,7 +35,7 @@ from ledger_aging.functions import (
     exact_distinct,
     in_code_range,
     round_half_away,
-    running_total,
+    running_totals,
     truncate_decimal,
     zero_if_null,
 )
@@ -83,19 +83,24 @@ def scoped_movements(
     return placed.repartition(*PAIR, "chunk").distinct()
 
 
+def balance_columns(quantity: Column, value: Column) -> dict[str, Column]:
+    """On-hand quantity, ledger value and average cost from a pair's net sums."""
+    on_hand, amount = truncate_decimal(quantity, 3, ON_HAND), value.cast(AMOUNT)
+    return {"on_hand": on_hand, "trans_value": amount, "avg_price": ceiling_price(amount, on_hand, PRICE)}
+
+
 def balances_from_movements(
-    scoped: DataFrame, item_master: DataFrame, extra: dict[str, Column] | None = None, keys=PAIR
+    scoped: DataFrame, item_master: DataFrame, extra: dict[str, Column] | None = None
 ) -> DataFrame:
     """Per item and warehouse: on-hand quantity, ledger value and average cost.
 
     Rows with a non-zero net quantity or value are kept, for items known to
     ``item_master``; unknown warehouses stay.  The item check runs after the
     aggregate, on one row per pair.  ``extra`` adds more per-pair aggregates
-    (name -> aggregate expression) computed in the same pass.  ``keys`` may extend the
-    pair with a cut-off column, for balances at several dates in one pass.
+    (name -> aggregate expression) computed in the same pass.
     """
     extra = extra or {}
-    sums = scoped.groupBy(*keys).agg(
+    sums = scoped.groupBy(*PAIR).agg(
         F.sum(zero_if_null("in_qty") - zero_if_null("out_qty")).alias("_q"),
         F.sum(zero_if_null("trans_value")).alias("_v"),
         *[agg.alias(name) for name, agg in extra.items()],
@@ -103,15 +108,8 @@ def balances_from_movements(
     kept = sums.where((F.col("_q") != 0) | (F.col("_v") != 0)).join(
         item_master.select("item_code"), "item_code", "left_semi"
     )
-    on_hand = truncate_decimal(F.col("_q"), 3, ON_HAND)
-    value = F.col("_v").cast(AMOUNT)
-    return kept.select(
-        *keys,
-        on_hand.alias("on_hand"),
-        value.alias("trans_value"),
-        ceiling_price(value, on_hand, PRICE).alias("avg_price"),
-        *extra.keys(),
-    )
+    columns = balance_columns(F.col("_q"), F.col("_v"))
+    return kept.select(*PAIR, *[c.alias(name) for name, c in columns.items()], *extra.keys())
 
 
 def on_hand_balance(
@@ -130,25 +128,27 @@ def registered_pairs(item_warehouses: DataFrame) -> DataFrame:
     return item_warehouses.select(*PAIR).distinct()
 
 
-def with_newer_quantity(scoped: DataFrame, pair_attributes: DataFrame, keys=PAIR) -> DataFrame:
+def with_newer_quantity(scoped: DataFrame, pair_attributes: DataFrame, cutoffs=None) -> DataFrame:
     """Receipts of ``scoped`` with ``newer_qty``: the pair's receipts with a strictly greater ``trans_num``.
 
     NULL for the newest receipt; receipts sharing a ``trans_num`` never count each other.
     Pairs missing from ``pair_attributes`` drop; its other columns are carried along.
+    With ``cutoffs`` there is one such total per date, ``newer_qty0`` and so on, over the receipts dated by then.
 
     The running total runs over every distinct movement, issues adding NULL, and the
     receipts are selected afterwards: the de-duplicated ledger then feeds this total and
     the balances unchanged, so Spark shuffles it once and reuses that exchange.
     """
     is_receipt = zero_if_null("in_qty") != 0
-    extra = [k for k in keys if k not in PAIR]
-    totals = running_total(
-        scoped.select("trans_num", "item_code", "whs_code", "doc_date", "in_qty", "chunk", *extra),
-        by=list(keys),
+    values = {"newer_qty": F.when(is_receipt, F.col("in_qty"))}
+    if cutoffs is not None:
+        values = {f"newer_qty{i}": F.when(is_receipt & (F.col("doc_date") <= F.lit(d)), F.col("in_qty")) for i, d in enumerate(cutoffs)}
+    totals = running_totals(
+        scoped.select("trans_num", "item_code", "whs_code", "doc_date", "in_qty", "chunk"),
+        by=PAIR,
         order=[F.col("trans_num").desc()],
         chunk=[F.col("chunk")],
-        value=F.when(is_receipt, F.col("in_qty")),
-        out="newer_qty",
+        values=values,
         include_current=False,
         range_frame=True,
         descending=True,
@@ -183,13 +183,13 @@ def remaining_quantity(in_qty: Column, newer: Column, on_hand: Column) -> Column
     )
 
 
-def fifo_layers(scoped: DataFrame, item_master: DataFrame, item_warehouses: DataFrame, keys=PAIR) -> DataFrame:
+def fifo_layers(scoped: DataFrame, item_master: DataFrame, item_warehouses: DataFrame) -> DataFrame:
     """Receipts of registered pairs that have a balance, with on_hand, avg_price and remaining."""
-    balances = balances_from_movements(scoped, item_master, keys=keys)
+    balances = balances_from_movements(scoped, item_master)
     pair_attrs = balances.join(registered_pairs(item_warehouses), PAIR, "left_semi").select(
-        *keys, "on_hand", "avg_price", F.col("trans_value").alias("ledger_value")
+        *PAIR, "on_hand", "avg_price", F.col("trans_value").alias("ledger_value")
     )
-    layers = with_newer_quantity(scoped, pair_attrs, keys)
+    layers = with_newer_quantity(scoped, pair_attrs)
     return layers.withColumn(
         "remaining", remaining_quantity(F.col("in_qty"), F.col("newer_qty"), F.col("on_hand"))
     )
@@ -286,18 +286,39 @@ def stock_aging_frame(
 def aging_at_cutoffs(tables, cutoffs) -> DataFrame:
     """Valued stock aging pairs at several cut-off dates in one pass, keyed by ``cutoff``.
 
-    The ledger is read and de-duplicated once, up to the last cut-off; each movement is
-    then expanded to the cut-offs on or after its date (at most ``len(cutoffs)`` copies),
-    and the balance aggregate and the "received later" total run per (pair, cutoff).
+    The ledger is read and de-duplicated once, up to the last cut-off.  Balances and "received later" totals have one
+    conditional sum per date, so no movement is copied; only receipts still in stock at a date go on
+    from there, and the newest receipt of each pair, which keeps pairs without stock in the report.
     The rows equal those of ``stock_aging`` at each cut-off (without the names).
     """
-    dates = sorted(as_date(c) for c in cutoffs)
+    dates = sorted({as_date(c) for c in cutoffs})
     scoped = scoped_movements(tables["stock_movements"], dates[-1])
-    candidates = F.array(*[F.lit(d) for d in dates])
-    expanded = scoped.select("*", F.explode(F.filter(candidates, lambda c: c >= F.col("doc_date"))).alias("cutoff"))
-    keys = [*PAIR, "cutoff"]
-    layers = fifo_layers(expanded, tables["item_master"], tables["item_warehouses"], keys)
-    return valued_pairs(layers, F.col("cutoff"), keys)
+    quantity, value = zero_if_null("in_qty") - zero_if_null("out_qty"), zero_if_null("trans_value")
+
+    def sum_by(amount: Column, date: dt.date) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("doc_date") <= F.lit(date), amount)), F.lit(0))
+
+    sums = scoped.groupBy(*PAIR).agg(
+        F.array(*[F.struct(sum_by(quantity, d).alias("q"), sum_by(value, d).alias("v")) for d in dates]).alias("sums")
+    )
+    known = sums.where(F.exists("sums", lambda s: (s.q != 0) | (s.v != 0))).join(
+        tables["item_master"].select("item_code"), "item_code", "left_semi"
+    ).join(registered_pairs(tables["item_warehouses"]), PAIR, "left_semi")
+    layers = with_newer_quantity(scoped, known, dates)
+
+    def at(i: int, date: dt.date) -> Column:
+        sums, newer = F.get("sums", F.lit(i)), F.col(f"newer_qty{i}")
+        balance = balance_columns(sums.q, sums.v)
+        remaining = remaining_quantity(F.col("in_qty"), newer, balance["on_hand"])
+        present = (F.col("doc_date") <= F.lit(date)) & ((sums.q != 0) | (sums.v != 0)) & (newer.isNull() | (remaining != 0))
+        return F.when(present, F.struct(
+            F.lit(date).alias("cutoff"), balance["on_hand"].alias("on_hand"), balance["avg_price"].alias("avg_price"),
+            balance["trans_value"].alias("ledger_value"), remaining.alias("remaining"),
+        ))
+
+    held = F.array_compact(F.array(*[at(i, d) for i, d in enumerate(dates)]))
+    held = layers.select(*PAIR, "doc_date", F.explode(held).alias("held")).select(*PAIR, "doc_date", "held.*")
+    return valued_pairs(held, F.col("cutoff"), [*PAIR, "cutoff"])
 
 
 STOCK_AGING_COLUMNS = [

@@ -7,7 +7,8 @@ its rows for every reader and other dates stay as they were.  Nothing is deleted
 an interrupted run leaves no committed files (Spark commits a write job as a whole),
 so the table reads the same after a rerun.
 
-A merged table is stored the same way with a single ``version`` partition column.
+A merged table is stored the same way, partitioned by ranges of its key: a merge appends a run
+for the ranges that its batch falls into and leaves the files of all others alone.
 """
 
 from __future__ import annotations
@@ -75,13 +76,16 @@ def _committed(spark: SparkSession, folders: list[tuple[str, str]]) -> list[tupl
     return kept
 
 
-def read_snapshot(spark: SparkSession, path: str, date_column: str, schema: T.StructType) -> DataFrame:
+def read_snapshot(spark: SparkSession, path: str, date_column: str, schema: T.StructType, only=None) -> DataFrame:
     """The current rows of a snapshot table: the newest run of each date, with ``schema``'s columns.
 
     The newest runs are found by listing the partition folders, so only their files are read.
+    ``only`` restricts the table to some values of ``date_column``.
     """
     latest = []
-    for _, date_path in _child_folders(spark, path, date_column):
+    for value, date_path in _child_folders(spark, path, date_column):
+        if only is not None and value not in only:
+            continue
         runs = _committed(spark, _child_folders(spark, date_path, "run"))
         if runs:
             latest.append(max(runs)[1])
@@ -98,14 +102,6 @@ def append_version(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     return folder
 
 
-def read_latest_version(spark: SparkSession, path: str) -> DataFrame:
-    """Rows of the newest version of a table written with ``append_version`` (only its files are read)."""
-    versions = _committed(spark, _child_folders(spark, path, "version"))
-    if not versions:
-        raise FileNotFoundError(f"no version of a table at {path}")
-    return spark.read.parquet(max(versions)[1])
-
-
 def merge_latest(existing: DataFrame, batch: DataFrame, keys: Sequence[str], order_by: str) -> DataFrame:
     """One row per key from ``existing`` and ``batch``: the row with the latest ``order_by``.
 
@@ -121,13 +117,24 @@ def merge_latest(existing: DataFrame, batch: DataFrame, keys: Sequence[str], ord
     return newest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in [order_by, *others]]).select(*columns)
 
 
+#: Keys per stored range of a merged table, as a power of two.
+KEY_RANGE_BITS = 20
+KEY_RANGE = "key_range"
+
+
 def upsert_table(
-    spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str], order_by: str
+    spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str], order_by: str, range_bits: int = KEY_RANGE_BITS
 ) -> DataFrame:
-    """Merge ``batch`` into the table at ``path`` (latest ``order_by`` wins) as a new version.
+    """Merge ``batch`` into the table at ``path``, the latest ``order_by`` winning, and return the table's current rows.
 
-    Returns the table's current rows.  Repeating the same merge yields the same rows.
+    The table is stored in ranges of 2^``range_bits`` values of the first, integer key.  Only ranges that the batch has keys
+    in are read and written again.  The first batch makes the table.  Repeating a merge, also one that was
+    cut short between ranges, yields the same rows.  Every call needs the same columns and ``range_bits``.
     """
-    current = read_latest_version(spark, path)
-    append_version(merge_latest(current, batch.select(*current.columns), keys, order_by), path)
-    return read_latest_version(spark, path)
+    in_range = F.coalesce(F.shiftright(F.col(keys[0]), range_bits), F.lit(-1)).alias(KEY_RANGE)
+    touched = [str(r[0]) for r in batch.select(in_range).distinct().collect()]  # one per range
+    if touched:
+        current = read_snapshot(spark, path, KEY_RANGE, batch.schema, touched)
+        merged = merge_latest(current, batch, keys, order_by)
+        append_snapshot(merged.select("*", in_range).repartition(KEY_RANGE), path, KEY_RANGE, touched)
+    return read_snapshot(spark, path, KEY_RANGE, batch.schema)

@@ -66,3 +66,9 @@ def test_running_windows_are_split_by_chunk(spark, data_root, job):
     row_windows = [s for s in specs if "RangeFrame" in s or "RowFrame" in s]
     # Every window over ledger rows is partitioned by its group and a chunk of the order.
     assert any("_chunk0" in s for s in row_windows)
+
+
+def test_aging_at_many_dates_copies_no_movement(spark, data_root):
+    plan = plan_text(reports.month_end_stock_aging(spark, f"{data_root}/sf0.001"))
+    # Parents are printed first: rows are expanded after the running totals, not before.
+    assert "Generate" in plan and plan.rindex("Generate") < plan.index("Window")

@@ -2,10 +2,11 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledger_aging.plans import loads
-from ledger_aging.sources.snapshots import append_version, merge_latest, read_latest_version, upsert_table
+from ledger_aging.sources.snapshots import merge_latest, upsert_table
 
 
 def test_rerunning_a_date_replaces_only_that_date(spark, data_root, tmp_path):
@@ -36,13 +37,12 @@ def test_merge_keeps_latest_and_is_repeatable(spark, tmp_path):
         schema,
     )
     path = str(tmp_path / "t")
-    append_version(old, path)
+    upsert_table(spark, path, old, ["k"], "ts")
     once = upsert_table(spark, path, batch, ["k"], "ts")
     twice = upsert_table(spark, path, batch, ["k"], "ts")
     expected = [(1, "new"), (2, "keep"), (3, "add")]
     assert sorted((r.k, r.v) for r in once.collect()) == expected
     assert sorted((r.k, r.v) for r in twice.collect()) == expected
-    assert sorted(map(tuple, read_latest_version(spark, path).collect())) == sorted(map(tuple, twice.collect()))
 
 
 def test_merge_of_ledger_batches_equals_latest_rows(spark, data_root):
@@ -96,5 +96,39 @@ def test_a_date_that_loses_its_rows_becomes_empty(spark, tmp_path):
 
 def test_merge_into_an_empty_table(spark, tmp_path):
     batch = spark.createDataFrame([(1, dt.datetime(2024, 2, 1))], "k long, ts timestamp")
-    append_version(batch.limit(0), str(tmp_path / "t"))
+    assert upsert_table(spark, str(tmp_path / "t"), batch.limit(0), ["k"], "ts").count() == 0
     assert upsert_table(spark, str(tmp_path / "t"), batch, ["k"], "ts").count() == 1
+
+
+def test_a_merge_leaves_the_files_of_other_key_ranges_alone(spark, tmp_path):
+    def files():
+        return {f: f.stat().st_mtime_ns for f in tmp_path.rglob("*.parquet")}
+
+    early, late = (F.lit(t).cast("timestamp_ntz").alias("ts") for t in ("2024-01-01", "2024-02-01"))
+    table = spark.range(1000).select(F.col("id").alias("k"), F.lit("old").alias("v"), early)
+    upsert_table(spark, str(tmp_path), table, ["k"], "ts", range_bits=7)
+    before = files()
+    batch = spark.range(300, 310).union(spark.range(1010, 1020)).select(F.col("id").alias("k"), F.lit("new").alias("v"), late)
+    merged = upsert_table(spark, str(tmp_path), batch, ["k"], "ts", range_bits=7)
+    assert {(r.v, r["count"]) for r in merged.groupBy("v").count().collect()} == {("old", 990), ("new", 20)}
+    after = files()
+    assert before.items() <= after.items()
+    assert {f.parent.parent.name for f in after.keys() - before.keys()} == {"key_range=2", "key_range=7"}
+    read = {f.split("key_range=")[1].split("/")[0] for f in merged.inputFiles()}
+    assert read == {str(i) for i in range(8)} and len(before) == 8
+
+
+def test_a_merge_cut_short_is_finished_by_repeating_it(spark, tmp_path, monkeypatch):
+    from ledger_aging.sources import snapshots
+
+    def stop(*_):
+        raise OSError("made up for the test")
+
+    first = spark.createDataFrame([(1, "old", 1), (900, "old", 1)], "k long, v string, ts long")
+    second = spark.createDataFrame([(1, "new", 2), (900, "new", 2)], "k long, v string, ts long")
+    upsert_table(spark, str(tmp_path), first, ["k"], "ts", range_bits=7)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(snapshots, "_mark_committed", stop)
+        upsert_table(spark, str(tmp_path), second, ["k"], "ts", range_bits=7)
+    assert {r.v for r in snapshots.read_snapshot(spark, str(tmp_path), "key_range", first.schema).collect()} == {"old"}
+    assert sorted(map(tuple, upsert_table(spark, str(tmp_path), second, ["k"], "ts", range_bits=7).collect())) == [(1, "new", 2), (900, "new", 2)]
