@@ -117,8 +117,9 @@ def merge_latest(existing: DataFrame, batch: DataFrame, keys: Sequence[str], ord
     return newest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in [order_by, *others]]).select(*columns)
 
 
-#: Keys per stored range of a merged table, as a power of two.
-KEY_RANGE_BITS = 20
+#: Width of the stored key ranges of a merged table, as a power of two.  Ledger keys number the postings of
+#: each day from a multiple of 10^9, so a range holds about two months.
+KEY_RANGE_BITS = 36
 KEY_RANGE = "key_range"
 
 
@@ -136,5 +137,5 @@ def upsert_table(
     if touched:
         current = read_snapshot(spark, path, KEY_RANGE, batch.schema, touched)
         merged = merge_latest(current, batch, keys, order_by)
-        append_snapshot(merged.select("*", in_range).repartition(KEY_RANGE), path, KEY_RANGE, touched)
+        append_snapshot(merged.select("*", in_range), path, KEY_RANGE, touched)
     return read_snapshot(spark, path, KEY_RANGE, batch.schema)

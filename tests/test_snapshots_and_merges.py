@@ -115,7 +115,7 @@ def test_a_merge_leaves_the_files_of_other_key_ranges_alone(spark, tmp_path):
     assert before.items() <= after.items()
     assert {f.parent.parent.name for f in after.keys() - before.keys()} == {"key_range=2", "key_range=7"}
     read = {f.split("key_range=")[1].split("/")[0] for f in merged.inputFiles()}
-    assert read == {str(i) for i in range(8)} and len(before) == 8
+    assert read == {str(i) for i in range(8)}
 
 
 def test_a_merge_cut_short_is_finished_by_repeating_it(spark, tmp_path, monkeypatch):
