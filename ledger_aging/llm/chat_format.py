@@ -87,7 +87,9 @@ def format_chats(transcripts: DataFrame, model: SpeakerModel) -> DataFrame:
 
     ``transcripts`` has ``conv_id``, ``line`` (order in the transcript) and ``text``.  A turn is
     ``<|role|>``, its lines without speaker markers, and ``<|end|>``.  Adjoining lines of one
-    role without a marker between them are one turn.  Repeated rows count once.  Lines of equal
+    role without a marker between them are one turn.  A name before a colon that does not agree with the line's
+    role is part of its text and stays.  ``<|`` within a text becomes ``<\\|``, and each ``<\\|`` gets one
+    more backslash, so that no text can pass for the start or end of a turn and all can be restored.  Repeated rows count once.  Lines of equal
     number stand in text order, null texts are empty lines, rows without ``conv_id`` form one
     transcript, rows without ``line`` come first.  Other columns are ignored.
     """
@@ -111,7 +113,9 @@ def _rendered(lines: DataFrame) -> DataFrame:
     last = F.lead("begins").over(order)
     head = F.when(F.col("begins"), F.concat(F.lit("<|"), "role", F.lit("|>\n"))).otherwise("")
     tail = F.when(F.coalesce(last, F.lit(True)), "<|end|>\n").otherwise("\n")
-    return lines.withColumn("begins", begins).select("conv_id", "line", "role", F.col("begins").alias("turn"), F.concat(head, F.regexp_replace("text", _MARKER, ""), tail).alias("rendered"))
+    said = F.when(F.col("marked"), F.regexp_replace("text", _MARKER, "")).otherwise(F.col("text"))
+    said = F.regexp_replace(said, r"<(\\*)\|", r"<\\$1|")
+    return lines.withColumn("begins", begins).select("conv_id", "line", "role", F.col("begins").alias("turn"), F.concat(head, said, tail).alias("rendered"))
 
 
 def _chunks(table: pa.Table) -> tuple[pa.Table, np.ndarray]:
@@ -178,7 +182,7 @@ def _decoded(model: SpeakerModel) -> Callable[[pa.Table, pa.Table], pa.Table]:
             for i, back in zip(range(b - 2, a - 1, -1), reversed(came)):
                 at = roles[i] = back[at]
         return pa.table(
-            {"conv_id": table["conv_id"], "line": table["line"], "text": table["text"], "role": pa.array(np.array(ROLES)[roles], pa.string()), "marked": pa.array(kinds >= 8, pa.bool_())}
+            {"conv_id": table["conv_id"], "line": table["line"], "text": table["text"], "role": pa.array(np.array(ROLES)[roles], pa.string()), "marked": pa.array(kinds // 8 == roles + 1, pa.bool_())}
         )
 
     return run

@@ -48,17 +48,18 @@ def find_benchmark_items(
     Repeated document rows each get their own row; repeated items count once; an item
     without an id marks words but is not listed.  Other columns are ignored.
     """
+    counted = f"doc_id {documents.select(doc_id).schema[0].dataType.simpleString()}, n_words long, stretches array<string>"
     windows = _item_windows(benchmark.select(F.col(item_id).cast("string").alias("item"), F.col(item_text).cast("string").alias("text")), window)
     windows = stored(windows, "benchmark-windows")
     lengths = [r.n for r in windows.select("n").distinct().sort("n").collect()]  # at most one row per length up to the window's
     if not lengths:
         return documents.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text")).mapInArrow(
-            _stretches([], None, 0), "doc_id long, n_words long, stretches array<string>"
+            _stretches([], None, 0), counted
         ).select("doc_id", "n_words", F.lit(0).cast("long").alias("n_hit"), F.array().cast("array<string>").alias("items"))
     bits = documents.sparkSession.sparkContext.broadcast(_shingle_filter(windows))
     shingle_lengths = sorted({min(n, SHINGLE) for n in lengths})
     scanned = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text")).mapInArrow(
-        _stretches(shingle_lengths, bits, lengths[0]), "doc_id long, n_words long, stretches array<string>"
+        _stretches(shingle_lengths, bits, lengths[0]), counted
     )
     scanned = stored(scanned.withColumn("row", F.monotonically_increasing_id()), "benchmark-stretches")
 

@@ -100,8 +100,8 @@ def with_domains(documents: DataFrame, model: DomainModel, *, text: str = "text"
     place[model.features] = np.arange(len(model.features))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "_text"):
-            docs, features = _features(pa.record_batch([batch["_text"]], names=["text"]))
+        for batch in slices(batches, "text"):
+            docs, features = _features(batch)
             feature = place[features]
             known = feature >= 0
             found = np.zeros((batch.num_rows, len(model.features)), bool)
@@ -109,10 +109,11 @@ def with_domains(documents: DataFrame, model: DomainModel, *, text: str = "text"
             logits = found @ model.weights + model.intercepts
             odds = np.exp(logits - logits.max(axis=1, keepdims=True))
             share = odds / odds.sum(axis=1, keepdims=True)
-            columns = [batch[c] for c in names] + [pa.array(np.bincount(docs[features >= 128], minlength=batch.num_rows), pa.int64()), pa.ListArray.from_arrays(np.arange(0, share.size + 1, share.shape[1], dtype=np.int32), share.ravel())]
+            columns = batch.columns[:-1] + [pa.array(np.bincount(docs[features >= 128], minlength=batch.num_rows), pa.int64()), pa.ListArray.from_arrays(np.arange(0, share.size + 1, share.shape[1], dtype=np.int32), share.ravel())]
             yield pa.record_batch(columns, names=[*names, "n_words", "domains"])
 
-    rows = documents.select(*[F.col(f"`{c}`") for c in names], F.col(text).cast("string").alias("_text"))
+    # Numbered names cannot clash with that of the text.
+    rows = documents.select(*[F.col(f"`{c}`").alias(str(i)) for i, c in enumerate(names)], F.col(text).cast("string").alias("text"))
     schema = documents.select(*[F.col(f"`{c}`") for c in names], F.lit(0).cast("long").alias("n_words"), F.array(F.lit(0.0)).alias("domains")).schema
     return rows.mapInArrow(score, schema)
 
@@ -164,12 +165,12 @@ def rate(multipliers: list[float]) -> Column:
 def mix_domains(documents: DataFrame, labelled: DataFrame, targets: Mapping[str, float], *, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``documents`` with ``n_words``, ``domains``, ``rate`` and ``copies``.
 
-    ``copies`` is the rate rounded up or down by a hash of the id, up as often as its fraction
+    ``copies`` is the rate rounded up or down by a hash of the id and text, up as often as its fraction
     says, so that totals are kept and a rerun gives the same numbers.  Rows are never dropped:
     those not wanted have 0 copies.  Repeated rows count each; null ids are allowed.
     """
     model = learn_domains(documents, labelled, tuple(targets), doc_id=doc_id, text=text)
     weighed = stored(with_domains(documents.select(F.col(text).alias("text")), model).select("n_words", "domains"), "domain-weights")
     multipliers = fit_rates(weighed, targets)
-    draw = F.expr("pmod(xxhash64(`{}`), 1000003) / 1000003".format(doc_id))
+    draw = F.pmod(F.xxhash64(doc_id, text), F.lit(1000003)) / 1000003
     return with_domains(documents, model, text=text).withColumn("rate", rate(multipliers)).withColumn("copies", F.floor(F.col("rate") + draw).cast("long"))

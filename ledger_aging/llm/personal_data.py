@@ -93,7 +93,7 @@ _JOINED = "(access|api|app|auth|client|db|private|refresh|secret|session|user)*"
 KINDS = (
     Kind("email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", lambda m: F.lit(True), 0.9, "(e?|g)mails?|contacts?|write", trigger="@"),
     Kind("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", _address, 0.6, "ips?|ipv4|address(es)?|(local)?hosts?|servers?", "versions?|releases?|v$"),
-    Kind("card", r"[0-9]++(?:[\x20-][0-9]++)*+", _card, 0.7, "(credit|debit)?cards?|visa|credit|pay(ments?|ing)?", "orders?|invoices?|tracking|isbn"),
+    Kind("card", r"(?=[0-9](?:[\x20-]?[0-9]){12})[0-9]++(?:[\x20-][0-9]++)*+", _card, 0.7, "(credit|debit)?cards?|visa|credit|pay(ments?|ing)?", "orders?|invoices?|tracking|isbn"),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", _phone, 0.7, "(tele)?phones?|call|tel|mobile|fax", trigger=r"\+[0-9]"),
     Kind("iban", _IBAN, _iban, 0.8, "ibans?|(bank)?accounts?|bank|(bank)?konto", always=False, trigger="[A-Z]{2}[0-9]{2}"),
     Kind("secret", r"(?<![0-9A-Fa-f])[0-9A-Fa-f]{32,}+", lambda m: F.lit(True), 0.3, _JOINED + "(tokens?|secrets?|passwords?|passwd|keys?)", "sha|md5(sums?)?|digests?|commit(s|ted)?|checksums?", always=False, trigger="[0-9A-Fa-f]{32}"),
@@ -114,6 +114,7 @@ def find_personal_data(documents: DataFrame, *, text: str = "text", kinds: tuple
     rows = documents.select(row, F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
     rows = _with_parts(rows, "text", kinds)
     rows = rows.select("row", *[F.col(f"{k.name}_found") for k in kinds], *[F.col(f"{k.name}_between") for k in kinds], *[_starts(k).alias(f"{k.name}_sums") for k in kinds])
+    rows = rows.select("*", *[_earlier(k).alias(f"{k.name}_earlier") for k in kinds])
     return rows.select(*[F.col("row").getField(c).alias(c) for c in names], F.struct(*[_spans(k).alias(k.name) for k in kinds]).alias("personal"))
 
 
@@ -152,11 +153,21 @@ def _sum(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0).cast("long"), lambda a, b: a + b)
 
 
+def _stepped(numbers: Column, size: Column) -> Column:
+    """Sums of the first _STEP numbers, of the next, and so on."""
+    return F.transform(F.sequence(F.lit(0), F.floor(size / _STEP).cast("int")), lambda c: _sum(F.slice(numbers, c * _STEP + 1, F.lit(_STEP))))
+
+
 def _starts(kind: Kind) -> Column:
-    """Lengths of match and text before it, and their sum before every _STEP-th match."""
-    lengths = _lengths(kind)
-    every = F.transform(F.sequence(F.lit(0), F.floor(F.size(f"{kind.name}_found") / _STEP).cast("int")), lambda c: _sum(F.slice(lengths, F.lit(1), c * _STEP)))
-    return computed_once(F.when(F.size(f"{kind.name}_found") > 0, F.struct(lengths.alias("each"), every.alias("every"))))
+    """Lengths of match and text before it (``each``), and their sums by _STEP matches (``steps``)."""
+    lengths, size = _lengths(kind), F.size(f"{kind.name}_found")
+    return computed_once(F.when(size > 0, F.struct(lengths.alias("each"), _stepped(lengths, size).alias("steps"))))
+
+
+def _earlier(kind: Kind) -> Column:
+    """Sum of all lengths before every _STEP-th match."""
+    steps = F.col(f"{kind.name}_sums.steps")
+    return computed_once(F.transform(steps, lambda _, i: _sum(F.slice(steps, F.lit(1), i))))
 
 
 def _whole(words: str) -> str:
@@ -178,11 +189,11 @@ def _accepted(kind: Kind, found: Column, before: Column) -> Column:
 
 
 def _spans(kind: Kind) -> Column:
-    found, between, sums = (F.col(f"{kind.name}_{x}") for x in ("found", "between", "sums"))
+    found, between, sums, earlier = (F.col(f"{kind.name}_{x}") for x in ("found", "between", "sums", "earlier"))
 
     def span(match: Column, i: Column) -> Column:
         step = F.floor(i / _STEP).cast("int")
-        end = F.get(sums.every, step) + _sum(F.slice(sums.each, step * _STEP + 1, i - step * _STEP + 1))
+        end = F.get(earlier, step) + _sum(F.slice(sums.each, step * _STEP + 1, i - step * _STEP + 1))
         before = F.get(between, i)
         return F.when(_accepted(kind, match, before), F.struct((end - F.length(match)).alias("start"), end.alias("end"), _score(kind, before).alias("score")))
 

@@ -31,3 +31,16 @@ def test_poor_texts_that_are_left_are_not_multiplied(spark, tmp_path):
     total = sum(r.n_words for r in got)
     assert len(got) == 300 and max(r.copies for r in got) <= 2
     assert sum(r.n_words * r.rate for r in got) / total == pytest.approx(1, abs=1e-3)
+
+
+def test_columns_of_any_name_pass_through_every_stage(spark, tmp_path):
+    """Invented prose, with columns named like those that the stages use themselves."""
+    names = ["quality", "_key", "_text", "key", "other_key", "document", "row", "personal"]
+    rows = [(i, " ".join(f"the {w} of" for w in words(i, 40, 10**6)), i, *[f"{n}{i}" for n in names]) for i in range(5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long, " + ", ".join(f"{n} string" for n in names))
+    spark.createDataFrame([(1, "nothing")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    spark.createDataFrame([(0, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    for _, stage in corpus_pipeline.STAGES:
+        got = stage(spark, docs, str(tmp_path))
+        assert sorted(tuple(r[n] for n in names) for r in got.collect()) == sorted(r[3:] for r in rows)
+    assert [stage(spark, docs.limit(0), str(tmp_path)).count() for _, stage in corpus_pipeline.STAGES] == [0] * 5
