@@ -7,7 +7,7 @@ repeated rows pass through it like any others, and an empty table stays empty.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledger_aging.llm.decontamination import find_benchmark_items
@@ -21,21 +21,24 @@ from ledger_aging.llm.tables import stored
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
-    return judge_quality(docs).where("quality.kept").select(docs.columns)
+    return judge_quality(_whole(docs)).where("quality.kept").select("document.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    keyed = _keyed(docs)
-    kept = near_duplicates(keyed, doc_id="_key").where("kept").select(F.col("doc_id").alias("_key"))
-    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns)
+    """Keep one document of each group of near duplicates.
+
+    Rows of equal id and text have one key.  Should two others ever share it, both stay.
+    """
+    keyed = _whole(docs).withColumns({"key": _hash(1), "other_key": _hash(2)})
+    kept = near_duplicates(keyed, doc_id="key").where("kept").select(F.col("doc_id").alias("key"))
+    return keyed.join(kept, "key", "left_semi").dropDuplicates(["key", "other_key"]).select("document.*")
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that hold a passage of a benchmark item."""
-    keyed = _keyed(docs)
-    hit = find_benchmark_items(keyed, table(spark, folder, "benchmark"), doc_id="_key").where("n_hit > 0")
-    return keyed.join(hit.select(F.col("doc_id").alias("_key")), "_key", "left_anti").select(docs.columns)
+    keyed = _whole(docs).withColumn("key", F.concat(F.hex(_hash(1)), F.lit("-"), F.hex(_hash(2))))
+    hit = find_benchmark_items(keyed, table(spark, folder, "benchmark"), doc_id="key").where("n_hit > 0")
+    return keyed.join(hit.select(F.col("doc_id").alias("key")), "key", "left_anti").select("document.*")
 
 
 def mask_personal(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -70,6 +73,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with a key that only rows of equal id and text share."""
-    return docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+def _whole(docs: DataFrame) -> DataFrame:
+    """``docs`` with each row as one value, so that no name of a column can clash with those a stage adds."""
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"), "text")
+
+
+def _hash(seed: int) -> Column:
+    """64 bits of a document's id and text."""
+    return F.xxhash64(F.lit(seed), "document.doc_id", "text")
