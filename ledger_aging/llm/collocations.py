@@ -8,8 +8,8 @@ position.  One step to length k + 1:
 2. count the joined groups, first within each block, then over all blocks,
 3. keep the occurrences of the frequent groups, which is the next relation.
 
-A group is named by the ids of its two overlapping parts, and its own id comes from the row
-that first names it, so counts are exact and no table of phrases has to fit in memory.
+A group is named by the ids of its two overlapping parts, so counts are exact and no table of
+phrases has to fit in memory.
 """
 
 from __future__ import annotations
@@ -103,14 +103,17 @@ def _extended(occurrences: pa.Table, frequent: pa.Table) -> pa.Table:
 
 
 def _frequent(relation: DataFrame, key: list[str], min_count: int) -> DataFrame:
-    """Groups that occur ``min_count`` times in all blocks: a row for each block they occur in.
+    """Groups that occur ``min_count`` times in all blocks, each with an ``id`` and its count ``a``."""
+    counted = relation.where("slot is not null").groupBy(*key).agg(F.sum("n").alias("a")).where(F.col("a") >= min_count)
+    return stored(counted.withColumn("id", F.monotonically_increasing_id()), "frequent-groups")
 
-    ``id`` is the number of the group's first row, which has ``named``.
+
+def _places(relation: DataFrame, frequent: DataFrame, key: list[str]) -> DataFrame:
+    """Where the frequent groups stand among the groups of each block.
+
+    The frequent groups are written and few, so Spark knows when they are small enough to be sent to the blocks.
     """
-    group = Window.partitionBy(*key)
-    rows = relation.where("slot is not null").select("block", "slot", "n", *key, F.monotonically_increasing_id().alias("row"))
-    counted = rows.select("block", "slot", *key, "row", F.sum("n").over(group).alias("a"), F.min("row").over(group).alias("id"))
-    return counted.where(F.col("a") >= min_count).select("block", "slot", "id", "a", *key, (F.col("row") == F.col("id")).alias("named"))
+    return relation.where("slot is not null").select("block", "slot", *key).join(frequent.select("id", *key), key).select("block", "slot", "id")
 
 
 def frequent_phrases(documents: DataFrame, *, min_count: int, longest: int) -> tuple[list[DataFrame], DataFrame]:
@@ -123,19 +126,20 @@ def frequent_phrases(documents: DataFrame, *, min_count: int, longest: int) -> t
     texts = documents.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string").alias("text"))
     relation = stored(texts.mapInArrow(_word_relation, _ddl(_WORD_ROWS)), "word-relation")
     sizes = relation.where("slot is null").groupBy("lang").agg(F.sum("words").alias("n"))
-    found = stored(_frequent(relation, ["lang", "word"], min_count), "frequent-words")
-    named = found.where("named")
+    key = ["lang", "word"]
+    found = _frequent(relation, key, min_count)
     none = F.lit(None).cast("long")
-    phrases = [named.select("id", "lang", F.col("word").alias("phrase"), F.col("word").alias("last"), "a", F.array("a").alias("heads"), F.array("a").alias("tails"), none.alias("head"), none.alias("tail"))]
+    phrases = [found.select("id", "lang", F.col("word").alias("phrase"), F.col("word").alias("last"), "a", F.array("a").alias("heads"), F.array("a").alias("tails"), none.alias("head"), none.alias("tail"))]
     for length in range(2, longest + 1):
         occurrences = relation.where("slot is null").select("block", "codes", "length").groupBy("block")
-        joined = occurrences.cogroup(found.select("block", "slot", "id").groupBy("block")).applyInArrow(_extended, _ddl(_PAIR_ROWS))
+        joined = occurrences.cogroup(_places(relation, found, key).groupBy("block")).applyInArrow(_extended, _ddl(_PAIR_ROWS))
         relation = stored(joined, f"relation-{length}")
-        found = stored(_frequent(relation, ["head", "tail"], min_count), f"frequent-{length}")
+        key = ["head", "tail"]
+        found = _frequent(relation, key, min_count)
         parts = phrases[-1]
         head = parts.select(F.col("id").alias("head"), "lang", F.col("phrase").alias("start"), "heads")
         tail = parts.select(F.col("id").alias("tail"), "last", "tails")
-        grown = found.where("named").select("id", "a", "head", "tail").join(head, "head").join(tail, "tail").select(
+        grown = found.join(head, "head").join(tail, "tail").select(
             "id", "lang", F.concat_ws(" ", "start", "last").alias("phrase"), "last", "a",
             F.concat("heads", F.array("a")).alias("heads"), F.concat("tails", F.array("a")).alias("tails"), "head", "tail",
         )

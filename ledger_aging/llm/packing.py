@@ -28,9 +28,9 @@ OPEN_SEQUENCES = 64
 #: Tokens of unfinished sequences that one task packs together.
 GROUP_TOKENS = 1 << 20
 #: Text that is encoded at once.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 3 << 20
 #: Words whose tokens a task remembers.
-KNOWN_WORDS = 1 << 19
+KNOWN_WORDS = 1 << 18
 
 _PIECE = "doc_id long, start long, doc_tokens long, ids binary"
 _PLACED = f"{_PIECE}, sequence_id long, offset long"
