@@ -109,11 +109,11 @@ def _frequent(relation: DataFrame, key: list[str], min_count: int) -> DataFrame:
 
 
 def _places(relation: DataFrame, frequent: DataFrame, key: list[str]) -> DataFrame:
-    """Where the frequent groups stand among the groups of each block.
+    """Which groups (``slot``) of the blocks they are ``held_in`` are frequent.
 
     The frequent groups are written and few, so Spark knows when they are small enough to be sent to the blocks.
     """
-    return relation.where("slot is not null").select("block", "slot", *key).join(frequent.select("id", *key), key).select("block", "slot", "id")
+    return relation.where("slot is not null").select("block", "slot", *key).join(frequent.select("id", *key), key).select(F.col("block").alias("held_in"), "slot", "id")
 
 
 def frequent_phrases(documents: DataFrame, *, min_count: int, longest: int) -> tuple[list[DataFrame], DataFrame]:
@@ -132,7 +132,7 @@ def frequent_phrases(documents: DataFrame, *, min_count: int, longest: int) -> t
     phrases = [found.select("id", "lang", F.col("word").alias("phrase"), F.col("word").alias("last"), "a", F.array("a").alias("heads"), F.array("a").alias("tails"), none.alias("head"), none.alias("tail"))]
     for length in range(2, longest + 1):
         occurrences = relation.where("slot is null").select("block", "codes", "length").groupBy("block")
-        joined = occurrences.cogroup(_places(relation, found, key).groupBy("block")).applyInArrow(_extended, _ddl(_PAIR_ROWS))
+        joined = occurrences.cogroup(_places(relation, found, key).groupBy("held_in")).applyInArrow(_extended, _ddl(_PAIR_ROWS))
         relation = stored(joined, f"relation-{length}")
         key = ["head", "tail"]
         found = _frequent(relation, key, min_count)
