@@ -177,7 +177,7 @@ def pack_sequences(
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequences, first = OpenSequences(length, open_sequences), TaskContext.get().partitionId() << 33
-        for batch in batches:
+        for batch in slices(batches, "ids"):
             rows = []
             for piece in zip(*(c.to_pylist() for c in batch.columns)):
                 for number, held in sequences.add(piece, len(piece[3]) // 4):
