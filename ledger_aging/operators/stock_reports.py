@@ -145,6 +145,36 @@ def stock_level_alerts(tables, aging_date) -> DataFrame:
     return joined.select(*PAIR, on_hand.alias("on_hand"), "min_stock", "max_stock", status.alias("status"))
 
 
+def stock_transfer_plan(tables, aging_date) -> DataFrame:
+    """Quantities to move between warehouses, or to buy (``from_whs`` NULL), so that every pair reaches its minimum stock.
+
+    Per item, the largest needs are filled first, from the largest spares.  Needs and spares are laid end to end on two
+    parallel lines; every stretch between two ends belongs to one need and one spare.  Locked pairs
+    take no part.  An item has at most one row per warehouse here, so the windows are small.
+    """
+    scoped = scoped_movements(tables["stock_movements"], aging_date)
+    balances = balances_from_movements(scoped, tables["item_master"]).select(*PAIR, "on_hand")
+    pairs = tables["item_warehouses"].where("locked != 'Y'").select(*PAIR, "min_stock").distinct().join(balances, PAIR, "left")
+    excess = (zero_if_null("on_hand") - zero_if_null("min_stock")).cast(AMOUNT)
+    pairs = pairs.select(*PAIR, excess.alias("excess")).where("excess != 0").withColumn("needs", F.col("excess") < 0)
+
+    side = Window.partitionBy("item_code", "needs").orderBy(F.abs("excess").desc(), "whs_code")
+    ends = pairs.withColumn("end", F.sum(F.abs("excess")).over(side.rowsBetween(Window.unboundedPreceding, 0)))
+    line = Window.partitionBy("item_code").orderBy("end", "needs")
+    ahead = line.rowsBetween(0, Window.unboundedFollowing)
+
+    def next_whs(side: Column) -> Column:
+        return F.first(F.when(side, F.col("whs_code")), ignorenulls=True).over(ahead)
+
+    stretches = ends.select(
+        "item_code",
+        next_whs(F.col("needs")).alias("to_whs"),
+        next_whs(~F.col("needs")).alias("from_whs"),
+        (F.col("end") - F.lag("end", 1, 0).over(line)).cast(AMOUNT).alias("quantity"),
+    )
+    return stretches.where("to_whs is not null and quantity > 0")
+
+
 def stock_on_hand_history(tables, from_month, to_month) -> DataFrame:
     """Month-end on-hand quantity and ledger value per pair for each month of a range.
 

@@ -241,3 +241,52 @@ SELECT item_code, issued_value, rank, CASE WHEN issued_value <= 0 THEN 'C' WHEN
   WHEN before * 100 < total * 95 THEN 'B' ELSE 'C' END AS abc_class
 FROM ranked
 """
+
+# Every need meets every spare of its item; the shared part of their stretches is what moves.
+STOCK_TRANSFER_PLAN_SQL = STOCK_CHAIN_CTES + """,
+gaps AS (
+    SELECT DISTINCT w.item_code, w.whs_code, coalesce(b.on_hand, 0) - coalesce(w.min_stock, 0) AS excess
+    FROM item_warehouses w LEFT JOIN bal b ON b.item_code = w.item_code AND b.whs_code = w.whs_code
+    WHERE w.locked <> 'Y'
+),
+lined AS (
+    SELECT *, sum(abs(excess)) OVER (PARTITION BY item_code, excess < 0 ORDER BY abs(excess) DESC, whs_code) AS stop
+    FROM gaps WHERE excess <> 0
+),
+needs AS (SELECT item_code, whs_code, stop - abs(excess) AS start, stop FROM lined WHERE excess < 0),
+spares AS (SELECT item_code, whs_code, stop - excess AS start, stop FROM lined WHERE excess > 0),
+spared AS (SELECT item_code, max(stop) AS stop FROM spares GROUP BY item_code)
+SELECT n.item_code, n.whs_code AS to_whs, s.whs_code AS from_whs,
+       CAST(least(n.stop, s.stop) - greatest(n.start, s.start) AS DECIMAL(21,6)) AS quantity
+FROM needs n JOIN spares s ON s.item_code = n.item_code AND s.start < n.stop AND n.start < s.stop
+UNION ALL
+SELECT n.item_code, n.whs_code, NULL, CAST(n.stop - greatest(n.start, coalesce(s.stop, 0)) AS DECIMAL(21,6))
+FROM needs n LEFT JOIN spared s ON s.item_code = n.item_code
+WHERE n.stop > coalesce(s.stop, 0)
+"""
+
+# ``aging_date`` is the closing date.  The chain runs over the movements entered by then.
+CLOSE_STOCK_LEDGER_SQL = STOCK_CHAIN_CTES.replace(
+    "WHERE doc_date <= DATE '{aging_date}'", "WHERE doc_date <= DATE '{aging_date}' AND CAST(create_ts AS DATE) <= DATE '{aging_date}'"
+) + """,
+kept AS (
+    SELECT r.item_code, r.whs_code, coalesce(min(f.trans_num) FILTER (f.remaining <> 0), max(r.trans_num)) AS first_kept
+    FROM rec r LEFT JOIN fifo f ON f.trans_num = r.trans_num
+    GROUP BY r.item_code, r.whs_code
+),
+ledger AS (
+    SELECT DISTINCT trans_num, item_code, whs_code, doc_date, in_qty, out_qty, trans_value, create_ts FROM stock_movements
+),
+marked AS (
+    SELECT l.*, l.doc_date > DATE '{aging_date}' OR CAST(l.create_ts AS DATE) > DATE '{aging_date}'
+                OR (coalesce(l.in_qty, 0) <> 0 AND coalesce(l.trans_num >= k.first_kept, false)) AS stays
+    FROM ledger l LEFT JOIN kept k ON k.item_code = l.item_code AND k.whs_code = l.whs_code
+)
+SELECT trans_num, item_code, whs_code, doc_date, in_qty, out_qty, trans_value, create_ts, false AS opening
+FROM marked WHERE stays
+UNION ALL
+SELECT min(trans_num), item_code, whs_code, DATE '{aging_date}', CAST(0 AS DECIMAL(21,6)),
+       CAST(sum(coalesce(out_qty, 0) - coalesce(in_qty, 0)) AS DECIMAL(21,6)),
+       CAST(sum(coalesce(trans_value, 0)) AS DECIMAL(21,6)), max(create_ts), true
+FROM marked WHERE NOT stays GROUP BY item_code, whs_code
+"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 from pyspark.sql import DataFrame, SparkSession
 
-from ledger_aging.operators import documents, receivables, stock
+from ledger_aging.operators import documents, receivables, stock, stock_closing
 from ledger_aging.plans.defaults import REPORT_DATE, SNAPSHOT_DATES
 from ledger_aging.sources import loaders
 from ledger_aging.sources.snapshots import append_snapshot, read_snapshot
@@ -91,3 +91,11 @@ def statement_documents(spark: SparkSession, root: str, to_date=REPORT_DATE, out
     printed = documents.statement_documents(Tables(spark, root), to_date)
     printed.write.parquet(path)
     return spark.read.schema(printed.schema).parquet(path)
+
+
+def close_stock_ledger(spark: SparkSession, root: str, closing_date=REPORT_DATE, out_dir: str | None = None) -> DataFrame:
+    """Write the stock ledger with opening balances in place of its used-up history, and read it back."""
+    path = os.path.join(_out(spark, out_dir, "closed-ledger"), f"closing_date={closing_date}")
+    closed = stock_closing.closed_stock_ledger(Tables(spark, root), closing_date)
+    closed.write.parquet(path)
+    return spark.read.schema(closed.schema).parquet(path)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledger_aging.functions import ABOVE_EVERY_CODE
-from ledger_aging.operators import approx, completeness, headers, ledger_reports, quality, receivable_reports, receivables, settlement, stock, stock_reports
+from ledger_aging.operators import approx, completeness, headers, ledger_reports, quality, receivable_reports, receivables, settlement, stock, stock_costing, stock_reports
 from ledger_aging.plans.defaults import FROM_MONTH, REPORT_DATE, SINGLE_CUSTOMER, TO_MONTH, YEAR_END
 from ledger_aging.sources import Tables
 
@@ -91,6 +91,14 @@ def fifo_cost_layers(spark, root, aging_date=REPORT_DATE) -> DataFrame:
     return stock_reports.fifo_cost_layers(_t(spark, root), aging_date)
 
 
+def stock_transfer_plan(spark, root, aging_date=REPORT_DATE) -> DataFrame:
+    return stock_reports.stock_transfer_plan(_t(spark, root), aging_date)
+
+
+def recost_stock_issues(spark, root, aging_date=REPORT_DATE) -> DataFrame:
+    return stock_costing.recost_stock_issues(_t(spark, root), aging_date)
+
+
 # Statements of account and their building blocks.
 def statement_of_account(spark, root, bp_from="", bp_to=ABOVE_EVERY_CODE, to_date=REPORT_DATE) -> DataFrame:
     return receivables.statement_of_account(_t(spark, root), bp_from, bp_to, to_date)

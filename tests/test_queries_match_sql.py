@@ -13,6 +13,7 @@ from ledger_aging.operators import (
     receivables,
     receivables_sql,
     stock,
+    stock_closing,
     stock_reports,
     stock_sql,
 )
@@ -42,6 +43,8 @@ CASES = {
                                 stock_sql.NEGATIVE_STOCK_BALANCES_SQL),
     "slow_moving_stock": (lambda t: stock_reports.slow_moving_stock(t, D), stock_sql.SLOW_MOVING_STOCK_SQL),
     "stock_level_alerts": (lambda t: stock_reports.stock_level_alerts(t, D), stock_sql.STOCK_LEVEL_ALERTS_SQL),
+    "stock_transfer_plan": (lambda t: stock_reports.stock_transfer_plan(t, D), stock_sql.STOCK_TRANSFER_PLAN_SQL),
+    "closed_stock_ledger": (lambda t: stock_closing.closed_stock_ledger(t, D), stock_sql.CLOSE_STOCK_LEDGER_SQL),
     "month_end_stock_aging": (lambda t: stock_reports.month_end_stock_aging(t, "2024-04-01", "2024-06-01"),
                               stock_sql.month_end_stock_aging_sql(month_ends("2024-04-01", "2024-06-01"))),
     "stock_on_hand_history": (lambda t: stock_reports.stock_on_hand_history(t, "2024-01-01", "2024-06-01"),
