@@ -1,3 +1,4 @@
+import random
 import re
 from collections import Counter
 
@@ -97,6 +98,18 @@ def test_url_rules_and_model(spark):
     assert judge_urls(pages.limit(0), **args).count() == 0
 
 
+def test_an_unlisted_site_is_judged_by_what_other_sites_teach(spark):
+    """Made-up sites: the names of unwanted ones share their parts, and one of them has no listed term."""
+    draw = random.Random(4)
+    ordinary = ["".join(draw.choice(["mon", "tal", "ver", "sil", "dor", "an", "el"]) for _ in range(4)) for _ in range(200)]
+    unwanted = [f"{a}-{b}-casino" for a in ("free", "best", "big") for b in ("bets", "win", "cash")]
+    hosts = [*ordinary, *unwanted, "free-cash-bets-win"]
+    pages = spark.createDataFrame([(i, f"https://{h}.example.org/{n}") for i, h in enumerate(hosts) for n in range(3)], "page_id long, url string")
+    got = {r.host.split(".")[0]: r.verdict for r in judge_urls(pages, allow=[], block=[], rejected_terms=["casino"]).collect()}
+    assert {got[h] for h in [*unwanted, "free-cash-bets-win"]} == {"block"}
+    assert sum(got[h] == "block" for h in ordinary) <= 4
+
+
 def test_learnt_rules_on_held_out_texts(spark):
     clean = lambda i: " ".join(words(i, 60))
     rows = [(i, clean(i) if i % 3 else clean(i).replace(" ", "$$ ")) for i in range(300)]
