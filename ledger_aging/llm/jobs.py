@@ -78,7 +78,11 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
 def _span_list(kinds) -> Column:
     """``kind:start:end`` of all spans, by kind and then place, joined by commas."""
-    return F.array_join(F.flatten(F.array(*[F.transform(f"personal.{k}", lambda s, k=k: F.concat_ws(":", F.lit(k), s.start, s.end)) for k in kinds])), ",")
+
+    def listed(kind: str) -> Column:
+        return F.transform(f"personal.{kind}", lambda s: F.concat_ws(":", F.lit(kind), s.start, s.end))
+
+    return F.array_join(F.flatten(F.array(*[listed(k) for k in kinds])), ",")
 
 
 def domain_labels(labels: DataFrame) -> DataFrame:

@@ -1,9 +1,11 @@
 """Personal data spans against the same patterns in plain Python, on random invented texts."""
 
+import hashlib
 import random
 import re
 import time
 
+from ledger_aging.llm.jobs import document_personal_data
 from ledger_aging.llm.personal_data import find_personal_data, mask_personal_data
 
 PLAIN = {
@@ -38,6 +40,18 @@ def test_spans_are_those_of_the_plain_patterns(spark):
             assert [(s.start, s.end) for s in r.personal[kind]] == expected, (texts[r.doc_id], kind)
 
 
+def test_listed_spans_name_their_kind(spark, tmp_path):
+    # Made up for this test.
+    text = "é a.b@c.de, 10.0.0.1 and 10.0.0.2, +49 30 1234567, 4111 1111 1111 1111"
+    basic = ["email:2:10", "ip:12:20", "ip:25:33", "card:51:70", "phone:35:49"]
+    spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    full, empty = document_personal_data(spark, str(tmp_path)).sort("doc_id").collect()
+    for row, spans in ((full, basic), (empty, [])):
+        assert row.spans == ",".join(spans)
+        assert row.base_sha256 == hashlib.sha256(",".join(spans).encode()).hexdigest()
+        assert [row.n_email, row.n_ip, row.n_card, row.n_phone] == [sum(s.startswith(k) for s in spans) for k in ("email:", "ip:", "card:", "phone:")]
+
+
 def test_a_text_full_of_numbers_takes_time_in_proportion(spark):
     def seconds(text, n):
         df = spark.createDataFrame([(text * n,)], "text string")
