@@ -54,7 +54,8 @@ def classify(
     columns = df.columns
     distinct = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
     versions = distinct.groupBy(*keys).agg(F.count(F.lit(1)).alias("_versions"))
-    joined = distinct.join(versions.select(*[F.col(k).alias(f"_v_{k}") for k in keys], "_versions"),
+    # One row per key is never a small table, however well its columns are packed in files.
+    joined = distinct.join(versions.select(*[F.col(k).alias(f"_v_{k}") for k in keys], "_versions").hint("merge"),
                            [distinct[k].eqNullSafe(F.col(f"_v_{k}")) for k in keys], "left")
     null_key = None
     for c in required:
@@ -162,19 +163,19 @@ def load_reconciliations(spark: SparkSession, source_root: str, out_dir: str) ->
     """
     headers_raw = scan_table(spark, source_root, "reconciliations")
     headers = _store(classify(headers_raw, keys=["recon_num"], required=["recon_num"]), headers_raw.columns, out_dir, "reconciliations")
-    flagged = scan_table(spark, source_root, "reconciliation_lines")
-    for flag, known in (("_orphan", headers_raw), ("_not_accepted", headers.accepted)):
-        flagged = _flag_unknown(flagged, known, ["recon_num"], flag, spread=["line_seq", "trans_id"])
+    # Accepted and rejected headers have no number in common, so every line meets one row at most.
+    attached = ("recon_date", "recon_type", "canceled")
+    known = headers.accepted.select("recon_num", *attached, F.lit(False).alias("_rejected")).unionByName(
+        headers.quarantine.select("recon_num", F.lit(True).alias("_rejected")).distinct(), allowMissingColumns=True
+    )
+    lines = scan_table(spark, source_root, "reconciliation_lines").join(known.hint("merge"), "recon_num", "left")
     classified = classify(
-        flagged,
+        lines,
         keys=["recon_num", "line_seq"],
         required=["recon_num", "line_seq", "trans_id"],
-        checks=[Check("no_header", F.col("_orphan")), Check("rejected_header", F.col("_not_accepted") & ~F.col("_orphan"))],
-    ).drop("_orphan", "_not_accepted")
-    attached = classified.join(
-        headers.accepted.select("recon_num", "recon_date", "recon_type", "canceled"), "recon_num", "left"
-    )
-    return _store(attached, RECONCILIATION_OUTPUT, out_dir, "reconciliation_lines"), headers
+        checks=[Check("no_header", F.col("_rejected").isNull()), Check("rejected_header", F.col("_rejected"))],
+    ).drop("_rejected")
+    return _store(classified, RECONCILIATION_OUTPUT, out_dir, "reconciliation_lines"), headers
 
 
 MASTER_TABLES = (

@@ -129,3 +129,15 @@ def test_lines_of_rejected_headers_have_their_own_reason(spark, tmp_path):
     assert [r.recon_num for r in lines.accepted.collect()] == [1]
     assert {r.recon_num: r.reject_reason for r in lines.quarantine.collect()} == {2: "rejected_header", 3: "no_header"}
     assert headers.quarantine.count() == 2
+
+
+def test_reconciliation_headers_are_never_broadcast(spark, data_root, tmp_path, monkeypatch):
+    plans, store = [], loaders._store
+
+    def noted(classified, *rest):
+        plans.append(classified._jdf.queryExecution().executedPlan().toString())
+        return store(classified, *rest)
+
+    monkeypatch.setattr(loaders, "_store", noted)
+    loaders.load_reconciliations(spark, f"{data_root}/sf0.001", str(tmp_path / "out"))
+    assert len(plans) == 2 and not any("Broadcast" in p for p in plans)
