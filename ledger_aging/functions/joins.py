@@ -8,7 +8,8 @@ shuffles the ledger by the dimension key:
   dimension alone), it is broadcast and the ledger is joined where it lies;
 * otherwise each ledger row gets a salt from columns that vary within a key, the
   dimension is replicated once per salt value, and the join runs on (key, salt), so one
-  key's rows spread over ``salt_buckets`` tasks.
+  key's rows spread over ``salt_buckets`` tasks.  It is always a sort-merge join: judged by
+  the size of its well-packed files, the dimension would look small enough to broadcast.
 """
 
 from __future__ import annotations
@@ -43,4 +44,4 @@ def join_dimension(
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in spread]), F.lit(salt_buckets))
     salted_fact = fact.withColumn("_salt", salt)
     salted_dim = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
-    return salted_fact.join(salted_dim, [*on, "_salt"], how).drop("_salt")
+    return salted_fact.join(salted_dim.hint("merge"), [*on, "_salt"], how).drop("_salt")

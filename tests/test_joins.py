@@ -19,3 +19,13 @@ def test_salted_join_equals_plain_join(spark, how):
         joined = join_dimension(fact, dim, ["code"], how, spread=["line"], broadcast_rows=rows, salt_buckets=8)
         assert sorted(joined.columns) == sorted(plain.columns)
         assert as_bag(joined.select(*plain.columns).collect()) == as_bag(plain.collect())
+
+
+def test_a_large_dimension_is_never_broadcast(spark):
+    fact = spark.createDataFrame([("A", 1), ("B", 2)], "code string, line int")
+    dim = spark.createDataFrame([("A", "a")], "code string, name string")
+    for how in ("inner", "left", "left_semi", "left_anti"):
+        joined = join_dimension(fact, dim, ["code"], how, spread=["line"], broadcast_rows=0)
+        joined.collect()
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
