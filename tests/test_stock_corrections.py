@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledger_aging import schemas
-from ledger_aging.operators import stock, stock_costing, stock_reports
+from ledger_aging.operators import stock, stock_closing, stock_costing, stock_reports
 from ledger_aging.plans import loads
 from ledger_aging.sources import Tables
 
@@ -100,3 +100,13 @@ def test_transfers_fill_the_largest_need_from_the_largest_spare(spark):
     rows = {(r.to_whs, r.from_whs, int(r.quantity)) for r in stock_reports.stock_transfer_plan(tables, D).collect()}
     # Spares: W1 7, W2 4.  Needs: W3 6, W4 6, W5 2.  W6 is locked.
     assert rows == {("W3", "W1", 6), ("W4", "W1", 1), ("W4", "W2", 4), ("W4", None, 1), ("W5", None, 2)}
+
+
+def test_closing_a_ledger_of_many_pairs_broadcasts_none_of_them(spark, data_root, monkeypatch):
+    tables = Tables(spark, os.path.join(data_root, "sf0.001"))
+    expected = sorted(map(tuple, stock_closing.closed_stock_ledger(tables, D).collect()))
+    join = stock_closing.join_dimension
+    monkeypatch.setattr(stock_closing, "join_dimension", lambda *a, **k: join(*a, **k, broadcast_rows=0))
+    closed = stock_closing.closed_stock_ledger(tables, D)
+    assert "Broadcast" not in closed._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, closed.collect())) == expected
