@@ -49,6 +49,9 @@ STOCK_CAPTIONS = ("<= 30 Days", "31-60 Days", "61-90 Days", "91-120 Days", "120-
 # holds at most 2**20 distinct receipts, however many the pair has in total.
 SEQUENCE_CHUNK_BITS = 20
 
+# Movements that one task de-duplicates, sorts and sums up at once; a longer ledger is cut into more tasks.
+ROWS_PER_TASK = 500_000
+
 PAIR = ["item_code", "whs_code"]
 MOVEMENT_COLUMNS = ["trans_num", "item_code", "whs_code", "doc_date", "in_qty", "out_qty", "trans_value"]
 
@@ -65,7 +68,8 @@ def scoped_movements(
 
     ``''`` leaves a bound open and None matches nothing.  The filters reach the Parquet
     scan; exact repeats are kept once.  Rows are partitioned by item, warehouse and
-    ``chunk`` of the posting sequence, which running totals over the pair reuse.
+    ``chunk`` of the posting sequence, which running totals over the pair reuse; a long ledger
+    gets more partitions than the session's default, so that the memory of a task stays bounded.
     """
     # Rows without an item or warehouse code can never be placed in a report; stating that
     # here keeps every consumer of the de-duplicated ledger on one identical plan, so the
@@ -80,6 +84,9 @@ def scoped_movements(
     )
     chunk = F.shiftright(F.col("trans_num"), SEQUENCE_CHUNK_BITS).alias("chunk")
     placed = movements.where(cond).select(*MOVEMENT_COLUMNS, chunk)
+    tasks = placed.count() // ROWS_PER_TASK
+    if tasks > int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return placed.repartition(tasks, *PAIR, "chunk").distinct()
     return placed.repartition(*PAIR, "chunk").distinct()
 
 

@@ -140,3 +140,11 @@ def test_remaining_sums_to_on_hand_for_positive_receipts(spark):
     rows = stock.fifo_remaining_quantity(tables_for(spark, movements), D).collect()
     on_hand = rows[0].on_hand
     assert sum(r.remaining for r in rows) == on_hand
+
+
+def test_a_long_ledger_is_cut_into_more_tasks(spark, monkeypatch):
+    tables = tables_for(spark, [(n, n % 300, 1 + n % 7, n % 3, n) for n in range(2000)])
+    expected = sorted(map(tuple, stock.receipt_layers(tables, D).collect()))
+    monkeypatch.setattr(stock, "ROWS_PER_TASK", 100)
+    assert stock.scoped_movements(tables["stock_movements"], D).rdd.getNumPartitions() == 20
+    assert sorted(map(tuple, stock.receipt_layers(tables, D).collect())) == expected
