@@ -15,12 +15,13 @@ from ledger_aging.functions.expressions import (
     truncate_decimal,
     zero_if_null,
 )
-from ledger_aging.functions.joins import join_dimension
+from ledger_aging.functions.joins import broadcast_if_small, join_dimension
 from ledger_aging.functions.sequence import overall_position, running_total, running_totals
 
 __all__ = [
     "ABOVE_EVERY_CODE",
     "as_date",
+    "broadcast_if_small",
     "bucket_amounts",
     "ceiling_price",
     "date_lit",

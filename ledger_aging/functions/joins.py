@@ -45,3 +45,12 @@ def join_dimension(
     salted_fact = fact.withColumn("_salt", salt)
     salted_dim = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
     return salted_fact.join(salted_dim.hint("merge"), [*on, "_salt"], how).drop("_salt")
+
+
+def broadcast_if_small(dimension: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``dimension`` for a join with rows that are spread over its keys already, such as one row per item and warehouse.
+
+    With more than ``broadcast_rows`` rows it is joined by sort-merge, however small its well-packed files look;
+    else Spark chooses.
+    """
+    return dimension.hint("merge") if dimension.count() > broadcast_rows else dimension

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from ledger_aging.functions import (
     as_date,
+    broadcast_if_small,
     bucket_amounts,
     ceiling_price,
     date_lit,
@@ -113,7 +114,7 @@ def balances_from_movements(
         *[agg.alias(name) for name, agg in extra.items()],
     )
     kept = sums.where((F.col("_q") != 0) | (F.col("_v") != 0)).join(
-        item_master.select("item_code"), "item_code", "left_semi"
+        broadcast_if_small(item_master.select("item_code")), "item_code", "left_semi"
     )
     columns = balance_columns(F.col("_q"), F.col("_v"))
     return kept.select(*PAIR, *[c.alias(name) for name, c in columns.items()], *extra.keys())
@@ -132,7 +133,7 @@ def on_hand_balance(
 
 
 def registered_pairs(item_warehouses: DataFrame) -> DataFrame:
-    return item_warehouses.select(*PAIR).distinct()
+    return broadcast_if_small(item_warehouses.select(*PAIR)).distinct()
 
 
 def with_newer_quantity(scoped: DataFrame, pair_attributes: DataFrame, cutoffs=None) -> DataFrame:
@@ -279,7 +280,7 @@ def stock_aging_frame(
     layers = fifo_layers(scoped, tables["item_master"], tables["item_warehouses"])
     valued = valued_pairs(layers, aging_date)
 
-    items = tables["item_master"].select("item_code", "item_name", "uom", "item_group_code")
+    items = broadcast_if_small(tables["item_master"].select("item_code", "item_name", "uom", "item_group_code"))
     warehouses = tables["warehouses"].select("whs_code", "whs_name")
     groups = tables["item_groups"].select("item_group_code", "item_group_name")
     named = (
@@ -309,7 +310,7 @@ def aging_at_cutoffs(tables, cutoffs) -> DataFrame:
         F.array(*[F.struct(sum_by(quantity, d).alias("q"), sum_by(value, d).alias("v")) for d in dates]).alias("sums")
     )
     known = sums.where(F.exists("sums", lambda s: (s.q != 0) | (s.v != 0))).join(
-        tables["item_master"].select("item_code"), "item_code", "left_semi"
+        broadcast_if_small(tables["item_master"].select("item_code")), "item_code", "left_semi"
     ).join(registered_pairs(tables["item_warehouses"]), PAIR, "left_semi")
     layers = with_newer_quantity(scoped, known, dates)
 

@@ -148,3 +148,14 @@ def test_a_long_ledger_is_cut_into_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(stock, "ROWS_PER_TASK", 100)
     assert stock.scoped_movements(tables["stock_movements"], D).rdd.getNumPartitions() == 20
     assert sorted(map(tuple, stock.receipt_layers(tables, D).collect())) == expected
+
+
+def test_many_items_and_pairs_are_not_broadcast(spark, monkeypatch):
+    tables = tables_for(spark, [(n, n, 5, 1, 10) for n in range(1, 9)])
+    expected = stock.fifo_remaining_quantity(tables, D).collect()
+    choose = stock.broadcast_if_small
+    monkeypatch.setattr(stock, "broadcast_if_small", lambda dimension: choose(dimension, 0))
+    balances = stock.on_hand_balance(tables, D).join(stock.registered_pairs(tables["item_warehouses"]), stock.PAIR, "left_semi")
+    plan = balances._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("SortMergeJoin") == 2 and "Broadcast" not in plan
+    assert sorted(map(repr, stock.fifo_remaining_quantity(tables, D).collect())) == sorted(map(repr, expected))
