@@ -46,9 +46,11 @@ from ledger_aging.schemas import AMOUNT, ON_HAND, PRICE, VALUE_2DP
 STOCK_AGE_BOUNDS = ((None, 30), (31, 60), (61, 90), (91, 120), (121, 365), (366, None))
 STOCK_CAPTIONS = ("<= 30 Days", "31-60 Days", "61-90 Days", "91-120 Days", "120-365 Days", "Above 365 Days")
 
-# Receipts are chunked by trans_num >> SEQUENCE_CHUNK_BITS: one chunk of one pair then
+# Receipts of busy pairs are chunked by trans_num >> SEQUENCE_CHUNK_BITS: one chunk of one pair then
 # holds at most 2**20 distinct receipts, however many the pair has in total.
 SEQUENCE_CHUNK_BITS = 20
+# Busy pairs are told by the movements of all pairs that share one of so many hash values.
+PAIR_SLOTS = 4096
 
 # Movements that one task de-duplicates, sorts and sums up at once; a longer ledger is cut into more tasks.
 ROWS_PER_TASK = 500_000
@@ -69,8 +71,9 @@ def scoped_movements(
 
     ``''`` leaves a bound open and None matches nothing.  The filters reach the Parquet
     scan; exact repeats are kept once.  Rows are partitioned by item, warehouse and
-    ``chunk`` of the posting sequence, which running totals over the pair reuse; a long ledger
-    gets more partitions than the session's default, so that the memory of a task stays bounded.
+    ``chunk``, which running totals over the pair reuse.  Only pairs with more movements than one task
+    should hold are cut into chunks of the posting sequence; all others are one chunk, 0.  The number of
+    partitions follows the length of the ledger, so that the memory of a task stays bounded.
     """
     # Rows without an item or warehouse code can never be placed in a report; stating that
     # here keeps every consumer of the de-duplicated ledger on one identical plan, so the
@@ -83,11 +86,16 @@ def scoped_movements(
         & in_code_range("item_code", item_from, item_to)
         & in_code_range("whs_code", whs_from, whs_to)
     )
-    chunk = F.shiftright(F.col("trans_num"), SEQUENCE_CHUNK_BITS).alias("chunk")
-    placed = movements.where(cond).select(*MOVEMENT_COLUMNS, chunk)
-    tasks = placed.count() // ROWS_PER_TASK
-    if tasks > int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions")):
-        return placed.repartition(tasks, *PAIR, "chunk").distinct()
+    placed = movements.where(cond)
+    slot = F.pmod(F.xxhash64(*PAIR), F.lit(PAIR_SLOTS))
+    sizes = placed.groupBy(slot.alias("slot")).agg(F.count("*").alias("n")).collect()  # at most PAIR_SLOTS rows
+    busy = [-1, *(r["slot"] for r in sizes if r["n"] > ROWS_PER_TASK)]  # -1 is no slot: the list is never empty
+    chunk = F.when(slot.isin(busy), F.shiftright("trans_num", SEQUENCE_CHUNK_BITS)).otherwise(F.lit(0))
+    placed = placed.select(*MOVEMENT_COLUMNS, chunk.alias("chunk"))
+    tasks = sum(r["n"] for r in sizes) // ROWS_PER_TASK
+    if tasks:
+        # A fixed number: Spark would merge partitions by their packed size, which says little about memory.
+        return placed.repartition(max(tasks, placed.sparkSession.sparkContext.defaultParallelism), *PAIR, "chunk").distinct()
     return placed.repartition(*PAIR, "chunk").distinct()
 
 

@@ -150,6 +150,20 @@ def test_a_long_ledger_is_cut_into_more_tasks(spark, monkeypatch):
     assert sorted(map(tuple, stock.receipt_layers(tables, D).collect())) == expected
 
 
+def test_only_busy_pairs_are_cut_into_chunks(spark, monkeypatch):
+    # Sequence numbers lie far apart, so every movement would be a chunk of its own.
+    busy = [(n << 21, n % 300, 1 + n % 7, n % 3, n) for n in range(1, 201)]
+    calm = [((n << 21) + 1, "I1", "W2", D, Decimal(n), Decimal(0), Decimal(n), 20, None, dt.datetime(2024, 7, 1), None) for n in range(1, 21)]
+    tables = tables_for(spark, busy, extra_rows=calm)
+    tables["item_warehouses"] = spark.createDataFrame([("I1", w, None, None, "N") for w in ("W1", "W2")], schemas.ITEM_WAREHOUSES)
+    expected = sorted(map(repr, stock.receipt_layers(tables, D).collect()))
+    monkeypatch.setattr(stock, "ROWS_PER_TASK", 100)
+    chunks = stock.scoped_movements(tables["stock_movements"], D).select("whs_code", "chunk").distinct().collect()
+    assert sum(r.whs_code == "W1" for r in chunks) == 200
+    assert [r.chunk for r in chunks if r.whs_code == "W2"] == [0]
+    assert sorted(map(repr, stock.receipt_layers(tables, D).collect())) == expected
+
+
 def test_many_items_and_pairs_are_not_broadcast(spark, monkeypatch):
     tables = tables_for(spark, [(n, n, 5, 1, 10) for n in range(1, 9)])
     expected = stock.fifo_remaining_quantity(tables, D).collect()
