@@ -173,3 +173,15 @@ def test_many_items_and_pairs_are_not_broadcast(spark, monkeypatch):
     plan = balances._jdf.queryExecution().executedPlan().toString()
     assert plan.count("SortMergeJoin") == 2 and "Broadcast" not in plan
     assert sorted(map(repr, stock.fifo_remaining_quantity(tables, D).collect())) == sorted(map(repr, expected))
+
+
+def test_aging_at_many_dates_with_busy_pairs_and_large_masters(spark, monkeypatch):
+    tables = tables_for(spark, [(n << 21, (n * 7) % 300, 1 + n % 7, n % 3, n) for n in range(1, 201)])
+    dates = [D - dt.timedelta(days=200), D - dt.timedelta(days=30), D]
+    columns = ["item_code", "whs_code", "on_hand", "trans_value", *[f"age_value{i}" for i in range(1, 7)]]
+    expected = sorted(repr((d, *row)) for d in dates for row in map(tuple, stock.stock_aging(tables, d).select(*columns).collect()))
+    choose = stock.broadcast_if_small
+    monkeypatch.setattr(stock, "broadcast_if_small", lambda dimension: choose(dimension, 0))
+    monkeypatch.setattr(stock, "ROWS_PER_TASK", 50)
+    aging = stock.aging_at_cutoffs(tables, dates).select("cutoff", *columns)
+    assert sorted(repr(tuple(r)) for r in aging.collect()) == expected
