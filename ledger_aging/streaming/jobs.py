@@ -10,7 +10,8 @@ table; the current result is the newest change of each group.  A replayed batch
 writes the same values again under the same id, so replays do not change the result.
 
 State and progress live in the checkpoint folder the caller gives; a restarted query
-resumes from it.  Use the RocksDB state store for large key sets
+resumes from it.  As the state has every ledger key, it is kept in the RocksDB state store, on the
+executors' disks instead of their heaps, unless the session names another one
 (``spark.sql.streaming.stateStore.providerClass``).
 """
 
@@ -26,6 +27,10 @@ from ledger_aging.functions import join_dimension, zero_if_null
 from ledger_aging.schemas import AMOUNT, JOURNAL_LINES, STOCK_MOVEMENTS
 
 
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def read_ledger_stream(
     spark: SparkSession, source_dir: str, schema, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -49,10 +54,17 @@ def current_state(spark: SparkSession, changes_dir: str, keys: Sequence[str], va
     return newest.select(*keys, *[F.col(f"_s.{v}").alias(v) for v in values])
 
 
-def _run(writer, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
+def _run(spark: SparkSession, writer, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    if spark.conf.get(STATE_STORE_CONF, None):
+        return writer.start()
+    # A query keeps the settings it was started with, so the session gets its own back at once.
+    spark.conf.set(STATE_STORE_CONF, ROCKSDB_STATE_STORE)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.unset(STATE_STORE_CONF)
 
 
 def _aggregate_changes(
@@ -63,7 +75,7 @@ def _aggregate_changes(
     available_now: bool,
 ) -> StreamingQuery:
     writer = aggregated.writeStream.outputMode("update").foreachBatch(_append_changes(output_dir))
-    return _run(writer, checkpoint_dir, available_now)
+    return _run(spark, writer, checkpoint_dir, available_now)
 
 
 def unique_movements(stream: DataFrame) -> DataFrame:
@@ -151,4 +163,4 @@ def stream_movement_dedup(
     """
     moves = unique_movements(read_ledger_stream(spark, source_dir, STOCK_MOVEMENTS, max_files_per_trigger))
     writer = moves.writeStream.outputMode("append").format("parquet").option("path", output_dir)
-    return _run(writer, checkpoint_dir, available_now)
+    return _run(spark, writer, checkpoint_dir, available_now)

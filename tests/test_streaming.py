@@ -93,3 +93,18 @@ def test_movement_dedup_stream_writes_each_row_once(spark, data_root, tmp_path):
                     table_dir, "stock_movements", "trans_num")
     got = spark.read.parquet(out)
     assert as_bag(got.collect()) == expected(table_dir, "SELECT DISTINCT * FROM stock_movements")
+
+
+def test_state_is_kept_on_disk_unless_the_session_says_otherwise(spark, data_root, tmp_path):
+    source = str(tmp_path / "source")
+    deliver(spark, f"{data_root}/odd", "stock_movements", "trans_num", source, [1])
+    for store, kept_as in ((None, "*.zip"), ("org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider", "*.delta")):
+        if store:
+            spark.conf.set(jobs.STATE_STORE_CONF, store)
+        try:
+            checkpoint = tmp_path / kept_as[2:]
+            jobs.stream_daily_stock_flow(spark, source, str(checkpoint), f"{checkpoint}-out").awaitTermination()
+            assert list((checkpoint / "state").rglob(kept_as))
+            assert spark.conf.get(jobs.STATE_STORE_CONF, None) == store
+        finally:
+            spark.conf.unset(jobs.STATE_STORE_CONF)
