@@ -62,20 +62,37 @@ def _packed(codes: np.ndarray) -> bytes:
     return pa.compress(codes.astype(np.int32), codec="zstd", asbytes=True)
 
 
+def _numbered_words(texts: pa.RecordBatch) -> tuple[np.ndarray, pa.Array]:
+    """The number of each word of a block, -1 between pieces, and the different words.
+
+    Words are looked for in small slices, as that takes many times the memory of the text.
+    """
+    coded, breaks = [], []
+    for part in slices([texts], "text"):
+        words = Words(part["text"], _WORD, lower=True)
+        if len(words):
+            coded.append(pa.DictionaryArray.from_arrays(*words.distinct()))
+            piece = np.cumsum(_BREAK[words.data], dtype=np.int32)[words.start]
+            breaks.append(np.flatnonzero((piece[1:] != piece[:-1]) | (words.doc[1:] != words.doc[:-1])) + 1)
+    if not coded:
+        return np.zeros(0, np.int32), pa.array([], pa.string())
+    chunks = pa.chunked_array(coded).unify_dictionaries().chunks
+    # A slice ends with a text, so a piece ends there too.
+    placed = [np.insert(c.indices.to_numpy(), [*at, len(c)], -1) for c, at in zip(chunks, breaks)]
+    return np.concatenate(placed)[:-1], chunks[0].dictionary
+
+
 def _word_relation(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Blocks of word numbers, -1 between pieces, and the words of each block with their counts."""
     block = TaskContext.get().partitionId() << 32
     for batch in slices(batches, "text", BLOCK_BYTES):
         for lang in pc.unique(batch["lang"]):
-            words = Words(batch["text"].filter(pc.equal(batch["lang"], lang)), _WORD, lower=True)
-            if not len(words):
+            placed, distinct = _numbered_words(batch.filter(pc.equal(batch["lang"], lang)))
+            n = len(distinct)
+            if not n:
                 continue
-            codes, distinct = words.distinct()
-            piece = np.cumsum(_BREAK[words.data], dtype=np.int32)[words.start]
-            new_piece = np.flatnonzero((piece[1:] != piece[:-1]) | (words.doc[1:] != words.doc[:-1])) + 1
-            placed = np.insert(codes, new_piece, -1)
+            codes = placed[placed >= 0]
             yield _rows(_WORD_ROWS, 1, block=block, lang=lang.as_py(), codes=_packed(placed), length=len(placed), words=len(codes))
-            n = len(distinct)
             yield _rows(_WORD_ROWS, n, block=block, lang=lang.as_py(), slot=np.arange(n), word=distinct, n=np.bincount(codes, minlength=n))
             block += 1
 
