@@ -10,6 +10,10 @@ position.  One step to length k + 1:
 
 A group is named by the ids of its two overlapping parts, and its own id comes from the row
 that first names it, so counts are exact and no table of phrases has to fit in memory.
+
+Most groups are rare.  Before groups are counted over all blocks, their hash values are: a group
+whose hash value occurs too seldom is rare itself and need not be shuffled.  A hash value takes about one byte
+there, a group about twenty.  Rare groups that share a frequent hash value drop in the exact count.
 """
 
 from __future__ import annotations
@@ -30,6 +34,13 @@ from ledger_aging.llm.words import Words, slices
 BLOCK_BYTES = 16 << 20
 #: Parts that one language's phrases are ranked in before the final ranking.
 RANK_PARTS = 64
+#: Hash values of groups: so many parts, each with so many values.
+HASH_PARTS = 512
+PART_VALUES = 1 << 18
+#: Groups whose hash values are summed up at once before they are shuffled.
+HASHED_ROWS = 1 << 20
+#: Relations are written with steps between numbers in place of the numbers, as slots only count up.
+COMPACT = {"parquet.writer.version": "v2", "compression": "zstd"}
 
 _WORD = np.ones(256, bool)
 _WORD[[0x20, *range(0x09, 0x0E), *b".,;:!?"]] = False
@@ -119,13 +130,73 @@ def _extended(occurrences: pa.Table, frequent: pa.Table) -> pa.Table:
     ])
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """Small numbers, packed byte by byte of all of them: the upper bytes are mostly 0."""
+    return pa.compress(values.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes(), codec="zstd", asbytes=True)
+
+
+def _from_planes(packed: bytes, size: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, size * 4, codec="zstd"), np.uint8)
+    return np.ascontiguousarray(planes.reshape(4, -1).T).view("<i4").ravel()
+
+
+def _hash_sums(batches: Iterator[pa.RecordBatch], min_count: int) -> Iterator[pa.RecordBatch]:
+    """How often each hash value occurs in many rows: one row per part, with the steps between its values and their counts."""
+
+    def summed(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        rows = pa.Table.from_batches(held)
+        hashed, n = rows["hash"].to_numpy(), rows["n"].to_numpy()
+        order = np.argsort(hashed)
+        hashed = hashed[order]
+        first = np.flatnonzero(np.diff(hashed, prepend=-1))
+        n, hashed = np.minimum(np.add.reduceat(n[order], first), min_count), hashed[first]  # more makes no difference
+        part, value = np.divmod(hashed, PART_VALUES)
+        begins = np.flatnonzero(np.diff(part, prepend=-1))
+        spans = list(zip(begins, [*begins[1:], len(part)]))
+        return pa.RecordBatch.from_pydict({
+            "part": pa.array(part[begins], pa.int32()), "size": pa.array([b - a for a, b in spans], pa.int32()),
+            "steps": pa.array([_planes(np.diff(value[a:b], prepend=0)) for a, b in spans], pa.binary()),
+            "counts": pa.array([_planes(n[a:b]) for a, b in spans], pa.binary()),
+        })
+
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.num_rows
+        if size >= HASHED_ROWS:
+            yield summed(held)
+            held, size = [], 0
+    if size:
+        yield summed(held)
+
+
+def _frequent_hashes(rows: pa.Table, min_count: int) -> pa.Table:
+    """One part's hash values that occur ``min_count`` times, as set bits."""
+    total = np.zeros(PART_VALUES, np.int64)
+    for size, steps, counts in zip(*(rows[c].to_pylist() for c in ("size", "steps", "counts"))):
+        total[np.cumsum(_from_planes(steps, size))] += _from_planes(counts, size)
+    bits = np.packbits(total >= min_count, bitorder="little").view("<i8")
+    return pa.table({"part": rows["part"][:1], "bits": pa.array([bits], pa.list_(pa.int64()))})
+
+
+def _maybe_frequent(rows: DataFrame, key: list[str], min_count: int) -> DataFrame:
+    """``rows`` without most groups that occur less than ``min_count`` times; no other group is lost."""
+    hashed = F.pmod(F.xxhash64(*key), F.lit(HASH_PARTS * PART_VALUES))
+    sums = rows.select(hashed.alias("hash"), "n").mapInArrow(lambda batches: _hash_sums(batches, min_count), "part int, size int, steps binary, counts binary")
+    frequent = sums.groupBy("part").applyInArrow(lambda part: _frequent_hashes(part, min_count), "part int, bits array<long>")
+    part, value = F.floor(hashed / PART_VALUES).cast("int"), F.pmod(hashed, F.lit(PART_VALUES))
+    bit = F.getbit(F.get("bits", F.floor(value / 64).cast("int")), F.pmod(value, F.lit(64)).cast("int"))
+    return rows.join(F.broadcast(frequent.withColumnRenamed("part", "_part")), (part == F.col("_part")) & (bit == 1), "left_semi")
+
+
 def _frequent(relation: DataFrame, key: list[str], min_count: int) -> DataFrame:
     """Groups that occur ``min_count`` times in all blocks: a row for each block they occur in.
 
     ``id`` is the number of the group's first row, which has ``named``.
     """
     group = Window.partitionBy(*key)
-    rows = relation.where("slot is not null").select("block", "slot", "n", *key, F.monotonically_increasing_id().alias("row"))
+    rows = _maybe_frequent(relation.where("slot is not null").select("block", "slot", "n", *key), key, min_count)
+    rows = rows.select("*", F.monotonically_increasing_id().alias("row"))
     counted = rows.select("block", "slot", *key, "row", F.sum("n").over(group).alias("a"), F.min("row").over(group).alias("id"))
     return counted.where(F.col("a") >= min_count).select("block", "slot", "id", "a", *key, (F.col("row") == F.col("id")).alias("named"))
 
@@ -138,7 +209,7 @@ def frequent_phrases(documents: DataFrame, *, min_count: int, longest: int) -> t
     (``tails``), and the ids ``head`` and ``tail`` of its parts without the last and first word.
     """
     texts = documents.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string").alias("text"))
-    relation = stored(texts.mapInArrow(_word_relation, _ddl(_WORD_ROWS)), "word-relation")
+    relation = stored(texts.mapInArrow(_word_relation, _ddl(_WORD_ROWS)), "word-relation", COMPACT)
     sizes = relation.where("slot is null").groupBy("lang").agg(F.sum("words").alias("n"))
     found = stored(_frequent(relation, ["lang", "word"], min_count), "frequent-words")
     named = found.where("named")
@@ -147,7 +218,7 @@ def frequent_phrases(documents: DataFrame, *, min_count: int, longest: int) -> t
     for length in range(2, longest + 1):
         occurrences = relation.where("slot is null").select("block", "codes", "length").groupBy("block")
         joined = occurrences.cogroup(found.select("block", "slot", "id").groupBy("block")).applyInArrow(_extended, _ddl(_PAIR_ROWS))
-        relation = stored(joined, f"relation-{length}")
+        relation = stored(joined, f"relation-{length}", COMPACT)
         found = stored(_frequent(relation, ["head", "tail"], min_count), f"frequent-{length}")
         parts = phrases[-1]
         head = parts.select(F.col("id").alias("head"), "lang", F.col("phrase").alias("start"), "heads")

@@ -95,6 +95,15 @@ def test_collocations_match_a_plain_count(spark, monkeypatch, block_bytes):
     assert sorted(map(tuple, got.collect())) == plain_collocations(rows, 6, 50)
 
 
+def test_rare_groups_are_not_counted_over_all_blocks(spark, monkeypatch):
+    monkeypatch.setattr(collocations, "HASHED_ROWS", 1000)
+    # Groups 0 to 9 occur 5 times in each of 4 blocks, 5,000 others once.
+    rows = spark.range(40).selectExpr("id % 10 as head", "0L as tail", "5L as n").union(spark.range(10, 5010).selectExpr("id", "id", "1L"))
+    kept = collocations._maybe_frequent(rows.repartition(3), ["head", "tail"], 20).collect()
+    assert sorted(r["head"] for r in kept if r["head"] < 10) == sorted(list(range(10)) * 4)
+    assert len(kept) < 60
+
+
 def test_no_texts_give_no_collocations(spark):
     for rows in ([], [("en", None), (None, "")]):
         assert find_collocations(spark.createDataFrame(rows, "lang string, text string")).count() == 0
