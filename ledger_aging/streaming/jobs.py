@@ -12,7 +12,8 @@ writes the same values again under the same id, so replays do not change the res
 State and progress live in the checkpoint folder the caller gives; a restarted query
 resumes from it.  As the state has every ledger key, it is kept in the RocksDB state store, on the
 executors' disks instead of their heaps, unless the session names another one
-(``spark.sql.streaming.stateStore.providerClass``).
+(``spark.sql.streaming.stateStore.providerClass``).  It does not count its rows there, as that looks up
+every key once more when it is written.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from ledger_aging.schemas import AMOUNT, JOURNAL_LINES, STOCK_MOVEMENTS
 
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+COUNT_ROWS_CONF = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
 
 
 def read_ledger_stream(
@@ -57,14 +59,16 @@ def current_state(spark: SparkSession, changes_dir: str, keys: Sequence[str], va
 def _run(spark: SparkSession, writer, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    if spark.conf.get(STATE_STORE_CONF, None):
-        return writer.start()
+    settings = {STATE_STORE_CONF: ROCKSDB_STATE_STORE, COUNT_ROWS_CONF: "false"}
+    missing = [name for name in settings if spark.conf.get(name, None) is None]
     # A query keeps the settings it was started with, so the session gets its own back at once.
-    spark.conf.set(STATE_STORE_CONF, ROCKSDB_STATE_STORE)
+    for name in missing:
+        spark.conf.set(name, settings[name])
     try:
         return writer.start()
     finally:
-        spark.conf.unset(STATE_STORE_CONF)
+        for name in missing:
+            spark.conf.unset(name)
 
 
 def _aggregate_changes(

@@ -108,3 +108,12 @@ def test_state_is_kept_on_disk_unless_the_session_says_otherwise(spark, data_roo
             assert spark.conf.get(jobs.STATE_STORE_CONF, None) == store
         finally:
             spark.conf.unset(jobs.STATE_STORE_CONF)
+
+
+def test_state_does_not_count_its_rows(spark, data_root, tmp_path):
+    source = str(tmp_path / "source")
+    deliver(spark, f"{data_root}/odd", "stock_movements", "trans_num", source, [1])
+    query = jobs.stream_on_hand_balance(spark, source, str(tmp_path / "ckpt"), str(tmp_path / "out"))
+    query.awaitTermination()
+    assert {o.numRowsTotal for p in query.recentProgress for o in p.stateOperators} <= {0, -1}
+    assert spark.conf.get(jobs.COUNT_ROWS_CONF, None) is None
