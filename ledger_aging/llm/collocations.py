@@ -1,37 +1,38 @@
 """Frequent phrases whose words occur together more often than their parts suggest.
 
-Set-oriented mining over occurrence relations.  The relation of length k says which frequent
-k-word group stands at each word position; it is kept in blocks, sorted by piece and
-position.  One step to length k + 1:
+The texts are kept once, in blocks of word numbers, and never leave the files they are written to.
+One step finds the frequent phrases of k words:
 
-1. merge-join the relation with itself at adjacent positions of a piece,
-2. count the joined groups, first within each block, then over all blocks,
-3. keep the occurrences of the frequent groups, which is the next relation.
+1. each block lists its groups of k adjacent words whose two parts of k - 1 words are frequent,
+2. groups that are rare in all blocks together are left out,
+3. the others are counted over all blocks, by their words.
 
-A group is named by the ids of its two overlapping parts, and its own id comes from the row
-that first names it, so counts are exact and no table of phrases has to fit in memory.
+What a block needs to know for step 1 fits in a set of hash values, which has one size for any number of
+phrases.  A rare part that shares a frequent part's hash value lets too many groups through, never too few.
 
 Most groups are rare.  Before groups are counted over all blocks, their hash values are: a group
 whose hash value occurs too seldom is rare itself and need not be shuffled.  A hash value takes about one byte
 there, a group about twenty.  Rare groups that share a frequent hash value drop in the exact count.
+Single words are counted last of all, and only those that frequent phrases are made of.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledger_aging.llm.tables import stored
-from ledger_aging.llm.words import Words, slices
+from ledger_aging.llm.words import Words, mix, slices
 
-#: Text per block of the relations.
-BLOCK_BYTES = 16 << 20
+#: Text per block.
+BLOCK_BYTES = 32 << 20
 #: Parts that one language's phrases are ranked in before the final ranking.
 RANK_PARTS = 64
 #: Hash values of groups: so many parts, each with so many values.
@@ -39,38 +40,14 @@ HASH_PARTS = 512
 PART_VALUES = 1 << 18
 #: Groups whose hash values are summed up at once before they are shuffled.
 HASHED_ROWS = 1 << 20
-#: Relations are written with steps between numbers in place of the numbers, as slots only count up.
-COMPACT = {"parquet.writer.version": "v2", "compression": "zstd"}
-
 _WORD = np.ones(256, bool)
 _WORD[[0x20, *range(0x09, 0x0E), *b".,;:!?"]] = False
 _BREAK = np.zeros(256, bool)
 _BREAK[[*range(0x0A, 0x0E), *b".,;:!?"]] = True
 
-# A relation holds two kinds of rows: a block's occurrences (codes, length, words), and its groups (slot ... n).
-_WORD_ROWS = pa.schema([("block", pa.int64()), ("lang", pa.string()), ("codes", pa.binary()), ("length", pa.int64()), ("words", pa.int64()), ("slot", pa.int32()), ("word", pa.string()), ("n", pa.int64())])
-_PAIR_ROWS = pa.schema([("block", pa.int64()), ("codes", pa.binary()), ("length", pa.int64()), ("slot", pa.int32()), ("head", pa.int64()), ("tail", pa.int64()), ("n", pa.int64())])
-
-
-def _ddl(schema: pa.Schema) -> str:
-    names = {pa.int64(): "long", pa.int32(): "int", pa.string(): "string", pa.binary(): "binary"}
-    return ", ".join(f"{f.name} {names[f.type]}" for f in schema)
-
-
-def _rows(schema: pa.Schema, size: int, /, **columns) -> pa.RecordBatch:
-    """``size`` rows of ``schema``; a single value is repeated, missing columns are null."""
-    arrays = []
-    for field in schema:
-        value = columns.get(field.name)
-        if isinstance(value, np.ndarray | pa.Array):
-            arrays.append(pa.array(value, field.type) if isinstance(value, np.ndarray) else value)
-        else:
-            arrays.append(pa.repeat(pa.scalar(value, field.type), size))
-    return pa.RecordBatch.from_arrays(arrays, schema=schema)
-
-
-def _packed(codes: np.ndarray) -> bytes:
-    return pa.compress(codes.astype(np.int32), codec="zstd", asbytes=True)
+_BLOCKS = "lang string, codes binary, length int, words string, n long"
+_GROUPS = "lang string, phrase string, n long"
+_SUMS = "part int, size int, steps binary, counts binary"
 
 
 def _numbered_words(texts: pa.RecordBatch) -> tuple[np.ndarray, pa.Array]:
@@ -93,41 +70,17 @@ def _numbered_words(texts: pa.RecordBatch) -> tuple[np.ndarray, pa.Array]:
     return np.concatenate(placed)[:-1], chunks[0].dictionary
 
 
-def _word_relation(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Blocks of word numbers, -1 between pieces, and the words of each block with their counts."""
-    block = TaskContext.get().partitionId() << 32
+def _word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks of one language: the place of each word among the different ``words``, from 1, and 0 between pieces."""
     for batch in slices(batches, "text", BLOCK_BYTES):
         for lang in pc.unique(batch["lang"]):
             placed, distinct = _numbered_words(batch.filter(pc.equal(batch["lang"], lang)))
-            n = len(distinct)
-            if not n:
-                continue
-            codes = placed[placed >= 0]
-            yield _rows(_WORD_ROWS, 1, block=block, lang=lang.as_py(), codes=_packed(placed), length=len(placed), words=len(codes))
-            yield _rows(_WORD_ROWS, n, block=block, lang=lang.as_py(), slot=np.arange(n), word=distinct, n=np.bincount(codes, minlength=n))
-            block += 1
-
-
-def _extended(occurrences: pa.Table, frequent: pa.Table) -> pa.Table:
-    """One block's next relation: pairs of frequent groups at adjacent positions, counted."""
-    if not occurrences.num_rows or not frequent.num_rows:
-        return _PAIR_ROWS.empty_table()
-    (row,) = occurrences.to_pylist()
-    codes = np.frombuffer(pa.decompress(row["codes"], row["length"] * 4, codec="zstd"), np.int32)
-    ids, slots = frequent["id"].to_numpy(), frequent["slot"].to_numpy()
-    number = np.full(max(int(codes.max()), int(slots.max())) + 2, -1)
-    number[slots] = np.arange(len(slots))
-    codes = number[codes]  # -1 reads the last entry, which is -1
-    at = np.flatnonzero((codes[:-1] >= 0) & (codes[1:] >= 0))
-    if not len(at):
-        return _PAIR_ROWS.empty_table()
-    pairs, pair, n = np.unique(codes[at] * len(ids) + codes[at + 1], return_inverse=True, return_counts=True)
-    joined = np.full(len(codes) - 1, -1, np.int32)
-    joined[at] = pair
-    return pa.Table.from_batches([
-        _rows(_PAIR_ROWS, 1, block=row["block"], codes=_packed(joined), length=len(joined)),
-        _rows(_PAIR_ROWS, len(pairs), block=row["block"], slot=np.arange(len(pairs)), head=ids[pairs // len(ids)], tail=ids[pairs % len(ids)], n=n),
-    ])
+            if len(distinct):
+                yield pa.RecordBatch.from_pydict({
+                    "lang": pa.array([lang.as_py()], pa.string()), "codes": pa.array([_planes(placed + 1)], pa.binary()),
+                    "length": pa.array([len(placed)], pa.int32()), "words": pa.array([" ".join(distinct.to_pylist())], pa.string()),
+                    "n": pa.array([np.count_nonzero(placed >= 0)], pa.int64()),
+                })
 
 
 def _planes(values: np.ndarray) -> bytes:
@@ -140,6 +93,62 @@ def _from_planes(packed: bytes, size: int) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(4, -1).T).view("<i4").ravel()
 
 
+def _hashed(prints: np.ndarray, size: int, lang: np.ndarray | int) -> np.ndarray:
+    """The hash value of the ``size`` words from each word on, given the words' fingerprints."""
+    value = np.full(max(len(prints) - size + 1, 0), lang, np.uint64)
+    for j in range(size):
+        value = value * np.uint64(0x9E3779B97F4A7C15) + prints[j : len(value) + j]
+    return (mix(value) % np.uint64(HASH_PARTS * PART_VALUES)).astype(np.int64)
+
+
+def _lang_value(lang: str) -> int:
+    return zlib.crc32(lang.encode())
+
+
+def _hashed_phrases(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The hash values of all groups of ``size`` adjacent words in phrases."""
+    for batch in batches:
+        words = Words(batch["phrase"], _WORD)
+        first = words.doc[: max(len(words) - size + 1, 0)]
+        langs = np.array([_lang_value(lang) for lang in batch["lang"].to_pylist()], np.uint64)
+        hashed = _hashed(words.fingerprints(), size, langs[first])[first == words.doc[size - 1 :]]
+        yield pa.RecordBatch.from_pydict({"hash": hashed, "n": np.ones(len(hashed), np.int64)})
+
+
+def _groups(size: int, known: Broadcast | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Lists the groups of ``size`` words of each block with their counts.
+
+    Only those with ``known`` hash values count: of the word itself, or of both parts that are one word shorter.
+    """
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for i in range(batch.num_rows) for row in batch.slice(i, 1).to_pylist()):
+            words = pa.array(row["words"].split(" "), pa.string())
+            codes = _from_planes(row["codes"], row["length"]).astype(np.int64) - 1
+            inside = codes >= 0
+            whole = np.ones(max(len(codes) - size + 1, 0), bool)
+            for j in range(size):
+                whole &= inside[j : len(whole) + j]
+            if known is not None:
+                part = max(size - 1, 1)
+                hashed = _hashed(Words(words, _WORD).fingerprints()[codes], part, _lang_value(row["lang"]))
+                found = (known.value[hashed >> 3] >> (hashed & 7).astype(np.uint8) & 1).astype(bool)
+                whole &= found[: len(whole)] & found[len(found) - len(whole) :]
+            at = np.flatnonzero(whole)
+            group = codes[at]
+            for j in range(1, size):
+                if j > 1:
+                    group = np.unique(group, return_inverse=True)[1]  # small numbers again
+                group = group * len(words) + codes[at + j]
+            _, first, n = np.unique(group, return_index=True, return_counts=True)
+            parts = [words.take(pa.array(codes[at[first] + j])) for j in range(size)]
+            yield pa.RecordBatch.from_pydict({
+                "lang": pa.repeat(pa.scalar(row["lang"], pa.string()), len(n)), "phrase": pc.binary_join_element_wise(*parts, " "), "n": n,
+            })
+
+    return listed
+
+
 def _hash_sums(batches: Iterator[pa.RecordBatch], min_count: int) -> Iterator[pa.RecordBatch]:
     """How often each hash value occurs in many rows: one row per part, with the steps between its values and their counts."""
 
@@ -179,55 +188,61 @@ def _frequent_hashes(rows: pa.Table, min_count: int) -> pa.Table:
     return pa.table({"part": rows["part"][:1], "bits": pa.array([bits], pa.list_(pa.int64()))})
 
 
+def _frequent_values(rows: DataFrame, min_count: int) -> DataFrame:
+    """The hash values of ``rows`` that occur ``min_count`` times: set ``bits`` for each ``part``."""
+    return rows.groupBy("part").applyInArrow(lambda part: _frequent_hashes(part, min_count), "part int, bits array<long>")
+
+
 def _maybe_frequent(rows: DataFrame, key: list[str], min_count: int) -> DataFrame:
     """``rows`` without most groups that occur less than ``min_count`` times; no other group is lost."""
     hashed = F.pmod(F.xxhash64(*key), F.lit(HASH_PARTS * PART_VALUES))
-    sums = rows.select(hashed.alias("hash"), "n").mapInArrow(lambda batches: _hash_sums(batches, min_count), "part int, size int, steps binary, counts binary")
-    frequent = sums.groupBy("part").applyInArrow(lambda part: _frequent_hashes(part, min_count), "part int, bits array<long>")
+    sums = rows.select(hashed.alias("hash"), "n").mapInArrow(lambda batches: _hash_sums(batches, min_count), _SUMS)
+    frequent = _frequent_values(sums, min_count)
     part, value = F.floor(hashed / PART_VALUES).cast("int"), F.pmod(hashed, F.lit(PART_VALUES))
     bit = F.getbit(F.get("bits", F.floor(value / 64).cast("int")), F.pmod(value, F.lit(64)).cast("int"))
     return rows.join(F.broadcast(frequent.withColumnRenamed("part", "_part")), (part == F.col("_part")) & (bit == 1), "left_semi")
 
 
-def _frequent(relation: DataFrame, key: list[str], min_count: int) -> DataFrame:
-    """Groups that occur ``min_count`` times in all blocks: a row for each block they occur in.
-
-    ``id`` is the number of the group's first row, which has ``named``.
-    """
-    group = Window.partitionBy(*key)
-    rows = _maybe_frequent(relation.where("slot is not null").select("block", "slot", "n", *key), key, min_count)
-    rows = rows.select("*", F.monotonically_increasing_id().alias("row"))
-    counted = rows.select("block", "slot", *key, "row", F.sum("n").over(group).alias("a"), F.min("row").over(group).alias("id"))
-    return counted.where(F.col("a") >= min_count).select("block", "slot", "id", "a", *key, (F.col("row") == F.col("id")).alias("named"))
+def _known(phrases: DataFrame, size: int) -> Broadcast:
+    """The hash values of all groups of ``size`` words in ``phrases``, as set bits: 16 MB for any number of phrases."""
+    sums = phrases.select("lang", "phrase").mapInArrow(lambda batches: _hash_sums(_hashed_phrases(batches, size), 1), _SUMS)
+    found = _frequent_values(sums, 1).toArrow()
+    bits = np.zeros((HASH_PARTS, PART_VALUES // 64), "<i8")
+    for part, values in zip(found["part"].to_pylist(), found["bits"]):
+        bits[part] = values.values.to_numpy()
+    return phrases.sparkSession.sparkContext.broadcast(bits.view(np.uint8).ravel())
 
 
 def frequent_phrases(documents: DataFrame, *, min_count: int, longest: int) -> tuple[list[DataFrame], DataFrame]:
     """Tables of the frequent phrases of 1, 2, ... words, and the number ``n`` of words per ``lang``.
 
-    Columns: ``id`` (within the length), ``lang``, ``phrase``, ``last`` word, count ``a``, the
-    counts of its first 1, 2, ... words (``heads``) and of its last 1, 2, ... words
-    (``tails``), and the ids ``head`` and ``tail`` of its parts without the last and first word.
+    Columns: ``lang``, ``phrase``, count ``a``, the counts of its first 1, 2, ... words (``heads``) and of its
+    last 1, 2, ... words (``tails``), and its parts ``head`` and ``tail`` without the last and first word.
+    Of single words there are only those that longer phrases are made of.
     """
     texts = documents.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string").alias("text"))
-    relation = stored(texts.mapInArrow(_word_relation, _ddl(_WORD_ROWS)), "word-relation", COMPACT)
-    sizes = relation.where("slot is null").groupBy("lang").agg(F.sum("words").alias("n"))
-    found = stored(_frequent(relation, ["lang", "word"], min_count), "frequent-words")
-    named = found.where("named")
-    none = F.lit(None).cast("long")
-    phrases = [named.select("id", "lang", F.col("word").alias("phrase"), F.col("word").alias("last"), "a", F.array("a").alias("heads"), F.array("a").alias("tails"), none.alias("head"), none.alias("tail"))]
-    for length in range(2, longest + 1):
-        occurrences = relation.where("slot is null").select("block", "codes", "length").groupBy("block")
-        joined = occurrences.cogroup(found.select("block", "slot", "id").groupBy("block")).applyInArrow(_extended, _ddl(_PAIR_ROWS))
-        relation = stored(joined, f"relation-{length}", COMPACT)
-        found = stored(_frequent(relation, ["head", "tail"], min_count), f"frequent-{length}")
-        parts = phrases[-1]
-        head = parts.select(F.col("id").alias("head"), "lang", F.col("phrase").alias("start"), "heads")
-        tail = parts.select(F.col("id").alias("tail"), "last", "tails")
-        grown = found.where("named").select("id", "a", "head", "tail").join(head, "head").join(tail, "tail").select(
-            "id", "lang", F.concat_ws(" ", "start", "last").alias("phrase"), "last", "a",
-            F.concat("heads", F.array("a")).alias("heads"), F.concat("tails", F.array("a")).alias("tails"), "head", "tail",
+    blocks = stored(texts.mapInArrow(_word_blocks, _BLOCKS), "word-blocks", {"compression": "zstd"})
+    sizes = blocks.groupBy("lang").agg(F.sum("n").alias("n"))
+
+    def counted(size: int, known: Broadcast | None) -> DataFrame:
+        groups = blocks.mapInArrow(_groups(size, known), _GROUPS)
+        if size > 1:
+            groups = _maybe_frequent(groups, ["lang", "phrase"], min_count)
+        total = groups.groupBy("lang", "phrase").agg(F.sum("n").alias("a")).where(F.col("a") >= min_count)
+        return stored(total, f"frequent-{size}")
+
+    found = counted(2, None)
+    phrases = [counted(1, _known(found, 1)).select("lang", "phrase", "a", F.array("a").alias("heads"), F.array("a").alias("tails"))]
+    for size in range(2, longest + 1):
+        if size > 2:
+            found = counted(size, _known(found, size - 1))
+        head = phrases[-1].select("lang", F.col("phrase").alias("head"), "heads")
+        tail = phrases[-1].select("lang", F.col("phrase").alias("tail"), "tails")
+        parts = found.select("*", F.substring_index("phrase", " ", size - 1).alias("head"), F.substring_index("phrase", " ", 1 - size).alias("tail"))
+        grown = parts.join(head, ["lang", "head"]).join(tail, ["lang", "tail"]).select(
+            "lang", "phrase", "a", F.concat("heads", F.array("a")).alias("heads"), F.concat("tails", F.array("a")).alias("tails"), "head", "tail",
         )
-        phrases.append(stored(grown, f"phrases-{length}"))
+        phrases.append(stored(grown, f"phrases-{size}"))
         if phrases[-1].isEmpty():
             break
     return phrases, sizes
@@ -250,8 +265,8 @@ def find_collocations(documents: DataFrame, *, min_count: int = 100, longest: in
     for length, found in enumerate(phrases[1:], 2):
         if length < len(phrases):
             # The phrases one word longer suffice: what a longer one covers, they cover too.
-            longer = phrases[length].select("a", F.explode(F.array("head", "tail")).alias("id"))
-            found = found.join(longer.groupBy("id").agg(F.max("a").alias("longer")), "id", "left")
+            longer = phrases[length].select("lang", "a", F.explode(F.array("head", "tail")).alias("phrase"))
+            found = found.join(longer.groupBy("lang", "phrase").agg(F.max("a").alias("longer")), ["lang", "phrase"], "left")
             found = found.where(F.coalesce(F.col("longer") * 100 < F.col("a") * covered_percent, F.lit(True)))
         part = found.select("lang", "phrase", "a", "heads", "tails")
         candidates = part if candidates is None else candidates.unionByName(part)

@@ -104,6 +104,14 @@ def test_rare_groups_are_not_counted_over_all_blocks(spark, monkeypatch):
     assert len(kept) < 60
 
 
+def test_only_words_of_frequent_phrases_are_counted_over_all_blocks(spark):
+    # "often" is frequent, but next to another word each time; "new york" is frequent in one language only.
+    rows = [("en", f"often w{i}, new york") for i in range(30)] + [("de", f"new w{i}, york") for i in range(30)]
+    found, _ = collocations.frequent_phrases(spark.createDataFrame(rows, "lang string, text string"), min_count=20, longest=3)
+    assert sorted((r["lang"], r["phrase"], r["a"]) for r in found[0].collect()) == [("en", "new", 30), ("en", "york", 30)]
+    assert [(r["lang"], r["phrase"], r["heads"], r["tails"]) for r in found[1].collect()] == [("en", "new york", [30, 30], [30, 30])]
+
+
 def test_no_texts_give_no_collocations(spark):
     for rows in ([], [("en", None), (None, "")]):
         assert find_collocations(spark.createDataFrame(rows, "lang string, text string")).count() == 0
