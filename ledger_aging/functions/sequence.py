@@ -43,6 +43,7 @@ def running_totals(
     chunk_attributes: DataFrame | None = None,
     group_totals: dict[str, Column] | None = None,
     null_groups: bool = True,
+    tasks: int = 0,
 ) -> DataFrame:
     """Add for each name in ``values`` the sum of its expression over the rows of the same ``by`` group up to this row.
 
@@ -61,6 +62,8 @@ def running_totals(
 
     ``null_groups=False`` states that no ``by`` or ``chunk`` value is NULL: the totals are
     then joined by plain equality, which keeps the partitioning of ``df``.
+
+    ``tasks``: number of partitions for the per-chunk table, for many small groups; 0 leaves it to Spark.
     """
     by = list(by)
 
@@ -84,6 +87,8 @@ def running_totals(
         *[F.sum(f"_value_{out}").alias(f"_sum_{out}") for out in values],
         *[F.sum(expr).alias(f"_gt_{name}") for name, expr in group_totals.items()],
     )
+    if tasks:
+        totals = totals.repartition(tasks, *by)
     before = Window.partitionBy(*by).orderBy(*chunk_order).rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*by)
     offsets = totals.select(

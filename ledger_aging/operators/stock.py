@@ -75,6 +75,11 @@ def scoped_movements(
     should hold are cut into chunks of the posting sequence; all others are one chunk, 0.  The number of
     partitions follows the length of the ledger, so that the memory of a task stays bounded.
     """
+    return _scoped_in_tasks(movements, aging_date, item_from, item_to, whs_from, whs_to)[0]
+
+
+def _scoped_in_tasks(movements: DataFrame, aging_date, item_from="", item_to="", whs_from="", whs_to="") -> tuple[DataFrame, int]:
+    """``scoped_movements`` and its number of partitions, 0 for a ledger that Spark may divide as it likes."""
     # Rows without an item or warehouse code can never be placed in a report; stating that
     # here keeps every consumer of the de-duplicated ledger on one identical plan, so the
     # de-duplicating shuffle runs once and is reused.
@@ -95,8 +100,9 @@ def scoped_movements(
     tasks = sum(r["n"] for r in sizes) // ROWS_PER_TASK
     if tasks:
         # A fixed number: Spark would merge partitions by their packed size, which says little about memory.
-        return placed.repartition(max(tasks, placed.sparkSession.sparkContext.defaultParallelism), *PAIR, "chunk").distinct()
-    return placed.repartition(*PAIR, "chunk").distinct()
+        tasks = max(tasks, placed.sparkSession.sparkContext.defaultParallelism)
+        return placed.repartition(tasks, *PAIR, "chunk").distinct(), tasks
+    return placed.repartition(*PAIR, "chunk").distinct(), 0
 
 
 def balance_columns(quantity: Column, value: Column) -> dict[str, Column]:
@@ -144,12 +150,13 @@ def registered_pairs(item_warehouses: DataFrame) -> DataFrame:
     return broadcast_if_small(item_warehouses.select(*PAIR)).distinct()
 
 
-def with_newer_quantity(scoped: DataFrame, pair_attributes: DataFrame, cutoffs=None) -> DataFrame:
+def with_newer_quantity(scoped: DataFrame, pair_attributes: DataFrame, cutoffs=None, tasks: int = 0) -> DataFrame:
     """Receipts of ``scoped`` with ``newer_qty``: the pair's receipts with a strictly greater ``trans_num``.
 
     NULL for the newest receipt; receipts sharing a ``trans_num`` never count each other.
     Pairs missing from ``pair_attributes`` drop; its other columns are carried along.
     With ``cutoffs`` there is one such total per date, ``newer_qty0`` and so on, over the receipts dated by then.
+    ``tasks`` is the number of partitions for the totals of the pairs; 0 leaves it to Spark.
 
     The running total runs over every distinct movement, issues adding NULL, and the
     receipts are selected afterwards: the de-duplicated ledger then feeds this total and
@@ -171,6 +178,7 @@ def with_newer_quantity(scoped: DataFrame, pair_attributes: DataFrame, cutoffs=N
         dtype=AMOUNT,
         chunk_attributes=pair_attributes,
         null_groups=False,
+        tasks=tasks,
     )
     return totals.where(is_receipt).drop("chunk")
 
@@ -306,21 +314,33 @@ def aging_at_cutoffs(tables, cutoffs) -> DataFrame:
     conditional sum per date, so no movement is copied; only receipts still in stock at a date go on
     from there, and the newest receipt of each pair, which keeps pairs without stock in the report.
     The rows equal those of ``stock_aging`` at each cut-off (without the names).
+
+    With a long ledger the pairs are many too, and small when packed.  They are then dealt out to as many tasks
+    as the ledger at every step, for Spark would merge them to a few tasks that need much memory.
     """
     dates = sorted({as_date(c) for c in cutoffs})
-    scoped = scoped_movements(tables["stock_movements"], dates[-1])
+    scoped, tasks = _scoped_in_tasks(tables["stock_movements"], dates[-1])
     quantity, value = zero_if_null("in_qty") - zero_if_null("out_qty"), zero_if_null("trans_value")
 
+    def dealt(rows: DataFrame, *keys: str, times: int = 1) -> DataFrame:
+        return rows.repartition(tasks * times, *keys) if tasks else rows
+
     def sum_by(amount: Column, date: dt.date) -> Column:
         return F.coalesce(F.sum(F.when(F.col("doc_date") <= F.lit(date), amount)), F.lit(0))
 
-    sums = scoped.groupBy(*PAIR).agg(
-        F.array(*[F.struct(sum_by(quantity, d).alias("q"), sum_by(value, d).alias("v")) for d in dates]).alias("sums")
+    # Summed up where the movements lie first: one row per pair, or per chunk of a busy pair.
+    parts = scoped.groupBy(*PAIR, "chunk").agg(
+        *[sum_by(amount, d).alias(f"{name}{i}") for i, d in enumerate(dates) for name, amount in (("q", quantity), ("v", value))]
+    )
+    kinds = dict(parts.dtypes)
+    sums = dealt(parts, "item_code").groupBy(*PAIR).agg(
+        F.array(*[F.struct(*[F.sum(f"{name}{i}").cast(kinds[f"{name}{i}"]).alias(name) for name in "qv"]) for i in range(len(dates))]).alias("sums")
     )
     known = sums.where(F.exists("sums", lambda s: (s.q != 0) | (s.v != 0))).join(
         broadcast_if_small(tables["item_master"].select("item_code")), "item_code", "left_semi"
-    ).join(registered_pairs(tables["item_warehouses"]), PAIR, "left_semi")
-    layers = with_newer_quantity(scoped, known, dates)
+    )
+    known = dealt(known, *PAIR).join(registered_pairs(tables["item_warehouses"]), PAIR, "left_semi")
+    layers = with_newer_quantity(scoped, known, dates, tasks)
 
     def at(i: int, date: dt.date) -> Column:
         sums, newer = F.get("sums", F.lit(i)), F.col(f"newer_qty{i}")
@@ -334,6 +354,7 @@ def aging_at_cutoffs(tables, cutoffs) -> DataFrame:
 
     held = F.array_compact(F.array(*[at(i, d) for i, d in enumerate(dates)]))
     held = layers.select(*PAIR, "doc_date", F.explode(held).alias("held")).select(*PAIR, "doc_date", "held.*")
+    held = dealt(held, *PAIR, "cutoff", times=len(dates))
     return valued_pairs(held, F.col("cutoff"), [*PAIR, "cutoff"])
 
 

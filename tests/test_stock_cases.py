@@ -185,3 +185,14 @@ def test_aging_at_many_dates_with_busy_pairs_and_large_masters(spark, monkeypatc
     monkeypatch.setattr(stock, "ROWS_PER_TASK", 50)
     aging = stock.aging_at_cutoffs(tables, dates).select("cutoff", *columns)
     assert sorted(repr(tuple(r)) for r in aging.collect()) == expected
+
+
+def test_many_pairs_are_not_merged_to_few_tasks(spark, monkeypatch):
+    pairs = [(n, f"I{n}", "W1", D, Decimal(5), Decimal(0), Decimal(10), 20, None, dt.datetime(2024, 7, 1), None) for n in range(1, 1001)]
+    tables = tables_for(spark, [], extra_rows=pairs)
+    tables["item_master"] = spark.createDataFrame([(f"I{n}", "Widget", 1, "EA", "Y", D) for n in range(1, 1001)], schemas.ITEM_MASTER)
+    tables["item_warehouses"] = spark.createDataFrame([(f"I{n}", "W1", None, None, "N") for n in range(1, 1001)], schemas.ITEM_WAREHOUSES)
+    monkeypatch.setattr(stock, "ROWS_PER_TASK", 100)
+    aging = stock.aging_at_cutoffs(tables, [D, D + dt.timedelta(days=1)])
+    assert aging.count() == 2000
+    assert aging.rdd.getNumPartitions() == 20  # ten tasks for each date
