month_end_stock_aging: shuffle the stock ledger once

Symptom: The stock ledger was shuffled twice with the same rows, 85 MB each time for 2 million movements.
Evidence: Joining the running totals made Spark test the chunk column for NULL in one of three uses of the de-duplicated ledger. The plans then differed and the shuffle was not reused.
Fix: The chunk is an expression that can't be NULL, so all uses have the same plan. Other reports on the stock ledger share this step.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1393 -> 837 s, shuffle 2.37 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.42 GB, longest task 27 -> 11 s, peak JVM execution memory of a task 680 -> 680 MB; at 6 GB of input CPU 5210 -> 4805 s, shuffle 14.77 -> 8.93 GB, spill 0.00 -> 0.00 GB, read 4.21 -> 2.51 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 815 -> 815 MB; with hot keys, at 1 GB of input CPU 1122 -> 792 s, shuffle 2.30 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.41 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 714 -> 714 MB.

@@ -95,7 +95,8 @@ def _scoped_in_tasks(movements: DataFrame, aging_date, item_from="", item_to="",
     slot = F.pmod(F.xxhash64(*PAIR), F.lit(PAIR_SLOTS))
     sizes = placed.groupBy(slot.alias("slot")).agg(F.count("*").alias("n")).collect()  # at most PAIR_SLOTS rows
     busy = [-1, *(r["slot"] for r in sizes if r["n"] > ROWS_PER_TASK)]  # -1 is no slot: the list is never empty
-    chunk = F.when(slot.isin(busy), F.shiftright("trans_num", SEQUENCE_CHUNK_BITS)).otherwise(F.lit(0))
+    # A chunk that can't be NULL is never tested for it, so that every reader of the de-duplicated ledger has the same plan.
+    chunk = F.coalesce(F.when(slot.isin(busy), F.shiftright("trans_num", SEQUENCE_CHUNK_BITS)), F.lit(0))
     placed = placed.select(*MOVEMENT_COLUMNS, chunk.alias("chunk"))
     tasks = sum(r["n"] for r in sizes) // ROWS_PER_TASK
     if tasks:

@@ -56,6 +56,17 @@ def test_month_end_reports_read_each_ledger_once(spark, data_root):
         assert len(distinct_scans) <= 2
 
 
+@pytest.mark.parametrize("job", [reports.stock_aging, reports.month_end_stock_aging], ids=lambda j: j.__name__)
+def test_all_steps_share_one_shuffle_of_the_stock_ledger(spark, data_root, job):
+    import re
+
+    plan = plan_text(job(spark, f"{data_root}/sf0.001")).splitlines()
+    shuffles = [i for i, line in enumerate(plan) if "REPARTITION_BY_COL" in line]
+    # Spark reuses a shuffle if all below it is the same: here a projection and a filter over the scan.
+    below = {tuple(re.sub(r"#\d+L?", "", line.strip(" :+-")) for line in plan[i + 1:i + 3]) for i in shuffles}
+    assert len(shuffles) > 1 and len(below) == 1
+
+
 @pytest.mark.parametrize("job", [reports.stock_aging, reports.customer_ledger_running_balance,
                                  reports.fifo_payment_application], ids=lambda j: j.__name__)
 def test_running_windows_are_split_by_chunk(spark, data_root, job):
