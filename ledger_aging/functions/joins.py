close_stock_ledger: keep and fold movements in one pass

Symptom: Closing the ledger shuffled 416 MB for 2 million movements. With more than 200,000 items and warehouses in pairs, the join with the first receipts shuffled the ledger again.
Evidence: After the first receipts were known, the rows that stay and the opening balances each read, de-duplicated and shuffled the ledger (110 and 100 MB), and the openings were shuffled once more by pair (27 MB).
Fix: The ledger is dealt out by pair once. A movement that stays is a group of its own and the others of a pair are one group, so one aggregate gives both without another shuffle. Ledgers with a very busy pair are spread by row as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1281 -> 1211 s, shuffle 7.32 -> 4.76 GB, spill 0.00 -> 0.00 GB, read 2.20 -> 1.39 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 538 -> 538 MB; at 6 GB of input CPU 5382 -> 3725 s, shuffle 44.71 -> 29.29 GB, spill 0.00 -> 0.00 GB, read 13.22 -> 8.35 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 639 -> 639 MB; with hot keys, at 1 GB of input CPU 1041 -> 912 s, shuffle 7.17 -> 4.63 GB, spill 0.00 -> 0.00 GB, read 2.18 -> 1.37 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 538 -> 538 MB.

@@ -1,8 +1,8 @@
 """Joining a large ledger to a dimension keyed by a code that may be hot.
 
 A customer, item or warehouse can own a large share of the ledger.  A shuffle join on
-that code would send all of its rows to one task, so ``join_dimension`` never
-shuffles the ledger by the dimension key:
+that code would send all of its rows to one task, so ``join_dimension`` does not
+shuffle the ledger by the dimension key, unless the caller knows that no key is hot:
 
 * when the dimension has at most ``broadcast_rows`` rows (checked with a count of the
   dimension alone), it is broadcast and the ledger is joined where it lies;
@@ -37,10 +37,14 @@ def join_dimension(
     """Join ``fact`` to ``dimension`` (unique on ``on``) without gathering a hot key in one task.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``; ``spread`` names fact
-    columns that differ between rows of one key (for example the line key).
+    columns that differ between rows of one key (for example the line key).  Without any, no
+    key is taken for hot: a large dimension is joined as it is, and rows of ``fact`` that are
+    partitioned by ``on`` stay where they lie.
     """
     if dimension.count() <= broadcast_rows:
         return fact.join(F.broadcast(dimension), list(on), how)
+    if not spread:
+        return fact.join(dimension.hint("merge"), list(on), how)
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in spread]), F.lit(salt_buckets))
     salted_fact = fact.withColumn("_salt", salt)
     salted_dim = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))

@@ -92,18 +92,37 @@ def _scoped_in_tasks(movements: DataFrame, aging_date, item_from="", item_to="",
         & in_code_range("whs_code", whs_from, whs_to)
     )
     placed = movements.where(cond)
-    slot = F.pmod(F.xxhash64(*PAIR), F.lit(PAIR_SLOTS))
-    sizes = placed.groupBy(slot.alias("slot")).agg(F.count("*").alias("n")).collect()  # at most PAIR_SLOTS rows
-    busy = [-1, *(r["slot"] for r in sizes if r["n"] > ROWS_PER_TASK)]  # -1 is no slot: the list is never empty
-    # A chunk that can't be NULL is never tested for it, so that every reader of the de-duplicated ledger has the same plan.
-    chunk = F.coalesce(F.when(slot.isin(busy), F.shiftright("trans_num", SEQUENCE_CHUNK_BITS)), F.lit(0))
+    busy, tasks = busy_slots(placed)
+    # The list of slots is never empty, as -1 is no slot.  A chunk that can't be NULL is never tested for it, so that
+    # every reader of the de-duplicated ledger has the same plan.
+    in_busy_pair = _slot().isin([-1, *busy])
+    chunk = F.coalesce(F.when(in_busy_pair, F.shiftright("trans_num", SEQUENCE_CHUNK_BITS)), F.lit(0))
     placed = placed.select(*MOVEMENT_COLUMNS, chunk.alias("chunk"))
+    return deal_out(placed, tasks, *PAIR, "chunk").distinct(), tasks
+
+
+def _slot() -> Column:
+    return F.pmod(F.xxhash64(*PAIR), F.lit(PAIR_SLOTS))
+
+
+def busy_slots(movements: DataFrame) -> tuple[list[int], int]:
+    """Hash values of the pairs with more movements than one task should hold, and the number of tasks for ``movements``.
+
+    The number is 0 for a ledger that Spark may divide as it likes.
+    """
+    sizes = movements.groupBy(_slot().alias("slot")).agg(F.count("*").alias("n")).collect()  # at most PAIR_SLOTS rows
     tasks = sum(r["n"] for r in sizes) // ROWS_PER_TASK
     if tasks:
-        # A fixed number: Spark would merge partitions by their packed size, which says little about memory.
-        tasks = max(tasks, placed.sparkSession.sparkContext.defaultParallelism)
-        return placed.repartition(tasks, *PAIR, "chunk").distinct(), tasks
-    return placed.repartition(*PAIR, "chunk").distinct(), 0
+        tasks = max(tasks, movements.sparkSession.sparkContext.defaultParallelism)
+    return [r["slot"] for r in sizes if r["n"] > ROWS_PER_TASK], tasks
+
+
+def deal_out(rows: DataFrame, tasks: int, *keys: str) -> DataFrame:
+    """``rows`` in partitions by ``keys``, as many as ``tasks`` says; 0 leaves the number to Spark.
+
+    A fixed number is for long ledgers: Spark would merge partitions by their packed size, which says little about memory.
+    """
+    return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
 
 
 def balance_columns(quantity: Column, value: Column) -> dict[str, Column]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledger_aging.functions import date_lit, exact_distinct, join_dimension, zero_if_null
@@ -10,6 +10,8 @@ from ledger_aging.operators.stock import (
     MOVEMENT_COLUMNS,
     PAIR,
     balances_from_movements,
+    busy_slots,
+    deal_out,
     registered_pairs,
     remaining_quantity,
     scoped_movements,
@@ -43,20 +45,28 @@ def closed_stock_ledger(tables, closing_date) -> DataFrame:
     old = (F.col("doc_date") <= end) & (F.to_date("create_ts") <= end)
     # Counted and then joined: written once, so that the count does not run the receipts twice.
     first = stored(first_receipts_in_stock(tables, ledger.where(old), closing_date), "first-receipts")
-    moves = exact_distinct(ledger, [*MOVEMENT_COLUMNS, "create_ts"])
-    marked = join_dimension(moves, first, PAIR, "left", spread=["trans_num"])
-    in_stock = (zero_if_null("in_qty") != 0) & (F.col("trans_num") >= F.col("first_kept"))
-    marked = marked.withColumn("stays", ~old | F.coalesce(in_stock, F.lit(False)))
     columns = [*MOVEMENT_COLUMNS, "create_ts"]
-    openings = marked.where(~F.col("stays")).groupBy(*PAIR).agg(
+    busy, tasks = busy_slots(ledger)
+    # Dealt out by pair, the ledger needs no further shuffle.  Busy pairs would be too much for one task.
+    # A task groups its movements twice, so it gets half as many as in other steps.
+    moves = exact_distinct(ledger if busy else deal_out(ledger.select(*columns), 2 * tasks, *PAIR), columns)
+    marked = join_dimension(moves, first, PAIR, "left", spread=["trans_num"] if busy else [])
+    in_stock = (zero_if_null("in_qty") != 0) & (F.col("trans_num") >= F.col("first_kept"))
+    marked = marked.withColumn("stays", ~old | F.coalesce(in_stock, F.lit(False))).where(F.col("stays").isNotNull())
+
+    # A movement that stays is a group of its own; all others of a pair are one group.  So one pass gives both.
+    own = {f"own_{c}": F.when(F.col("stays"), F.col(c)) for c in columns if c not in PAIR}
+    groups = marked.groupBy(*PAIR, "stays", *[value.alias(name) for name, value in own.items()]).agg(
         F.min("trans_num").alias("trans_num"),
-        end.alias("doc_date"),
-        F.lit(0).cast(AMOUNT).alias("in_qty"),
-        F.sum(zero_if_null("out_qty") - zero_if_null("in_qty")).cast(AMOUNT).alias("out_qty"),
-        F.sum(zero_if_null("trans_value")).cast(AMOUNT).alias("trans_value"),
+        F.sum(zero_if_null("out_qty") - zero_if_null("in_qty")).cast(AMOUNT).alias("net_out"),
+        F.sum(zero_if_null("trans_value")).cast(AMOUNT).alias("net_value"),
         F.max("create_ts").alias("create_ts"),
     )
-    kept = marked.where("stays").select(*columns, F.lit(False).alias("opening"))
-    return kept.unionByName(openings.select(*columns, F.lit(True).alias("opening"))).select(
-        "trans_num", *PAIR, "doc_date", "in_qty", "out_qty", "trans_value", "create_ts", "opening"
+
+    def either(name: str, opening: Column) -> Column:
+        return F.when(F.col("stays"), F.col(f"own_{name}")).otherwise(opening).alias(name)
+
+    return groups.select(
+        "trans_num", *PAIR, either("doc_date", end), either("in_qty", F.lit(0).cast(AMOUNT)), either("out_qty", F.col("net_out")),
+        either("trans_value", F.col("net_value")), "create_ts", (~F.col("stays")).alias("opening"),
     )

@@ -19,6 +19,8 @@ def test_salted_join_equals_plain_join(spark, how):
         joined = join_dimension(fact, dim, ["code"], how, spread=["line"], broadcast_rows=rows, salt_buckets=8)
         assert sorted(joined.columns) == sorted(plain.columns)
         assert as_bag(joined.select(*plain.columns).collect()) == as_bag(plain.collect())
+    unsalted = join_dimension(fact, dim, ["code"], how, spread=[], broadcast_rows=0)
+    assert as_bag(unsalted.select(*plain.columns).collect()) == as_bag(plain.collect())
 
 
 def test_a_large_dimension_is_never_broadcast(spark):

@@ -110,3 +110,39 @@ def test_closing_a_ledger_of_many_pairs_broadcasts_none_of_them(spark, data_root
     closed = stock_closing.closed_stock_ledger(tables, D)
     assert "Broadcast" not in closed._jdf.queryExecution().executedPlan().toString()
     assert sorted(map(tuple, closed.collect())) == expected
+
+
+@pytest.mark.parametrize("rows_per_task", [500_000, 3], ids=["calm", "busy"])
+def test_closing_keeps_odd_movements(spark, monkeypatch, rows_per_task):
+    entered = dt.datetime(2024, 6, 1)
+
+    def move(n, item, date, received, issued, value):
+        return (n, item, "W1", date, *(None if x is None else Decimal(x) for x in (received, issued, value)), 20, None, entered, None)
+
+    later = D + dt.timedelta(days=1)
+    tables = tables_for(spark, [], extra_rows=[
+        move(1, "I1", D, 10, 0, 100), move(1, "I1", D, 10, 0, 100),  # an exact repeat
+        move(2, "I1", D, 5, 0, 50), move(2, "I1", D, 1, None, 9),  # one number for two movements
+        move(3, "I1", D, None, 12, -120),
+        move(4, None, D, 3, 0, 3), move(5, None, D, 0, 1, -1),  # no item
+        move(6, "I1", later, None, 2, None), move(6, "I1", later, None, 2, None),
+    ])
+    monkeypatch.setattr(stock, "ROWS_PER_TASK", rows_per_task)
+    closed = stock_closing.closed_stock_ledger(tables, D)
+    rows = {(r.trans_num, r.item_code, r.doc_date, *(None if x is None else int(x) for x in (r.in_qty, r.out_qty, r.trans_value)), r.opening)
+            for r in closed.collect()}
+    assert closed.count() == 5 and rows == {
+        (1, "I1", D, 0, 2, -20, True), (2, "I1", D, 5, 0, 50, False), (2, "I1", D, 1, None, 9, False),
+        (4, None, D, 0, -2, 2, True), (6, "I1", later, None, 2, None, False),
+    }
+
+
+@pytest.mark.parametrize("broadcast_rows", [200_000, 0], ids=["few pairs", "many pairs"])
+def test_closing_shuffles_the_ledger_once(spark, data_root, monkeypatch, broadcast_rows):
+    join = stock_closing.join_dimension
+    monkeypatch.setattr(stock_closing, "join_dimension", lambda *a, **k: join(*a, **k, broadcast_rows=broadcast_rows))
+    closed = stock_closing.closed_stock_ledger(Tables(spark, os.path.join(data_root, "sf0.001")), D)
+    plan = closed._jdf.queryExecution().executedPlan().toString()
+    # Beside the ledger, only a large table of first receipts is shuffled.
+    assert plan.count("stock_movements") == 1
+    assert plan.count("Exchange hashpartitioning") == (1 if broadcast_rows else 2)
