month_end_stock_aging: take balances from the pass of the running totals

Symptom: Aging at several dates read the shuffled stock ledger three times, 85 MB each for 2 million movements, and worked out on-hand quantity and average cost for every receipt and date.
Evidence: Balances per item and warehouse, totals of later receipts, and the receipts themselves each de-duplicated the same shuffle output again. The stage that joins them took half of the CPU time.
Fix: Balances are summed in the pass that already makes the totals per pair. On-hand quantity and cost are worked out there once per pair and date, then joined to the receipts. Snapshots of stock aging share this.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1393 -> 837 s, shuffle 2.37 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.42 GB, longest task 27 -> 11 s, peak JVM execution memory of a task 680 -> 680 MB; at 6 GB of input CPU 5210 -> 4805 s, shuffle 14.77 -> 8.93 GB, spill 0.00 -> 0.00 GB, read 4.21 -> 2.51 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 815 -> 815 MB; with hot keys, at 1 GB of input CPU 1122 -> 792 s, shuffle 2.30 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.41 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 714 -> 714 MB.

@@ -42,6 +42,7 @@ def running_totals(
     dtype: T.DataType | None = None,
     chunk_attributes: DataFrame | None = None,
     group_totals: dict[str, Column] | None = None,
+    group_columns: dict[str, Column] | None = None,
     null_groups: bool = True,
     tasks: int = 0,
 ) -> DataFrame:
@@ -60,6 +61,9 @@ def running_totals(
     ``group_totals``: name -> expression summed over the whole group and added to every
     row; computed from the same per-chunk table, so ``df`` is not read again.
 
+    ``group_columns``: name -> expression over the ``group_totals``, computed in the per-chunk table and not
+    for every row; the rows then get these columns in place of the totals.
+
     ``null_groups=False`` states that no ``by`` or ``chunk`` value is NULL: the totals are
     then joined by plain equality, which keeps the partitioning of ``df``.
 
@@ -95,6 +99,8 @@ def running_totals(
         *by, *chunk_names, *[F.sum(f"_sum_{out}").over(before).alias(f"_earlier_{out}") for out in values],
         *[F.sum(f"_gt_{name}").over(whole).alias(name) for name in group_totals],
     )
+    if group_columns:
+        offsets = offsets.withColumns(group_columns).drop(*group_totals)
     if chunk_attributes is not None:
         attrs = chunk_attributes.select(*[F.col(c).alias(f"_attr_{c}") if c in by else F.col(c)
                                           for c in chunk_attributes.columns])

@@ -170,13 +170,22 @@ def registered_pairs(item_warehouses: DataFrame) -> DataFrame:
     return broadcast_if_small(item_warehouses.select(*PAIR)).distinct()
 
 
-def with_newer_quantity(scoped: DataFrame, pair_attributes: DataFrame, cutoffs=None, tasks: int = 0) -> DataFrame:
+def with_newer_quantity(
+    scoped: DataFrame,
+    pair_attributes: DataFrame,
+    cutoffs=None,
+    tasks: int = 0,
+    pair_sums: dict[str, Column] | None = None,
+    pair_columns: dict[str, Column] | None = None,
+) -> DataFrame:
     """Receipts of ``scoped`` with ``newer_qty``: the pair's receipts with a strictly greater ``trans_num``.
 
     NULL for the newest receipt; receipts sharing a ``trans_num`` never count each other.
     Pairs missing from ``pair_attributes`` drop; its other columns are carried along.
     With ``cutoffs`` there is one such total per date, ``newer_qty0`` and so on, over the receipts dated by then.
     ``tasks`` is the number of partitions for the totals of the pairs; 0 leaves it to Spark.
+    ``pair_sums`` (name -> expression) are summed over all movements of the pair, issues too, in the pass that the totals take.
+    ``pair_columns`` are made from these sums once per pair and carried along in their place.
 
     The running total runs over every distinct movement, issues adding NULL, and the
     receipts are selected afterwards: the de-duplicated ledger then feeds this total and
@@ -186,8 +195,9 @@ def with_newer_quantity(scoped: DataFrame, pair_attributes: DataFrame, cutoffs=N
     values = {"newer_qty": F.when(is_receipt, F.col("in_qty"))}
     if cutoffs is not None:
         values = {f"newer_qty{i}": F.when(is_receipt & (F.col("doc_date") <= F.lit(d)), F.col("in_qty")) for i, d in enumerate(cutoffs)}
+    amounts = ["in_qty", "out_qty", "trans_value"] if pair_sums else ["in_qty"]
     totals = running_totals(
-        scoped.select("trans_num", "item_code", "whs_code", "doc_date", "in_qty", "chunk"),
+        scoped.select("trans_num", "item_code", "whs_code", "doc_date", *amounts, "chunk"),
         by=PAIR,
         order=[F.col("trans_num").desc()],
         chunk=[F.col("chunk")],
@@ -197,10 +207,12 @@ def with_newer_quantity(scoped: DataFrame, pair_attributes: DataFrame, cutoffs=N
         descending=True,
         dtype=AMOUNT,
         chunk_attributes=pair_attributes,
+        group_totals=pair_sums,
+        group_columns=pair_columns,
         null_groups=False,
         tasks=tasks,
     )
-    return totals.where(is_receipt).drop("chunk")
+    return totals.where(is_receipt).drop("chunk", *amounts[1:])
 
 
 def receipt_layers(
@@ -331,7 +343,7 @@ def aging_at_cutoffs(tables, cutoffs) -> DataFrame:
     """Valued stock aging pairs at several cut-off dates in one pass, keyed by ``cutoff``.
 
     The ledger is read and de-duplicated once, up to the last cut-off.  Balances and "received later" totals have one
-    conditional sum per date, so no movement is copied; only receipts still in stock at a date go on
+    conditional sum per date, all in the same pass, so no movement is copied; only receipts still in stock at a date go on
     from there, and the newest receipt of each pair, which keeps pairs without stock in the report.
     The rows equal those of ``stock_aging`` at each cut-off (without the names).
 
@@ -340,41 +352,35 @@ def aging_at_cutoffs(tables, cutoffs) -> DataFrame:
     """
     dates = sorted({as_date(c) for c in cutoffs})
     scoped, tasks = _scoped_in_tasks(tables["stock_movements"], dates[-1])
-    quantity, value = zero_if_null("in_qty") - zero_if_null("out_qty"), zero_if_null("trans_value")
-
-    def dealt(rows: DataFrame, *keys: str, times: int = 1) -> DataFrame:
-        return rows.repartition(tasks * times, *keys) if tasks else rows
-
-    def sum_by(amount: Column, date: dt.date) -> Column:
-        return F.coalesce(F.sum(F.when(F.col("doc_date") <= F.lit(date), amount)), F.lit(0))
-
-    # Summed up where the movements lie first: one row per pair, or per chunk of a busy pair.
-    parts = scoped.groupBy(*PAIR, "chunk").agg(
-        *[sum_by(amount, d).alias(f"{name}{i}") for i, d in enumerate(dates) for name, amount in (("q", quantity), ("v", value))]
-    )
-    kinds = dict(parts.dtypes)
-    sums = dealt(parts, "item_code").groupBy(*PAIR).agg(
-        F.array(*[F.struct(*[F.sum(f"{name}{i}").cast(kinds[f"{name}{i}"]).alias(name) for name in "qv"]) for i in range(len(dates))]).alias("sums")
-    )
-    known = sums.where(F.exists("sums", lambda s: (s.q != 0) | (s.v != 0))).join(
-        broadcast_if_small(tables["item_master"].select("item_code")), "item_code", "left_semi"
-    )
-    known = dealt(known, *PAIR).join(registered_pairs(tables["item_warehouses"]), PAIR, "left_semi")
-    layers = with_newer_quantity(scoped, known, dates, tasks)
+    amounts = {"quantity": zero_if_null("in_qty") - zero_if_null("out_qty"), "value": zero_if_null("trans_value")}
+    sums = {
+        f"{name}{i}": F.when(F.col("doc_date") <= F.lit(d), amount) for i, d in enumerate(dates) for name, amount in amounts.items()
+    }
+    items = broadcast_if_small(tables["item_master"].select("item_code"))
+    known = registered_pairs(tables["item_warehouses"].join(items, "item_code", "left_semi"))
+
+    def balance(i: int) -> Column:
+        quantity, value = F.col(f"quantity{i}"), F.col(f"value{i}")
+        columns = [c.alias(name) for name, c in balance_columns(quantity, value).items()]
+        return F.when((quantity != 0) | (value != 0), F.struct(*columns))
+
+    balances = {f"balance{i}": balance(i) for i in range(len(dates))}
+    layers = with_newer_quantity(scoped, known, dates, tasks, sums, balances)
+    layers = layers.where(F.coalesce(*balances).isNotNull())
 
     def at(i: int, date: dt.date) -> Column:
-        sums, newer = F.get("sums", F.lit(i)), F.col(f"newer_qty{i}")
-        balance = balance_columns(sums.q, sums.v)
-        remaining = remaining_quantity(F.col("in_qty"), newer, balance["on_hand"])
-        present = (F.col("doc_date") <= F.lit(date)) & ((sums.q != 0) | (sums.v != 0)) & (newer.isNull() | (remaining != 0))
+        at_date, newer = F.col(f"balance{i}"), F.col(f"newer_qty{i}")
+        remaining = remaining_quantity(F.col("in_qty"), newer, at_date.on_hand)
+        present = (F.col("doc_date") <= F.lit(date)) & at_date.isNotNull() & (newer.isNull() | (remaining != 0))
         return F.when(present, F.struct(
-            F.lit(date).alias("cutoff"), balance["on_hand"].alias("on_hand"), balance["avg_price"].alias("avg_price"),
-            balance["trans_value"].alias("ledger_value"), remaining.alias("remaining"),
+            F.lit(date).alias("cutoff"), at_date.on_hand.alias("on_hand"), at_date.avg_price.alias("avg_price"),
+            at_date.trans_value.alias("ledger_value"), remaining.alias("remaining"),
         ))
 
     held = F.array_compact(F.array(*[at(i, d) for i, d in enumerate(dates)]))
     held = layers.select(*PAIR, "doc_date", F.explode(held).alias("held")).select(*PAIR, "doc_date", "held.*")
-    held = dealt(held, *PAIR, "cutoff", times=len(dates))
+    if tasks:
+        held = deal_out(held, tasks * len(dates), *PAIR, "cutoff")
     return valued_pairs(held, F.col("cutoff"), [*PAIR, "cutoff"])
 
 

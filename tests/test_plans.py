@@ -83,3 +83,9 @@ def test_aging_at_many_dates_copies_no_movement(spark, data_root):
     plan = plan_text(reports.month_end_stock_aging(spark, f"{data_root}/sf0.001"))
     # Parents are printed first: rows are expanded after the running totals, not before.
     assert "Generate" in plan and plan.rindex("Generate") < plan.index("Window")
+
+
+def test_aging_at_many_dates_sums_balances_with_the_running_totals(spark, data_root):
+    plan = plan_text(reports.month_end_stock_aging(spark, f"{data_root}/sf0.001"))
+    # The shuffled ledger is read for the receipts and for all sums per pair, not once more for the balances.
+    assert plan.count("REPARTITION_BY_COL") == 2

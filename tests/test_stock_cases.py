@@ -196,3 +196,25 @@ def test_many_pairs_are_not_merged_to_few_tasks(spark, monkeypatch):
     aging = stock.aging_at_cutoffs(tables, [D, D + dt.timedelta(days=1)])
     assert aging.count() == 2000
     assert aging.rdd.getNumPartitions() == 20  # ten tasks for each date
+
+
+@pytest.mark.parametrize("broadcast_rows", [200_000, 0], ids=["few pairs", "many pairs"])
+def test_aging_at_many_dates_with_odd_movements(spark, monkeypatch, broadcast_rows):
+    def move(n, item, whs, age, *amounts):
+        return (n, item, whs, D - dt.timedelta(days=age), *(None if x is None else Decimal(x) for x in amounts), 20, None, dt.datetime(2024, 7, 1), None)
+
+    tables = tables_for(spark, [(1, 90, 5, 0, 50), (1, 90, 5, 0, 50), (2, 60, 0, 5, -50), (3, 10, 7, 0, 70)], extra_rows=[
+        move(4, "I1", "W2", 20, 4, None, None), move(5, "I1", "W2", 5, None, 1, -3),  # nothing at the first date, amounts missing
+        move(6, "I1", "W9", 90, 4, 0, 40), move(7, "I9", "W1", 90, 4, 0, 40),  # not registered, unknown item
+        move(8, None, "W1", 90, 4, 0, 40), move(9, "I1", None, 90, 4, 0, 40),
+    ])
+    tables["item_warehouses"] = spark.createDataFrame([(i, w, None, None, "N") for i, w in (("I1", "W1"), ("I1", "W2"), ("I9", "W1"))], schemas.ITEM_WAREHOUSES)
+    dates = [D - dt.timedelta(days=70), D - dt.timedelta(days=30), D]
+    columns = ["item_code", "whs_code", "on_hand", "avg_price", "trans_value", *[f"age_qty{i}" for i in range(1, 7)]]
+    expected = sorted(repr((d, *row)) for d in dates for row in map(tuple, stock.stock_aging(tables, d).select(*columns).collect()))
+    choose = stock.broadcast_if_small
+    monkeypatch.setattr(stock, "broadcast_if_small", lambda dimension: choose(dimension, broadcast_rows))
+    aging = stock.aging_at_cutoffs(tables, dates).select("cutoff", *columns)
+    assert len(expected) == 3 and sorted(repr(tuple(r)) for r in aging.collect()) == expected
+    plan = aging._jdf.queryExecution().executedPlan().toString().splitlines()
+    assert broadcast_rows or not any("BroadcastHashJoin" in line and "_attr_" in line for line in plan)  # the registered pairs
